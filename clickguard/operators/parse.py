@@ -35,13 +35,23 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
         "record_id", "value", "broker_time", *keep, clean_payload(F.col("value")).alias("_json")
     ).withColumn("_wire", wire_struct(F.col("_json")))
     fields = event_fields(F.col("_json"), F.col("_wire"))
-    return staged.select(
-        "record_id",
+    parsed = F.struct(
         fields["reason"].alias("reason"),
         fields["event_time"].alias("event_time"),
         fields["category_id"].alias("category_id"),
         fields["ip"].alias("ip"),
         fields["event_type"].alias("event_type"),
+    )
+    # The one-row inline keeps the parse in its own plan node: a later filter on
+    # reason cannot be pushed below it and re-evaluate the JSON parse per use.
+    expanded = staged.select("record_id", "value", "broker_time", *keep, F.inline(F.array(parsed)))
+    return expanded.select(
+        "record_id",
+        "reason",
+        "event_time",
+        "category_id",
+        "ip",
+        "event_type",
         F.col("broker_time").alias("arrival_time"),
         "value",
         *keep,
