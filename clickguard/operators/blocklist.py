@@ -4,130 +4,79 @@ An entry lists an IP for ``ttl`` from its creation. Later hits inside a live
 entry neither extend it nor start another; the first hit at or after expiry
 starts the next entry. Replaying this over an IP's flagged times is a
 recurrence (each start depends on the previous one), which no window function
-expresses, so it is computed in three distributed steps that never gather one
-IP's history in one place:
-
-1. Per (ip, chunk) of ``chunk_s`` seconds (at least ``ttl``), summarise the chunk
-   as a transfer table: for each time at which a chain may enter the chunk
-   (times within ``ttl`` of its start, and the first one after), the last
-   entry start it reaches inside the chunk.
-2. Per ip, walk the chunk summaries in time order to find where the chain
-   actually enters each chunk. The summaries hold at most ``ttl + 1`` rows per
-   chunk, so this step grows with the IP's active time span, not its traffic.
-3. Per (ip, chunk) again, expand the chain from its entry point into entries
-   and count their hits; hits spilling into the next chunk are credited to the
-   entry they belong to and summed.
-
-Flagged times are distinct seconds, so a group of step 1 or 3 holds at most
-``chunk_s`` rows however hot the IP is.
+or aggregate expresses. It runs as an ordered fold:
+
+1. flagged (ip, time) rows are reduced to distinct seconds (a map-side partial
+   aggregate, so repeated hits of a hot IP collapse before the shuffle);
+2. the distinct rows are hash-partitioned by ip and sorted by (ip, time);
+3. ``mapInPandas`` walks each partition's Arrow batches in order, jumping from
+   one entry start to the next with a binary search. Only the current IP's
+   open entry is carried from batch to batch, so memory stays at one batch
+   however many times an IP was flagged.
 
 Range lookups against stored entries (is a time inside any entry of the same
 IP?) are equi-joins on (ip, time bucket) plus the range condition: each entry
-is repeated once per bucket it overlaps, events are not repeated.
+is repeated once per bucket it overlaps, points are not repeated.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.config import BlockPolicy
 
-_US = 1_000_000
+# The pandas step below travels to the Python workers by value, so the workers
+# need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _chunk_len(ttl_s: int, chunk_s: int | None) -> int:
-    chunk = chunk_s or max(3600, 6 * ttl_s)
-    if chunk < ttl_s:
-        raise ValueError("chunk_s must be at least the entry lifetime")
-    return chunk
-
-
-def _chain_exits(t: np.ndarray, ttl: int) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted distinct times: index of the next start after each start, and
-    the last start reached from each index within this array."""
-    n = len(t)
-    nxt = np.searchsorted(t, t + ttl, side="left")
-    last = np.empty(n, dtype=np.int64)
-    for i in range(n - 1, -1, -1):
-        j = nxt[i]
-        last[i] = i if j >= n else last[j]
-    return nxt, last
-
-
-def _summaries(ttl: int, chunk: int):
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = np.sort(pdf["t"].to_numpy(dtype=np.int64))
-        _, last = _chain_exits(t, ttl)
-        chunk_start = int(pdf["chunk"].iloc[0]) * chunk
-        early = np.searchsorted(t, chunk_start + ttl, side="left")
-        idx = np.arange(min(early + 1, len(t)))
-        return pd.DataFrame(
-            {
-                "ip": pdf["ip"].iloc[0],
-                "chunk": pdf["chunk"].iloc[0],
-                "cand_t": t[idx],
-                "exit_t": t[last[idx]],
-            }
-        )
-
-    return summarise
-
-
-def _walk(ttl: int):
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["chunk", "cand_t"], kind="stable")
-        out_chunk, out_entry, out_prev = [], [], []
-        expiry = None
-        for chunk, grp in pdf.groupby("chunk", sort=True):
-            cand = grp["cand_t"].to_numpy(dtype=np.int64)
-            exits = grp["exit_t"].to_numpy(dtype=np.int64)
-            k = 0 if expiry is None else int(np.searchsorted(cand, expiry, side="left"))
-            out_chunk.append(chunk)
-            out_prev.append(expiry)
-            if k < len(cand):
-                out_entry.append(int(cand[k]))
-                expiry = int(exits[k]) + ttl
-            else:
-                out_entry.append(None)
-        return pd.DataFrame(
-            {
-                "ip": pdf["ip"].iloc[0],
-                "chunk": pd.Series(out_chunk, dtype="int64"),
-                "entry_t": pd.Series(out_entry, dtype="Int64"),
-                "prev_expiry": pd.Series(out_prev, dtype="Int64"),
-            }
-        )
-
-    return walk
-
-
-def _expand(ttl: int):
-    def expand(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = np.sort(pdf["t"].to_numpy(dtype=np.int64))
-        ip = pdf["ip"].iloc[0]
-        entry = pdf["entry_t"].iloc[0]
-        prev_expiry = pdf["prev_expiry"].iloc[0]
-        starts, hits = [], []
-        first = len(t) if pd.isna(entry) else int(np.searchsorted(t, int(entry), side="left"))
-        if first > 0 and not pd.isna(prev_expiry):
-            # Times before the chain's entry belong to the previous chunk's last entry.
-            starts.append(int(prev_expiry) - ttl)
-            hits.append(first)
-        i = first
-        n = len(t)
-        while i < n:
-            j = int(np.searchsorted(t, t[i] + ttl, side="left"))
-            starts.append(int(t[i]))
-            hits.append(j - i)
-            i = j
-        return pd.DataFrame(
-            {"ip": ip, "start": pd.Series(starts, dtype="int64"), "hits": pd.Series(hits, dtype="int64")}
-        )
-
-    return expand
+_US = 1_000_000
+_ENTRY_PIECES = "ip string, start long, hits long"
+
+
+def _fold(ttl: int):
+    """Greedy replay over rows sorted by (ip, t), t distinct per ip, in microseconds."""
+
+    def fold(batches):
+        cur_ip, cur_start, cur_hits = None, 0, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ips = pdf["ip"].to_numpy(dtype=object)
+            t = pdf["t"].to_numpy(dtype=np.int64)
+            cuts = np.flatnonzero(ips[1:] != ips[:-1]) + 1
+            bounds = np.concatenate(([0], cuts, [len(t)]))
+            out_ip, out_start, out_hits = [], [], []
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                ip, seg = ips[a], t[a:b]
+                if ip != cur_ip:
+                    if cur_ip is not None:
+                        out_ip.append(cur_ip)
+                        out_start.append(cur_start)
+                        out_hits.append(cur_hits)
+                    cur_ip, cur_start, cur_hits = ip, int(seg[0]), 0
+                i, n = 0, len(seg)
+                while i < n:
+                    j = int(np.searchsorted(seg, cur_start + ttl, side="left"))
+                    if j > i:
+                        cur_hits += j - i
+                        i = j
+                    if i < n:
+                        out_ip.append(cur_ip)
+                        out_start.append(cur_start)
+                        out_hits.append(cur_hits)
+                        cur_start, cur_hits = int(seg[i]), 0
+            if out_ip:
+                yield pd.DataFrame({"ip": out_ip, "start": out_start, "hits": out_hits})
+        if cur_ip is not None:
+            yield pd.DataFrame({"ip": [cur_ip], "start": [cur_start], "hits": [cur_hits]})
+
+    return fold
 
 
 def expiring_entries(
@@ -135,34 +84,18 @@ def expiring_entries(
     policy: BlockPolicy = BlockPolicy(),
     ip_col: str = "ip",
     time_col: str = "t",
-    chunk_s: int | None = None,
 ) -> DataFrame:
     """Replay the blocklist over flagged times: one row per entry with
-    ``ip, blocked_at, expires_at, hits``.
-
-    ``times`` may hold repeated (ip, time) rows; they are reduced to distinct
-    seconds first (a partial aggregate).
-    """
+    ``ip, blocked_at, expires_at, hits`` (hits: distinct flagged times inside it)."""
     ttl = policy.ttl_s * _US
-    chunk = _chunk_len(policy.ttl_s, chunk_s) * _US
     distinct_times = (
         times.where(F.col(ip_col).isNotNull() & F.col(time_col).isNotNull())
         .select(F.col(ip_col).alias("ip"), F.unix_micros(F.col(time_col)).alias("t"))
         .distinct()
-        .withColumn("chunk", F.floor(F.col("t") / F.lit(chunk)).cast("long"))
-    )
-    summaries = distinct_times.groupBy("ip", "chunk").applyInPandas(
-        _summaries(ttl, chunk), "ip string, chunk long, cand_t long, exit_t long"
-    )
-    entry_points = summaries.groupBy("ip").applyInPandas(
-        _walk(ttl), "ip string, chunk long, entry_t long, prev_expiry long"
-    )
-    with_entry = distinct_times.join(entry_points, ["ip", "chunk"], "inner")
-    pieces = with_entry.groupBy("ip", "chunk").applyInPandas(
-        _expand(ttl), "ip string, start long, hits long"
     )
-    entries = pieces.groupBy("ip", "start").agg(F.sum("hits").alias("hits"))
-    return entries.select(
+    ordered = distinct_times.repartition("ip").sortWithinPartitions("ip", "t")
+    pieces = ordered.mapInPandas(_fold(ttl), _ENTRY_PIECES)
+    return pieces.select(
         "ip",
         F.timestamp_micros(F.col("start")).alias("blocked_at"),
         F.timestamp_micros(F.col("start") + F.lit(ttl)).alias("expires_at"),

@@ -59,6 +59,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, ``<data_dir>/<name>.parquet``."""
+    """One Parquet table of a data folder, ``<data_dir>/<name>.parquet``.
+
+    A table that arrives in fewer splits than the session has cores (a small
+    file, or one written as a single row group) is spread round-robin over
+    the cores, so per-row work such as JSON parsing does not run in one task.
+    The shuffle this adds is bounded by cores x split size; large tables
+    arrive in many splits and are read as they are.
+    """
     pin_utc(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df

@@ -13,11 +13,16 @@ from tests import reference
 from tests.compare import assert_same
 
 
-def _entries(spark, rows, ttl, chunk_s=None):
+def _entries(spark, rows, ttl, batch_rows=None):
     df = spark.createDataFrame(rows, "ip string, s long").select("ip", F.timestamp_seconds("s").alias("t"))
-    out = expiring_entries(df, BlockPolicy(ttl), chunk_s=chunk_s)
-    return sorted((r[0], r[1], r[2], r[3]) for r in out.select(
-        "ip", F.unix_seconds("blocked_at"), F.unix_seconds("expires_at"), "hits").collect())
+    if batch_rows:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        out = expiring_entries(df, BlockPolicy(ttl))
+        return sorted((r[0], r[1], r[2], r[3]) for r in out.select(
+            "ip", F.unix_seconds("blocked_at"), F.unix_seconds("expires_at"), "hits").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_documented_example(spark):
@@ -25,8 +30,8 @@ def test_documented_example(spark):
     assert _entries(spark, rows, 600) == [("a", 0, 600, 3), ("a", 600, 1200, 2), ("a", 1300, 1900, 1)]
 
 
-@pytest.mark.parametrize("chunk_s", [None, 600, 1000])
-def test_random_histories_match_replay(spark, chunk_s):
+@pytest.mark.parametrize("batch_rows", [None, 7, 64])
+def test_random_histories_match_replay(spark, batch_rows):
     rng = random.Random(7)
     rows = []
     for ip in ("a", "b", "c", "d"):
@@ -40,7 +45,7 @@ def test_random_histories_match_replay(spark, chunk_s):
         by_ip[ip].append(t)
     for ip, times in by_ip.items():
         want += [(ip, s, s + 600, h) for s, h in reference.expiring_entries(times, 600)]
-    assert _entries(spark, rows, 600, chunk_s) == sorted(want)
+    assert _entries(spark, rows, 600, batch_rows) == sorted(want)
 
 
 def test_intervals_cover_all_flagged_times(spark, odd_dir):
