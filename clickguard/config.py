@@ -1,6 +1,6 @@
 """Detector settings as frozen dataclasses.
 
-Defaults are the classic detector's values: 10-minute event windows sliding by
+Defaults: 10-minute event windows sliding by
 5 minutes with a 1-minute watermark; a window is a bot when it has more than 10
 events, a click-to-view ratio above 3 or more than 5 distinct categories;
 blocklist entries live 10 minutes; the band detector cuts 10-second arrival

@@ -61,5 +61,5 @@ def band_filter(events: DataFrame, band: BandSpec, arrival_col: str = "arrival_t
 
 def with_carry_over(batch: DataFrame, held: DataFrame) -> DataFrame:
     """Bag union of a batch with a buffered one. Passing the batch as its own
-    buffer reproduces the classic band detector, which counted every event twice."""
+    buffer gives the double-counting band variant, which counts every event twice."""
     return batch.unionByName(held)

@@ -160,7 +160,7 @@ def band_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_verdicts_doubled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Band verdicts with each event counted twice, as the classic band job did."""
+    """Band verdicts with each event counted twice (every batch united with itself)."""
     band = BandSpec(DEFAULT.band.batch_s, DEFAULT.band.lower_s, DEFAULT.band.upper_s, double_count=True)
     groups = band_counts(band_events(raw_events(spark, data_dir), band), band)
     return count_verdicts(groups, DEFAULT.limits.max_events, "counted").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickguard.config import BlockPolicy
 from clickguard.operators.blocklist import expiring_entries, merge_entries, within_entries
 from clickguard.plans import blocklist as B
-from tests import reference
+from tests import bruteforce
 from tests.compare import assert_same
 
 
@@ -44,7 +44,7 @@ def test_random_histories_match_replay(spark, batch_rows):
     for ip, t in rows:
         by_ip[ip].append(t)
     for ip, times in by_ip.items():
-        want += [(ip, s, s + 600, h) for s, h in reference.expiring_entries(times, 600)]
+        want += [(ip, s, s + 600, h) for s, h in bruteforce.expiring_entries(times, 600)]
     assert _entries(spark, rows, 600, batch_rows) == sorted(want)
 
 

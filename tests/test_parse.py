@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickguard.functions.text import clean_payload
 from clickguard.operators.parse import parse_records, strict_events
 from clickguard.plans import raw
-from tests import reference
+from tests import bruteforce
 
 
 def _records(data_dir):
@@ -17,9 +17,9 @@ def _records(data_dir):
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
-def test_every_record_matches_reference(spark, which):
+def test_every_record_matches_plain_python_parser(spark, which):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
-    want = {r["record_id"]: reference.parse(r["value"]) for r in _records(data_dir)}
+    want = {r["record_id"]: bruteforce.parse(r["value"]) for r in _records(data_dir)}
     parsed = parse_records(raw.raw_records(spark, data_dir)).select(
         "record_id", "reason", F.unix_seconds("event_time").alias("t"), "category_id", "ip", "event_type"
     )
@@ -76,7 +76,7 @@ def _line_frame(spark, lines):
 def test_reasons_of_each_kind(spark):
     got = {r["record_id"]: r["reason"] for r in parse_records(_line_frame(spark, LINES)).collect()}
     assert [got[i] for i in range(len(LINES))] == [reason for _, reason in LINES]
-    assert all(reference.parse(v)[0] == reason for v, reason in LINES)
+    assert all(bruteforce.parse(v)[0] == reason for v, reason in LINES)
 
 
 def test_cleaning_laws(spark, odd_dir):

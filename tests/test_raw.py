@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickguard.plans import jobs, raw
-from tests import reference
+from tests import bruteforce
 
 US = 1_000_000
 
@@ -21,7 +21,7 @@ def events():
     ).to_pylist()
     out = []
     for r in rows:
-        reason, t, cat, ip, typ = reference.parse(r["value"])
+        reason, t, cat, ip, typ = bruteforce.parse(r["value"])
         if reason is None:
             arrival_us = int(r["broker_time"].timestamp() * US)
             out.append({"record_id": r["record_id"], "t": t, "cat": cat, "ip": ip, "type": typ, "arrival_us": arrival_us})
