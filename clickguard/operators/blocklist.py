@@ -103,14 +103,17 @@ def expiring_entries(
     )
 
 
+def time_bucket(micros: F.Column, bucket_us: int) -> F.Column:
+    """``floor(micros / bucket_us)`` in exact integer arithmetic."""
+    b = F.lit(bucket_us)
+    return ((micros - F.pmod(micros, b)) / b).cast("long")
+
+
 def _bucketed_entries(entries: DataFrame, bucket_s: int) -> DataFrame:
     """Each entry once per ``bucket_s`` bucket it overlaps."""
-    b = F.lit(bucket_s * _US)
-    first = F.floor(F.unix_micros("blocked_at") / b)
-    last = F.floor((F.unix_micros("expires_at") - F.lit(1)) / b)
-    return entries.withColumn(
-        "_bucket", F.explode(F.sequence(first.cast("long"), F.greatest(first, last).cast("long")))
-    )
+    first = time_bucket(F.unix_micros("blocked_at"), bucket_s * _US)
+    last = time_bucket(F.unix_micros("expires_at") - F.lit(1), bucket_s * _US)
+    return entries.withColumn("_bucket", F.explode(F.sequence(first, F.greatest(first, last))))
 
 
 def within_entries(
@@ -130,9 +133,7 @@ def within_entries(
     e = _bucketed_entries(
         entries.select(F.col("ip").alias("_eip"), "blocked_at", "expires_at"), bucket_s
     ).dropDuplicates(["_eip", "_bucket", "blocked_at", "expires_at"])
-    p = points.withColumn(
-        "_pbucket", F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_s * _US)).cast("long")
-    )
+    p = points.withColumn("_pbucket", time_bucket(F.unix_micros(F.col(time_col)), bucket_s * _US))
     cond = (
         (p["ip"] == e["_eip"])
         & (p["_pbucket"] == e["_bucket"])

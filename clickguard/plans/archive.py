@@ -39,25 +39,17 @@ def event_keys(events: DataFrame) -> DataFrame:
     return events.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def verdicts_from_keys(keys: DataFrame, spec: WindowSpec, limits: Limits) -> DataFrame:
-    """Window verdicts computed from key counts (identical events pre-aggregated)."""
-    w = with_windows(keys, spec)
-    agg = w.groupBy("ip", "window_start", "window_end").agg(
-        F.sum("copies").alias("amount"),
-        F.sum(F.when(F.col("event_type") == "click", F.col("copies")).otherwise(0)).alias("clicks"),
-        F.sum(F.when(F.col("event_type") == "view", F.col("copies")).otherwise(0)).alias("views"),
-        F.count_distinct("category_id").cast("int").alias("categories"),
-    )
-    agg = agg.withColumn("rate", F.try_divide(F.col("clicks"), F.col("views")))
-    return classify(agg, limits, with_flags=False)
-
-
 def key_labels(events: DataFrame, spec: WindowSpec = DEFAULT.windows, limits: Limits = DEFAULT.limits) -> DataFrame:
-    """Stored labels with ``copies``: one row per event key, a bot when any window holding it is."""
+    """Stored labels with ``copies``: one row per event key, a bot when any window holding it is.
+
+    Window verdicts come from the events themselves (partial aggregates merge
+    identical rows map-side); the keys are deduplicated once and joined to the
+    verdicts of their windows, then resolved per key.
+    """
     keys = event_keys(events)
-    verdicts = verdicts_from_keys(keys, spec, limits)
+    window_verdicts = classify(metrics_of(events, spec), limits, with_flags=False)
     labelled = with_windows(keys, spec).join(
-        verdicts.select("ip", "window_start", "is_bot"), ["ip", "window_start"], "inner"
+        window_verdicts.select("ip", "window_start", "is_bot"), ["ip", "window_start"], "inner"
     )
     return labelled.groupBy(*EVENT_KEY).agg(
         F.bool_or("is_bot").alias("is_bot"), F.max("copies").alias("copies")

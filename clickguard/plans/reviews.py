@@ -44,7 +44,7 @@ def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_one(events: DataFrame, rules: RuleSet) -> DataFrame:
     """One row of counts for one rule set: windows, bot windows, flagged IPs, bot event share."""
     keys = archive.event_keys(events)
-    verdicts = archive.verdicts_from_keys(keys, rules.windows, rules.limits)
+    verdicts = classify(metrics_of(events, rules.windows), rules.limits, with_flags=False)
     per_key = (
         with_windows(keys, rules.windows)
         .join(verdicts.select("ip", "window_start", "is_bot"), ["ip", "window_start"], "inner")
