@@ -126,3 +126,75 @@ WHERE EXISTS (SELECT 1 FROM blocklist_snapshot b
               WHERE b.ip = ev.ip AND b.blocked_at <= ev.event_time AND ev.event_time < b.expires_at)
 GROUP BY ip
 """
+
+_FLAGGED_SQL = f"""
+SELECT DISTINCT ip, CAST(epoch(event_time) AS BIGINT) AS t
+FROM ({archive.BACKFILL_LABELS_SQL}) WHERE is_bot
+"""
+
+
+def _chain_sql(times: str) -> str:
+    """Entries replayed over ``times(ip, t)`` with a recursive CTE: each start is
+    the first time at or after the previous start plus 600 s."""
+    return f"""
+chain(ip, s) AS (
+  SELECT ip, min(t) FROM {times} GROUP BY ip
+  UNION ALL
+  SELECT c.ip, n.s FROM chain c,
+    LATERAL (SELECT min(x.t) AS s FROM {times} x WHERE x.ip = c.ip AND x.t >= c.s + 600) n
+  WHERE n.s IS NOT NULL
+)"""
+
+
+BLOCKLIST_INTERVALS_SQL = f"""
+WITH RECURSIVE flagged AS ({_FLAGGED_SQL}),
+{_chain_sql("flagged")}
+SELECT c.ip, to_timestamp(c.s) AS blocked_at, to_timestamp(c.s + 600) AS expires_at,
+       CAST(count(*) AS BIGINT) AS hits
+FROM chain c JOIN flagged f ON f.ip = c.ip AND f.t >= c.s AND f.t < c.s + 600
+GROUP BY c.ip, c.s
+"""
+
+BLOCKLIST_FIRST_SEEN_SQL = f"""
+WITH flagged AS ({_FLAGGED_SQL}),
+firsts AS (SELECT ip, to_timestamp(min(t)) AS first_flagged FROM flagged GROUP BY ip)
+SELECT ip, first_flagged FROM firsts
+WHERE NOT EXISTS (SELECT 1 FROM blocklist_snapshot b
+                  WHERE b.ip = firsts.ip AND b.blocked_at <= firsts.first_flagged AND firsts.first_flagged < b.expires_at)
+"""
+
+NEWLY_BLOCKED_SQL = f"""
+WITH entries AS ({BLOCKLIST_INTERVALS_SQL})
+SELECT ip, blocked_at, expires_at FROM entries
+WHERE NOT EXISTS (SELECT 1 FROM blocklist_snapshot b
+                  WHERE b.ip = entries.ip AND b.blocked_at <= entries.blocked_at AND entries.blocked_at < b.expires_at)
+"""
+
+BLOCKLIST_UPDATE_SQL = f"""
+WITH RECURSIVE flagged AS ({_FLAGGED_SQL}),
+existing AS (SELECT DISTINCT ip, blocked_at, expires_at FROM blocklist_snapshot),
+candidates AS (
+  SELECT ip, t FROM flagged
+  WHERE NOT EXISTS (SELECT 1 FROM existing e WHERE e.ip = flagged.ip
+                    AND e.blocked_at <= to_timestamp(flagged.t) AND to_timestamp(flagged.t) < e.expires_at)
+),
+{_chain_sql("candidates")}
+SELECT ip, blocked_at, expires_at, false AS is_new FROM existing
+UNION ALL
+SELECT ip, to_timestamp(s), to_timestamp(s + 600), true FROM chain
+"""
+
+BLOCKLIST_COVERAGE_SQL = f"""
+WITH RECURSIVE flagged AS ({_FLAGGED_SQL}),
+{_chain_sql("flagged")},
+bot_rows AS (
+  SELECT e.ip, e.t FROM ({archive.ARCHIVE_EVENTS_SQL}) e
+  JOIN ({archive.BACKFILL_LABELS_SQL}) b USING (ip, category_id, event_time, event_type)
+  WHERE b.is_bot
+)
+SELECT ip, CAST(count(*) AS BIGINT) AS bot_events,
+       CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM chain c WHERE c.ip = bot_rows.ip
+                                          AND c.s <= bot_rows.t AND bot_rows.t < c.s + 600)) AS BIGINT) AS covered,
+       CAST((SELECT count(*) FROM chain c WHERE c.ip = bot_rows.ip) AS BIGINT) AS entries
+FROM bot_rows GROUP BY ip
+"""

@@ -217,3 +217,55 @@ def learn_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
         "precision double, recall double, f1 double"
     )
     return spark.createDataFrame(rows, schema)
+
+
+REVIEW_AGREEMENT_SQL = f"""
+WITH clean AS (
+  SELECT ip, reviewed_at, lower(trim(verdict, ' ')) AS review FROM ip_reviews
+  WHERE lower(trim(verdict, ' ')) IN ('bot', 'human')
+),
+latest AS (SELECT ip, max(reviewed_at) AS reviewed_at FROM clean GROUP BY ip),
+decided AS (
+  SELECT c.ip, min(c.review) AS review FROM clean c JOIN latest l USING (ip, reviewed_at)
+  GROUP BY c.ip HAVING min(c.review) = max(c.review)
+),
+summary AS ({archive.IP_FLAG_SUMMARY_SQL})
+SELECT d.review, CASE WHEN coalesce(s.bot_windows, 0) > 0 THEN 'bot' ELSE 'human' END AS detector,
+       CAST(count(*) AS BIGINT) AS ips
+FROM decided d LEFT JOIN summary s USING (ip)
+GROUP BY 1, 2
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH ev AS (SELECT row_number() OVER () AS rid, * FROM ({archive.ARCHIVE_EVENTS_SQL})),
+w AS (
+  SELECT r.rule_set_id, r.name, r.window_s, r.max_events, r.max_rate, r.max_categories,
+         ev.rid, ev.ip, ev.category_id, ev.event_type,
+         (ev.t // r.slide_s) * r.slide_s - k.k * r.slide_s AS ws
+  FROM ev CROSS JOIN rule_sets r
+  CROSS JOIN LATERAL (SELECT unnest(range(0, r.window_s // r.slide_s)) AS k) k
+),
+g AS (
+  SELECT rule_set_id, ip, ws, count(*) AS amount,
+         count(*) FILTER (WHERE event_type = 'click') AS clicks,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(DISTINCT category_id) AS categories,
+         any_value(max_events) AS max_events, any_value(max_rate) AS max_rate, any_value(max_categories) AS max_categories
+  FROM w GROUP BY rule_set_id, ip, ws
+),
+v AS (
+  SELECT *, amount > max_events OR coalesce(CAST(clicks AS DOUBLE) / nullif(views, 0) > max_rate, false)
+            OR categories > max_categories AS is_bot
+  FROM g
+),
+hit AS (
+  SELECT DISTINCT w.rule_set_id, w.rid FROM w JOIN v ON v.rule_set_id = w.rule_set_id AND v.ip = w.ip AND v.ws = w.ws
+  WHERE v.is_bot
+)
+SELECT r.rule_set_id, r.name,
+       (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.rule_set_id = r.rule_set_id) AS windows,
+       (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.rule_set_id = r.rule_set_id AND v.is_bot) AS bot_windows,
+       (SELECT CAST(count(DISTINCT ip) AS BIGINT) FROM v WHERE v.rule_set_id = r.rule_set_id AND v.is_bot) AS flagged_ips,
+       (SELECT CAST(count(*) AS DOUBLE) FROM hit WHERE hit.rule_set_id = r.rule_set_id) / (SELECT count(*) FROM ev) AS bot_event_share
+FROM rule_sets r
+"""

@@ -66,3 +66,47 @@ SELECT DISTINCT unix_time,
   END AS event_time
 FROM label_rows
 """
+
+READ_LABEL_STORE_SQL = f"""
+WITH parsed AS (
+  SELECT p.unix_time, p.event_time FROM ({PARSE_STORED_TIMES_SQL}) p
+),
+typed AS (
+  SELECT r.ip_address AS ip,
+         CASE WHEN regexp_full_match(r.category_id, '[+-]?[0-9]+') THEN TRY_CAST(r.category_id AS INTEGER) END AS category_id,
+         p.event_time, r.event_type,
+         CASE r.is_bot WHEN 'true' THEN true WHEN 'false' THEN false END AS is_bot,
+         r.batch_id, r.written_at
+  FROM label_rows r JOIN parsed p USING (unix_time)
+),
+ok AS (SELECT * FROM typed WHERE category_id IS NOT NULL AND event_time IS NOT NULL),
+latest AS (
+  SELECT ip, category_id, event_time, event_type, max(written_at) AS written_at
+  FROM ok GROUP BY ip, category_id, event_time, event_type
+)
+SELECT o.ip, o.category_id, o.event_time, o.event_type,
+       CASE WHEN bool_or(o.is_bot) THEN true WHEN bool_or(o.is_bot = false) THEN false END AS is_bot,
+       coalesce(max(o.batch_id) FILTER (WHERE o.is_bot), max(o.batch_id) FILTER (WHERE NOT o.is_bot), max(o.batch_id)) AS batch_id,
+       l.written_at
+FROM ok o JOIN latest l USING (ip, category_id, event_time, event_type)
+WHERE o.written_at = l.written_at
+GROUP BY o.ip, o.category_id, o.event_time, o.event_type, l.written_at
+"""
+
+UPSERT_LABELS_SQL = f"""
+WITH n AS ({archive.BACKFILL_LABELS_SQL}),
+s AS (SELECT ip, category_id, event_time, event_type, is_bot FROM ({READ_LABEL_STORE_SQL}))
+SELECT ip, category_id, event_time, event_type, is_bot, 'new' AS origin FROM n
+UNION ALL
+SELECT ip, category_id, event_time, event_type, is_bot, 'stored' FROM s
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.ip = s.ip AND n.category_id = s.category_id
+                  AND n.event_time = s.event_time AND n.event_type = s.event_type)
+"""
+
+LABEL_CHANGES_SQL = f"""
+WITH n AS ({archive.BACKFILL_LABELS_SQL}),
+s AS (SELECT ip, category_id, event_time, event_type, is_bot FROM ({READ_LABEL_STORE_SQL}))
+SELECT n.ip, n.category_id, n.event_time, n.event_type, s.is_bot AS old_is_bot, n.is_bot AS new_is_bot
+FROM n JOIN s USING (ip, category_id, event_time, event_type)
+WHERE s.is_bot IS DISTINCT FROM n.is_bot
+"""
