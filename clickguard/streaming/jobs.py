@@ -153,6 +153,10 @@ class CountingSink:
         totals = counts.groupBy(*self.group_cols).agg(F.sum("events").alias("events"))
         return totals.where(F.col("events") * F.lit(self.factor()) > F.lit(self.rules.limits.max_events))
 
+    @property
+    def time_col(self) -> str:
+        return "window_start" if self.kind == "arrival" else "batch_time"
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_records(batch).persist()
@@ -164,14 +168,18 @@ class CountingSink:
             write_batch(counts, self.path("counts"), batch_id)
         finally:
             parsed.unpersist()
-        touched = read_batches(spark, self.path("counts"), self._count_schema(), upto=batch_id).where(
-            F.col("batch_id") == F.lit(batch_id)
-        ).select(*self.group_cols)
-        so_far = read_batches(spark, self.path("counts"), self._count_schema(), upto=batch_id).join(
-            touched, self.group_cols, "left_semi"
-        )
+        stored_counts = read_batches(spark, self.path("counts"), self._count_schema(), upto=batch_id)
+        touched = stored_counts.where(F.col("batch_id") == F.lit(batch_id)).select(*self.group_cols)
+        span = touched.agg(F.min(self.time_col).alias("lo"), F.max(self.time_col).alias("hi")).first()
+        if span["lo"] is None:
+            write_batch(spark.createDataFrame([], _ENTRY), self.path("blocklist"), batch_id)
+            return
+        # Only groups of this batch's time span can change; the range filter reaches
+        # the Parquet scan, whose file statistics skip folders of other times.
+        in_span = F.col(self.time_col).between(F.lit(span["lo"]), F.lit(span["hi"]))
+        so_far = stored_counts.where(in_span).join(touched, self.group_cols, "left_semi")
         flagged_groups = self.flagged(so_far).select(*self.group_cols)
-        events = read_batches(spark, self.path("events"), _GROUP_ROW[self.kind], upto=batch_id)
+        events = read_batches(spark, self.path("events"), _GROUP_ROW[self.kind], upto=batch_id).where(in_span)
         hits = events.join(flagged_groups, self.group_cols, "left_semi").select(
             "ip", F.col("event_time").alias("t")
         )
@@ -304,7 +312,8 @@ class RulesSink:
             ttl = F.make_interval(secs=F.lit(self.rules.block.ttl_s))
             flagged = rows.where("is_bot").groupBy("ip").agg(F.min("event_time").alias("event_time"))
             candidates = flagged.withColumn("blocked_at", F.lit(clock).cast("timestamp"))
-            existing = read_batches(spark, self.path("blocklist"), _STREAM_ENTRY, before=batch_id)
+            live = F.col("expires_at") > F.lit(clock).cast("timestamp")
+            existing = read_batches(spark, self.path("blocklist"), _STREAM_ENTRY, before=batch_id).where(live)
             fresh = within_entries(candidates, existing.select("ip", "blocked_at", "expires_at"),
                                    "blocked_at", "left_anti")
             entries = fresh.select("ip", "event_time", "blocked_at", (F.col("blocked_at") + ttl).alias("expires_at"))
@@ -352,8 +361,11 @@ _MAX = T.StructType([T.StructField("max_event_time", T.TimestampType())])
 @dataclass
 class LateDropSink:
     """Per batch, the (event, window) memberships a watermarked window aggregation
-    drops: the window's end is at or before the watermark in force for the batch,
-    which is the greatest event time of earlier batches minus the delay."""
+    drops as late: the window's end is at or before the watermark that Spark
+    applies to late rows in batch N. That watermark is the one set at batch N-1,
+    from the greatest event time of the batches before N-1, minus the delay (the
+    current batch's watermark only evicts state). Stateless streams have no
+    empty batches, so batch ids here count data batches."""
 
     out_dir: str
     rules: RuleSet = DEFAULT
@@ -365,7 +377,7 @@ class LateDropSink:
         spark = batch.sparkSession
         events = valid_events(parse_records(batch)).persist()
         try:
-            seen = read_batches(spark, self.path("maxima"), _MAX, before=batch_id).agg(
+            seen = read_batches(spark, self.path("maxima"), _MAX, before=batch_id - 1).agg(
                 F.max("max_event_time").alias("m")
             ).first()["m"]
             write_batch(events.agg(F.max("event_time").alias("max_event_time")), self.path("maxima"), batch_id)

@@ -149,3 +149,44 @@ def test_rules_stream_labels_equal_bounded_job(spark, scratch):
     assert _keys(sink.labels(spark)) == _keys(want)
     blocked = {r["ip"] for r in sink.blocklist(spark).collect()}
     assert blocked == {r["ip"] for r in want.where("is_bot").collect()}
+
+
+def test_rules_stream_resumes_after_a_stop(spark, odd_dir, scratch):
+    """A restarted rules stream resumes from its checkpoint: no batch is written
+    twice and every label belongs to a parsed event. (Its late-row watermark may
+    differ from an uninterrupted run, because Spark runs an empty batch at the
+    stop that advances it.)"""
+    parts = _split_feed(odd_dir, 4)
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    _drop_files(feed, parts[:2])
+    out = os.path.join(scratch, "split")
+    S.run_rules(spark, _source(spark, feed), out)
+    _drop_files(feed, parts[2:], first_index=2)
+    split = S.run_rules(spark, _source(spark, feed), out)
+    emitted = split.verdicts(spark)
+    assert emitted.count() == emitted.select("ip", "window_start", "batch_id").distinct().count()
+    assert emitted.select("batch_id").distinct().count() >= 4
+    labels = {k[:4] for k in _keys(split.labels(spark))}
+    parsed = {k[:4] for k in _keys(raw.parse_events(spark, odd_dir).withColumn("is_bot", F.lit(False)))}
+    assert labels and labels <= parsed
+    entries = split.blocklist(spark)
+    assert entries.count() == entries.select("ip", "blocked_at").distinct().count()
+
+
+# Made-up feed: c is behind the watermark of batch 1 only when batch 1's own
+# events count, d is behind the watermark set at batch 2.
+LAG_FEED = [[("a", 0)], [("b", 2000)], [("c", 1000)], [("d", 1300)]]
+
+
+def test_late_rows_follow_the_previous_batch_watermark(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    _feed_files(feed, LAG_FEED)
+    sink = S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"))
+    emitted_ips = {r["ip"] for r in sink.verdicts(spark).collect()}
+    assert emitted_ips == {"a", "b", "c"}
+    drops = S.run_late_drops(spark, _source(spark, feed), os.path.join(scratch, "drops")).drops(spark)
+    assert {(r["ip"], r["end"] - T0) for r in drops.select("ip", F.unix_seconds("window_end").alias("end")).collect()} == {
+        ("d", 1500), ("d", 1800)
+    }
