@@ -41,7 +41,7 @@ def replayed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocklist_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of the expiring blocklist over the archive, written as the blocklist table."""
     path = fresh_dir(spark, "blocklist") + "/entries"
-    replayed_entries(spark, data_dir).write.mode("overwrite").parquet(path)
+    replayed_entries(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -65,7 +65,7 @@ def blocklist_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept list merged with new entries for flagged times it does not cover, written in its place."""
     merged = merge_entries(flagged_times(spark, data_dir), snapshot(spark, data_dir), DEFAULT.block)
     path = fresh_dir(spark, "blocklist-update") + "/entries"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -35,20 +35,20 @@ class JobOutput:
 
 def write_labels(labels: DataFrame, path: str) -> None:
     """The label table, keyed by (ip, category_id, event_time, event_type)."""
-    labels.select(*EVENT_KEY, "is_bot").write.mode("overwrite").parquet(path)
+    labels.select(*EVENT_KEY, "is_bot").write.parquet(path)
 
 
 def write_blocklist(labels_path: str, spark: SparkSession, path: str, policy: BlockPolicy) -> None:
     """Entries replayed over the distinct event times of the flagged keys."""
     stored = spark.read.parquet(labels_path)
     flagged = stored.where("is_bot").select("ip", F.col("event_time").alias("t"))
-    expiring_entries(flagged, policy).write.mode("overwrite").parquet(path)
+    expiring_entries(flagged, policy).write.parquet(path)
 
 
 def _run(spark, parsed, labeller, out_dir, quarantine, policy=DEFAULT.block) -> JobOutput:
     out = JobOutput(f"{out_dir}/labels", f"{out_dir}/blocklist", f"{out_dir}/quarantine" if quarantine else None)
     if quarantine:
-        rejected_records(parsed).write.mode("overwrite").parquet(out.quarantine)
+        rejected_records(parsed).write.parquet(out.quarantine)
     write_labels(labeller(valid_events(parsed)), out.labels)
     write_blocklist(out.labels, spark, out.blocklist, policy)
     return out

@@ -40,7 +40,7 @@ def upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     new = archive.archive_labels(spark, data_dir)
     merged = upsert_of(new, read_store(label_rows(spark, data_dir)))
     path = fresh_dir(spark, "labels-merged") + "/labels"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -37,16 +37,36 @@ from clickguard.streaming.sources import record_stream
 from clickguard.streaming.store import read_batches, write_batch
 
 
+def start(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append", every: str | None = None):
+    """Start a stream into ``sink`` (a foreachBatch callable) with a checkpoint.
+
+    ``every`` (for example ``"2 seconds"``) runs micro-batches on a processing-time
+    trigger until stopped; without it the stream processes what is available and
+    stops. Either way it resumes from ``checkpoint``.
+    """
+    writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_available(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now, then stop; resumes from ``checkpoint``."""
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start(stream, sink, checkpoint, output_mode).awaitTermination()
+
+
+def fan_out(*sinks):
+    """One foreachBatch callable feeding several sinks: the batch is computed once
+    (persisted) and released when all sinks are done, even if one fails."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for sink in sinks:
+                sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return each
 
 
 # ---------------------------------------------------------------- ingest

@@ -190,3 +190,36 @@ def test_late_rows_follow_the_previous_batch_watermark(spark, scratch):
     assert {(r["ip"], r["end"] - T0) for r in drops.select("ip", F.unix_seconds("window_end").alias("end")).collect()} == {
         ("d", 1500), ("d", 1800)
     }
+
+
+def test_fan_out_feeds_every_sink_once(spark, scratch):
+    seen = []
+    sink = S.fan_out(lambda df, b: seen.append(("a", b, df.count())), lambda df, b: seen.append(("b", b, df.count())))
+    sink(spark.range(3), 7)
+    assert seen == [("a", 7, 3), ("b", 7, 3)]
+
+
+def test_tables_reset_opens_a_new_version(spark, scratch):
+    from clickguard.operators.tables import init_table
+    from clickguard.schema import LABEL
+
+    root = os.path.join(scratch, "labels")
+    first = init_table(spark, root, LABEL)
+    assert init_table(spark, root, LABEL) == first
+    second = init_table(spark, root, LABEL, reset=True)
+    assert second != first and os.path.isdir(first)
+    assert spark.read.schema(LABEL).parquet(second + "/base").count() == 0
+
+
+def test_replayed_batch_keeps_one_attempt(spark, scratch):
+    from clickguard.streaming.store import read_batches, write_batch
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    root = os.path.join(scratch, "rows")
+    write_batch(spark.range(3), root, 0)
+    write_batch(spark.range(3), root, 0)
+    write_batch(spark.range(2), root, 1)
+    got = read_batches(spark, root, schema)
+    assert sorted((r["batch_id"], r["id"]) for r in got.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
+    assert read_batches(spark, root, schema, before=1).count() == 3
