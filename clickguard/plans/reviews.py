@@ -51,15 +51,21 @@ def sweep_one(events: DataFrame, rules: RuleSet) -> DataFrame:
         .groupBy("ip", "category_id", "event_time", "event_type")
         .agg(F.bool_or("is_bot").alias("is_bot"), F.max("copies").alias("copies"))
     )
-    share = per_key.agg(
-        (F.sum(F.when(F.col("is_bot"), F.col("copies")).otherwise(0)) / F.sum("copies")).alias("bot_event_share")
+    # One aggregate over windows and keys together (tagged by kind): no join needed.
+    rows = verdicts.select(
+        F.lit(True).alias("_window"), "ip", "is_bot", F.lit(None).cast("long").alias("copies")
+    ).unionByName(per_key.select(F.lit(False).alias("_window"), "ip", "is_bot", "copies"))
+    window = F.col("_window")
+    agg = rows.agg(
+        F.count_if(window).alias("windows"),
+        F.count_if(window & F.col("is_bot")).alias("bot_windows"),
+        F.count_distinct(F.when(window & F.col("is_bot"), F.col("ip"))).alias("flagged_ips"),
+        (
+            F.sum(F.when(~window & F.col("is_bot"), F.col("copies")).otherwise(0))
+            / F.sum(F.when(~window, F.col("copies")))
+        ).alias("bot_event_share"),
     )
-    counts = verdicts.agg(
-        F.count(F.lit(1)).alias("windows"),
-        F.count_if("is_bot").alias("bot_windows"),
-        F.count_distinct(F.when(F.col("is_bot"), F.col("ip"))).alias("flagged_ips"),
-    )
-    return counts.crossJoin(share).select(
+    return agg.select(
         F.lit(rules.rule_set_id).cast("int").alias("rule_set_id"),
         F.lit(rules.name).alias("name"),
         "windows", "bot_windows", "flagged_ips", "bot_event_share",
@@ -120,7 +126,7 @@ def _best_cut(data: DataFrame, feature: str, limits: dict[str, float]) -> float:
         F.count_if(F.col("_base") & F.col("_bot")).alias("tp0"),
         F.count_if(F.col("_base") & ~F.col("_bot")).alias("fp0"),
         F.count_if(F.col("_bot")).alias("bots"),
-    )
+    ).first()
     per_value = (
         staged.where(~F.col("_base") & F.col(feature).isNotNull())
         .groupBy(F.col(feature).alias("v"))
@@ -131,10 +137,10 @@ def _best_cut(data: DataFrame, feature: str, limits: dict[str, float]) -> float:
         "v",
         F.coalesce(F.sum("b").over(above), F.lit(0)).alias("tp1"),
         F.coalesce(F.sum("h").over(above), F.lit(0)).alias("fp1"),
-    ).crossJoin(fixed)
-    tp = F.col("tp0") + F.col("tp1")
-    fp = F.col("fp0") + F.col("fp1")
-    f1 = F.try_divide(2 * tp, F.col("bots") + tp + fp)
+    )
+    tp = F.lit(fixed["tp0"]) + F.col("tp1")
+    fp = F.lit(fixed["fp0"]) + F.col("fp1")
+    f1 = F.try_divide(2 * tp, F.lit(fixed["bots"]) + tp + fp)
     best = cuts.select("v", F.coalesce(f1, F.lit(0.0)).alias("f1")).orderBy(F.col("f1").desc(), F.col("v").desc()).first()
     return float(best["v"]) if best is not None else limits[feature]
 
