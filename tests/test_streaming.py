@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from clickguard.plans import jobs, raw
@@ -223,3 +224,35 @@ def test_replayed_batch_keeps_one_attempt(spark, scratch):
     got = read_batches(spark, root, schema)
     assert sorted((r["batch_id"], r["id"]) for r in got.collect()) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
     assert read_batches(spark, root, schema, before=1).count() == 3
+
+
+
+@st.composite
+def ordered_feeds(draw):
+    """In-order event times (so no row is ever late) split into 2-4 batches."""
+    n = draw(st.integers(min_value=5, max_value=60))
+    gaps = draw(st.lists(st.sampled_from([0, 1, 7, 30, 200, 400]), min_size=n, max_size=n))
+    ips = draw(st.lists(st.sampled_from(["p", "q", "r"]), min_size=n, max_size=n))
+    times = []
+    t = 0
+    for g in gaps:
+        t += g
+        times.append(t)
+    events = list(zip(ips, times))
+    cuts = sorted(draw(st.sets(st.integers(min_value=1, max_value=n - 1), min_size=1, max_size=3)))
+    bounds = [0] + cuts + [n]
+    return [events[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+@settings(max_examples=3, deadline=None)
+@given(feed=ordered_feeds())
+def test_without_late_rows_stream_labels_equal_bounded_labels(spark, feed):
+    scratch = tempfile.mkdtemp(prefix="stream-prop-")
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    _feed_files(folder, feed)
+    sink = S.run_rules(spark, _source(spark, folder), os.path.join(scratch, "rules"))
+    from clickguard.operators.parse import parse_events
+
+    want = raw.rules_labels(parse_events(spark.read.parquet(folder)))
+    assert _keys(sink.labels(spark)) == _keys(want)
