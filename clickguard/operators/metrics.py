@@ -33,7 +33,8 @@ def usable_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _metric_aggs(streaming: bool) -> list[Column]:
+def metric_aggregates(streaming: bool = False) -> list[Column]:
+    """amount, clicks, views and categories as aggregate expressions over a group."""
     categories = (
         F.size(F.collect_set("category_id")) if streaming else F.count_distinct("category_id")
     )
@@ -45,8 +46,9 @@ def _metric_aggs(streaming: bool) -> list[Column]:
     ]
 
 
-def _finish(agg: DataFrame) -> DataFrame:
-    return agg.withColumn("rate", F.try_divide(F.col("clicks"), F.col("views"))).select(*METRIC_COLUMNS)
+def with_rate(agg: DataFrame) -> DataFrame:
+    """Clicks per view; null without views."""
+    return agg.withColumn("rate", F.try_divide(F.col("clicks"), F.col("views")))
 
 
 def window_metrics(
@@ -54,25 +56,20 @@ def window_metrics(
 ) -> DataFrame:
     """One row per (ip, window) holding at least one event, with its metrics."""
     windowed = with_windows(events, spec, time_col)
-    agg = windowed.groupBy("ip", "window_start", "window_end").agg(*_metric_aggs(streaming=False))
-    return _finish(agg)
+    agg = windowed.groupBy("ip", "window_start", "window_end").agg(*metric_aggregates())
+    return with_rate(agg).select(*METRIC_COLUMNS)
 
 
 def streaming_window_metrics(
     events: DataFrame, spec: WindowSpec = WindowSpec(), time_col: str = "event_time",
-    members: bool = False,
+    extra: list[Column] | None = None,
 ) -> DataFrame:
-    """``window_metrics`` for a watermarked stream (grouping on the window expression
-    itself, as the state store requires); optionally also collects the members."""
-    aggs = _metric_aggs(streaming=True)
-    if members:
-        aggs.append(F.collect_list(F.struct("event_time", "category_id", "event_type")).alias("members"))
+    """``window_metrics`` for a watermarked stream, grouping on the window
+    expression itself as the state store requires; ``extra`` adds aggregates."""
+    aggs = metric_aggregates(streaming=True) + list(extra or [])
     agg = events.groupBy(window_column(time_col, spec).alias("_w"), "ip").agg(*aggs)
-    agg = agg.withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end"))
-    out = _finish(agg) if not members else agg.withColumn(
-        "rate", F.try_divide(F.col("clicks"), F.col("views"))
-    ).select(*METRIC_COLUMNS, "members")
-    return out
+    shaped = agg.withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end")).drop("_w")
+    return with_rate(shaped)
 
 
 def rule_flags(limits: Limits = Limits()) -> dict[str, Column]:
@@ -112,12 +109,8 @@ def window_members(events: DataFrame, spec: WindowSpec = WindowSpec(), limits: L
     """
     windowed = with_windows(events, spec)
     agg = windowed.groupBy("ip", "window_start", "window_end").agg(
-        *_metric_aggs(streaming=False),
+        *metric_aggregates(),
         F.collect_list(F.struct("event_time", "category_id", "event_type")).alias("members"),
     )
-    judged = classify(_finish_keep(agg), limits, with_flags=False)
+    judged = classify(with_rate(agg), limits, with_flags=False)
     return judged.select("ip", "window_start", "window_end", "is_bot", "members")
-
-
-def _finish_keep(agg: DataFrame) -> DataFrame:
-    return agg.withColumn("rate", F.try_divide(F.col("clicks"), F.col("views")))

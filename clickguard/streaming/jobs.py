@@ -28,9 +28,9 @@ from pyspark.sql import types as T
 
 from clickguard.config import DEFAULT, BandSpec, RuleSet
 from clickguard.operators.blocklist import merge_entries, within_entries
-from clickguard.operators.metrics import _metric_aggs, classify
+from clickguard.operators.metrics import classify, streaming_window_metrics
 from clickguard.operators.parse import EVENT_COLUMNS, parse_records, rejected_records, valid_events
-from clickguard.operators.windows import band_filter, window_column, with_windows
+from clickguard.operators.windows import band_filter, with_windows
 from clickguard.schema import EVENT_KEY, PARSED_EVENT, REJECT
 from clickguard.session import fresh_dir
 from clickguard.streaming.sources import record_stream
@@ -288,22 +288,16 @@ def running_verdicts(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
     """Watermarked window verdicts of a stream of events, with members and the
     latest arrival time; meant for update mode, which re-emits a window whenever
     it changes until the watermark closes it."""
-    spec = rules.windows
-    marked = events.withWatermark("event_time", spec.watermark)
-    aggs = _metric_aggs(streaming=True) + [
-        F.max("arrival_time").alias("last_arrival"),
-        F.collect_list(F.struct("event_time", "category_id", "event_type")).alias("members"),
-    ]
-    agg = marked.groupBy(window_column("event_time", spec).alias("_w"), "ip").agg(*aggs)
-    shaped = agg.select(
-        "ip",
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
-        "amount", "clicks", "views",
-        F.try_divide(F.col("clicks"), F.col("views")).alias("rate"),
-        "categories", "last_arrival", "members",
+    marked = events.withWatermark("event_time", rules.windows.watermark)
+    agg = streaming_window_metrics(
+        marked,
+        rules.windows,
+        extra=[
+            F.max("arrival_time").alias("last_arrival"),
+            F.collect_list(F.struct("event_time", "category_id", "event_type")).alias("members"),
+        ],
     )
-    return classify(shaped, rules.limits, with_flags=False).select(*[f.name for f in _VERDICT.fields])
+    return classify(agg, rules.limits, with_flags=False).select(*[f.name for f in _VERDICT.fields])
 
 
 @dataclass
