@@ -34,22 +34,22 @@ def pin_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. On a cluster it must be set to a shared
-    file system; only a local-mode session without it gets a fresh folder of its
-    own on the local disk.
+    Taken from ``spark.checkpoint.dir`` (or the checkpoint folder already set on
+    the SparkContext). On a cluster it must name a shared file system; only a
+    local-mode session without one gets a fresh folder on the local disk.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
-        root = opt.get() if opt.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="clickguard-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickguard-"))
+        root = sc._jsc.sc().getCheckpointDir().get()
+    elif sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root.rstrip("/")
 
 
