@@ -4,7 +4,8 @@ object per line, and a file connector delivers them line by line.
 ``read_spool`` reads such a folder as a stream (or bounded), accepting only
 file names that match ``data<digits>.json`` exactly; a path glob alone is
 looser than that pattern, so the file name from the file metadata is checked
-as well. Consumed files are deleted only when ``delete_consumed`` is set.
+as well. Consumed files are never deleted or moved: the stream's checkpoint
+records which files were read, and clearing the folder is left to its owner.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ def read_spool(
     spark: SparkSession,
     folder: str,
     streaming: bool = True,
-    delete_consumed: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Lines of ``data<digits>.json`` files in ``folder``: ``spool_file, value, broker_time``.
@@ -41,11 +41,8 @@ def read_spool(
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("text").option("pathGlobFilter", "data*.json")
-    if streaming:
-        if delete_consumed:
-            reader = reader.option("cleanSource", "delete")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(folder)
     named = lines.select(
         F.col("_metadata.file_name").alias("spool_file"),
