@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.config import DEFAULT, BlockPolicy
+from clickguard.config import DEFAULT, BlockPolicy, RuleSet
 from clickguard.operators.blocklist import expiring_entries
 from clickguard.operators.parse import parse_records, rejected_records, valid_events
 from clickguard.plans import archive, raw
@@ -45,7 +45,7 @@ def write_blocklist(labels_path: str, spark: SparkSession, path: str, policy: Bl
     expiring_entries(flagged, policy).write.parquet(path)
 
 
-def _run(spark, parsed, labeller, out_dir, quarantine, policy=DEFAULT.block) -> JobOutput:
+def _run(spark, parsed, labeller, out_dir, quarantine, policy: BlockPolicy) -> JobOutput:
     out = JobOutput(f"{out_dir}/labels", f"{out_dir}/blocklist", f"{out_dir}/quarantine" if quarantine else None)
     if quarantine:
         rejected_records(parsed).write.parquet(out.quarantine)
@@ -54,26 +54,26 @@ def _run(spark, parsed, labeller, out_dir, quarantine, policy=DEFAULT.block) ->
     return out
 
 
-def run_rules_job(spark: SparkSession, records: DataFrame, out_dir: str) -> JobOutput:
+def run_rules_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Rules detector over a bounded read of raw records; rejected records are dropped."""
-    return _run(spark, parse_records(records), raw.rules_labels, out_dir, quarantine=False)
+    return _run(spark, parse_records(records), lambda ev: raw.rules_labels(ev, rules), out_dir, False, rules.block)
 
 
-def run_band_job(spark: SparkSession, records: DataFrame, out_dir: str) -> JobOutput:
+def run_band_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Band detector; rejected records go to the quarantine with their reason."""
-    return _run(spark, parse_records(records), raw.band_labels, out_dir, quarantine=True)
+    return _run(spark, parse_records(records), lambda ev: raw.band_labels(ev, rules), out_dir, True, rules.block)
 
 
-def run_arrival_job(spark: SparkSession, records: DataFrame, out_dir: str) -> JobOutput:
+def run_arrival_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Arrival detector; rejected records go to the quarantine with their reason."""
-    return _run(spark, parse_records(records), raw.arrival_labels, out_dir, quarantine=True)
+    return _run(spark, parse_records(records), lambda ev: raw.arrival_labels(ev, rules), out_dir, True, rules.block)
 
 
-def run_backfill(spark: SparkSession, events: DataFrame, out_dir: str) -> JobOutput:
+def run_backfill(spark: SparkSession, events: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Rules detector over typed archive events: labels and blocklist entries."""
     out = JobOutput(f"{out_dir}/labels", f"{out_dir}/blocklist")
-    write_labels(archive.key_labels(events), out.labels)
-    write_blocklist(out.labels, spark, out.blocklist, DEFAULT.block)
+    write_labels(archive.key_labels(events, rules.windows, rules.limits), out.labels)
+    write_blocklist(out.labels, spark, out.blocklist, rules.block)
     return out
 
 

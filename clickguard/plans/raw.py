@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.config import DEFAULT, BandSpec, WindowSpec
+from clickguard.config import DEFAULT, BandSpec, RuleSet
 from clickguard.operators.labels import label_events, label_groups, resolve_labels, to_text_rows
 from clickguard.operators.metrics import classify, count_verdicts
 from clickguard.operators.metrics import window_metrics as metrics_of
@@ -111,8 +111,9 @@ def spool_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rules detector on raw events
 
 
-def rules_verdicts(events: DataFrame, spec: WindowSpec = DEFAULT.windows) -> DataFrame:
-    return classify(metrics_of(events, spec), DEFAULT.limits, with_flags=False)
+def rules_verdicts(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
+    """Window verdicts of the rules detector."""
+    return classify(metrics_of(events, rules.windows), rules.limits, with_flags=False)
 
 
 def raw_window_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +128,9 @@ def raw_labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_events(events, rules_verdicts(events), DEFAULT.windows, keep=["record_id"])
 
 
-def rules_labels(events: DataFrame, spec: WindowSpec = DEFAULT.windows) -> DataFrame:
+def rules_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
     """The rules detector's stored labels: one row per event key."""
-    return resolve_labels(label_events(events, rules_verdicts(events, spec), spec))
+    return resolve_labels(label_events(events, rules_verdicts(events, rules), rules.windows))
 
 
 # ---------------------------------------------------------------- band detector
@@ -175,21 +176,22 @@ def band_verdicts_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_verdicts(groups, DEFAULT.limits.max_events).select("batch_time", "ip", "events", "is_bot")
 
 
-def band_labels(events: DataFrame, band: BandSpec = DEFAULT.band) -> DataFrame:
+def band_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
     """The band detector's stored labels: kept events, one row per key."""
+    band = rules.band
     kept = band_events(events, band)
-    groups = count_verdicts(band_counts(kept, band), DEFAULT.limits.max_events, "counted")
+    groups = count_verdicts(band_counts(kept, band), rules.limits.max_events, "counted")
     return resolve_labels(label_groups(kept, groups, ["batch_time", "ip"]))
 
 
 # ---------------------------------------------------------------- arrival detector
 
 
-def arrival_groups(events: DataFrame) -> DataFrame:
-    spec = DEFAULT.arrival.as_window()
-    windowed = with_windows(events, spec, "arrival_time")
+def arrival_groups(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
+    """Per (ip, arrival window): events, and the count verdict."""
+    windowed = with_windows(events, rules.arrival.as_window(), "arrival_time")
     groups = windowed.groupBy("ip", "window_start", "window_end").agg(F.count(F.lit(1)).alias("events"))
-    return count_verdicts(groups, DEFAULT.limits.max_events)
+    return count_verdicts(groups, rules.limits.max_events)
 
 
 def arrival_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,11 +199,10 @@ def arrival_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_groups(raw_events(spark, data_dir)).select("ip", "window_start", "window_end", "events", "is_bot")
 
 
-def arrival_labels(events: DataFrame) -> DataFrame:
+def arrival_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
     """The arrival detector's stored labels: one row per event key."""
-    spec = DEFAULT.arrival.as_window()
-    windowed = with_windows(events.select(*EVENT_KEY, "arrival_time"), spec, "arrival_time")
-    labelled = label_groups(windowed, arrival_groups(events), ["ip", "window_start"])
+    windowed = with_windows(events.select(*EVENT_KEY, "arrival_time"), rules.arrival.as_window(), "arrival_time")
+    labelled = label_groups(windowed, arrival_groups(events, rules), ["ip", "window_start"])
     return resolve_labels(labelled)
 
 

@@ -173,3 +173,16 @@ def test_revised_verdicts(spark, odd_dir, events):
     got = {(r[0], r[1]): r[2] for r in raw.revised_verdicts(spark, odd_dir)
            .select("ip", _sec("window_start"), "first_true_record").collect()}
     assert got == want
+
+
+def test_rule_sets_are_parameters(spark, odd_dir):
+    from clickguard.config import Limits, RuleSet
+
+    events = raw.raw_events(spark, odd_dir)
+    lenient = RuleSet(limits=Limits(50, 5.0, 12))
+    default_bots = {tuple(r) for r in raw.rules_labels(events).where("is_bot").drop("is_bot").collect()}
+    lenient_bots = {tuple(r) for r in raw.rules_labels(events, lenient).where("is_bot").drop("is_bot").collect()}
+    assert lenient_bots < default_bots
+    only_count = RuleSet(limits=Limits().count_only())
+    count_bots = {tuple(r) for r in raw.rules_labels(events, only_count).where("is_bot").drop("is_bot").collect()}
+    assert count_bots <= default_bots
