@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, Limits, RuleSet, WindowSpec
 from clickguard.functions.times import format_time
-from clickguard.operators.labels import label_events, resolve_labels, to_text_rows
+from clickguard.operators.labels import bots_only, label_events, resolve_labels, to_text_rows
 from clickguard.operators.metrics import classify, usable_events, window_members as members_of
 from clickguard.operators.metrics import window_metrics as metrics_of
 from clickguard.operators.windows import with_windows
@@ -229,7 +229,7 @@ def labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled event rows whose window was flagged, as fed to the blocklist."""
-    return labelled(archive_events(spark, data_dir)).where("is_bot").drop("is_bot")
+    return bots_only(labelled(archive_events(spark, data_dir))).drop("is_bot")
 
 
 def window_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, BlockPolicy, RuleSet
 from clickguard.operators.blocklist import expiring_entries
+from clickguard.operators.labels import bots_only
 from clickguard.operators.parse import parse_records, rejected_records, valid_events
 from clickguard.plans import archive, raw
 from clickguard.schema import EVENT_KEY
@@ -41,7 +42,7 @@ def write_labels(labels: DataFrame, path: str) -> None:
 def write_blocklist(labels_path: str, spark: SparkSession, path: str, policy: BlockPolicy) -> None:
     """Entries replayed over the distinct event times of the flagged keys."""
     stored = spark.read.parquet(labels_path)
-    flagged = stored.where("is_bot").select("ip", F.col("event_time").alias("t"))
+    flagged = bots_only(stored).select("ip", F.col("event_time").alias("t"))
     expiring_entries(flagged, policy).write.parquet(path)
 
 

@@ -186,3 +186,13 @@ def test_rule_sets_are_parameters(spark, odd_dir):
     only_count = RuleSet(limits=Limits().count_only())
     count_bots = {tuple(r) for r in raw.rules_labels(events, only_count).where("is_bot").drop("is_bot").collect()}
     assert count_bots <= default_bots
+
+
+def test_batch_united_with_itself_counts_twice(spark, odd_dir):
+    from clickguard.config import BandSpec
+    from clickguard.operators.windows import with_carry_over
+
+    kept = raw.band_events(raw.raw_events(spark, odd_dir))
+    doubled = with_carry_over(kept, kept).groupBy("batch_time", "ip").count()
+    want = raw.band_counts(kept, BandSpec(double_count=True)).select("batch_time", "ip", F.col("counted").alias("count"))
+    assert {tuple(r) for r in doubled.collect()} == {tuple(r) for r in want.collect()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickguard.operators.parse import parse_events
 from clickguard.plans import raw
 from clickguard.sources.kafka import kafka_options, kafka_records, payloads
-from clickguard.sources.spool import read_spool
+from clickguard.sources.spool import read_log, read_spool
 
 
 def test_kafka_options_read_from_the_earliest_offset():
@@ -74,3 +74,9 @@ def test_spool_file_ingest_filters_names(spark, odd_dir):
     assert kept.where(~F.col("spool_file").rlike(r"^data[0-9]+\.json$")).count() == 0
     all_named = raw.raw_records(spark, odd_dir).where(F.col("spool_file").rlike(r"^data[0-9]+\.json$"))
     assert kept.count() == all_named.count()
+
+
+def test_read_log_gives_one_record_per_line(spark):
+    folder = _spool_folder()
+    lines = read_log(spark, os.path.join(folder, "data1.json"))
+    assert lines.columns == ["value"] and lines.count() == 3
