@@ -7,8 +7,8 @@
                          result does not depend on how the feed is batched.
 ``RulesSink``            the rules detector as a watermarked, update-mode
                          window aggregation that re-emits a window with its
-                         members whenever it changes; labels are upserted per
-                         (event, window), the latest emission winning.
+                         member keys whenever it changes; labels are upserted
+                         per (event key, window), the latest emission winning.
 ``LateDropSink``         which events a one-minute watermark drops from closed
                          windows.
 
@@ -284,18 +284,23 @@ _STREAM_ENTRY = T.StructType(
 )
 
 
-def running_verdicts(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
+def running_verdicts(events: DataFrame, rules: RuleSet = DEFAULT, full_members: bool = True) -> DataFrame:
     """Watermarked window verdicts of a stream of events, with members and the
     latest arrival time; meant for update mode, which re-emits a window whenever
-    it changes until the watermark closes it."""
+    it changes until the watermark closes it.
+
+    ``full_members`` keeps every member event (repeats included), as the window
+    listing shows them. Labelling needs only the distinct event keys of a window,
+    whose number is bounded by the window length times the categories and types,
+    however much traffic a hot IP sends; ``full_members=False`` keeps just those.
+    """
     marked = events.withWatermark("event_time", rules.windows.watermark)
+    member = F.struct("event_time", "category_id", "event_type")
+    collect = F.collect_list(member) if full_members else F.collect_set(member)
     agg = streaming_window_metrics(
         marked,
         rules.windows,
-        extra=[
-            F.max("arrival_time").alias("last_arrival"),
-            F.collect_list(F.struct("event_time", "category_id", "event_type")).alias("members"),
-        ],
+        extra=[F.max("arrival_time").alias("last_arrival"), collect.alias("members")],
     )
     return classify(agg, rules.limits, with_flags=False).select(*[f.name for f in _VERDICT.fields])
 
@@ -350,10 +355,14 @@ class RulesSink:
         return read_batches(spark, self.path("blocklist"), _STREAM_ENTRY)
 
 
-def run_rules(spark: SparkSession, source: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> RulesSink:
+def run_rules(
+    spark: SparkSession, source: DataFrame, out_dir: str, rules: RuleSet = DEFAULT, full_members: bool = False
+) -> RulesSink:
+    """The rules detector on a stream of raw records. Window verdicts carry the
+    distinct member keys unless ``full_members`` asks for every member event."""
     events = valid_events(parse_records(source))
     sink = RulesSink(out_dir, rules)
-    run_available(running_verdicts(events, rules), sink, f"{out_dir}/_checkpoint", "update")
+    run_available(running_verdicts(events, rules, full_members), sink, f"{out_dir}/_checkpoint", "update")
     return sink
 
 
@@ -445,7 +454,7 @@ def detect_by_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window verdict the rules stream emitted, with its members and batch."""
-    sink = run_rules(spark, record_stream(spark, data_dir), fresh_dir(spark, "rules-stream"))
+    sink = run_rules(spark, record_stream(spark, data_dir), fresh_dir(spark, "rules-stream"), full_members=True)
     return sink.verdicts(spark)
 
 

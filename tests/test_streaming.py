@@ -114,7 +114,7 @@ def test_update_mode_and_late_rows(spark, scratch):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
     _feed_files(feed, LATE_FEED)
-    sink = S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"))
+    sink = S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"), full_members=True)
     emitted = {
         (r["batch_id"], r["ip"], r["end"] - T0, r["amount"])
         for r in sink.verdicts(spark).select("batch_id", "ip", F.unix_seconds("window_end").alias("end"), "amount").collect()
