@@ -217,9 +217,17 @@ def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled(events: DataFrame, spec: WindowSpec = DEFAULT.windows, limits: Limits = DEFAULT.limits) -> DataFrame:
-    """Every event once per window holding it, with that window's end and verdict."""
+    """Every event once per window holding it, with that window's end and verdict.
+
+    Identical events are collapsed to one key with a copy count before the join
+    (a map-side partial aggregate) and expanded again after it, so repeats of a
+    hot IP never cross the shuffle one by one.
+    """
     v = classify(metrics_of(events, spec), limits, with_flags=False)
-    return label_events(events, v, spec)
+    keyed = label_events(event_keys(events), v, spec, keep=["copies"])
+    return keyed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        "event_time", "category_id", "ip", "event_type", "window_end", "is_bot"
+    )
 
 
 def labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
