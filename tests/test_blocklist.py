@@ -32,6 +32,7 @@ def test_documented_example(spark):
 
 @pytest.mark.parametrize("batch_rows", [None, 7, 64])
 def test_random_histories_match_replay(spark, batch_rows):
+    # Made-up flag histories for the test.
     rng = random.Random(7)
     rows = []
     for ip in ("a", "b", "c", "d"):

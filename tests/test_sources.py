@@ -41,6 +41,7 @@ def test_payloads_keep_every_record(spark, odd_dir):
 
 
 def _spool_folder():
+    """A spool folder of made-up files, some named like spool files and some not."""
     folder = tempfile.mkdtemp(prefix="spool-")
     line = '{"unix_time": 1704067200, "category_id": 3, "ip": "1.2.3.4", "type": "view"}'
     for name in ("data1.json", "data22.json", "data3.json.tmp", "data4.JSON", "notes-3.txt", "datax.json"):

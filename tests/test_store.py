@@ -33,6 +33,7 @@ def test_rendering_examples(spark):
 
 
 def test_read_store_latest_write_wins(spark):
+    # Made-up stored label rows for the test.
     rows = [
         ("a", "1", "2024-01-01 00:00:05", "view", "false", 1, "2024-01-02 00:00:00"),
         ("a", "1", "1704067205", "view", "true", 2, "2024-01-03 00:00:00"),
