@@ -292,14 +292,22 @@ def _hour(ts: str) -> F.Column:
 
 
 def hourly_bot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC hour: events, bot events, distinct IPs and flagged IPs."""
+    """Per UTC hour: events, bot events, distinct IPs and flagged IPs.
+
+    Two plain aggregations: per (hour, ip) first, which collapses a hot IP to one
+    row per hour, then per hour, where distinct IPs are simply rows.
+    """
     labels = key_labels(archive_events(spark, data_dir))
     bot_copies = F.when(F.col("is_bot"), F.col("copies")).otherwise(0)
-    return labels.groupBy(_hour("event_time").alias("hour")).agg(
-        F.sum("copies").cast("long").alias("events"),
-        F.sum(bot_copies).cast("long").alias("bot_events"),
-        F.count_distinct("ip").alias("ips"),
-        F.count_distinct(F.when(F.col("is_bot"), F.col("ip"))).alias("flagged_ips"),
+    per_ip = labels.groupBy(_hour("event_time").alias("hour"), "ip").agg(
+        F.sum("copies").alias("events"),
+        F.sum(bot_copies).alias("bot_events"),
+    )
+    return per_ip.groupBy("hour").agg(
+        F.sum("events").cast("long").alias("events"),
+        F.sum("bot_events").cast("long").alias("bot_events"),
+        F.count(F.lit(1)).alias("ips"),
+        F.count_if(F.col("bot_events") > 0).alias("flagged_ips"),
     )
 
 
