@@ -15,6 +15,7 @@ from clickguard.operators.metrics import classify
 from clickguard.operators.metrics import window_metrics as metrics_of
 from clickguard.operators.windows import with_windows
 from clickguard.plans import archive
+from clickguard.schema import EVENT_KEY
 from clickguard.session import read_table
 
 
@@ -41,22 +42,61 @@ def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rule-set sweep
 
 
-def sweep_one(events: DataFrame, rules: RuleSet) -> DataFrame:
-    """One row of counts for one rule set: windows, bot windows, flagged IPs, bot event share."""
-    keys = archive.event_keys(events)
-    verdicts = classify(metrics_of(events, rules.windows), rules.limits, with_flags=False)
+def sweep(events: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
+    """One row per rule set: windows, bot windows, flagged IPs and the share of
+    events lying in at least one bot window, all from a single scan.
+
+    Each event key is tagged with every rule set through a literal array (a
+    Generate, not a join) and placed in that set's windows ``[s, s + window_s)``,
+    ``s`` a multiple of ``slide_s``; everything after is grouped by rule set.
+    """
+    settings = F.array(*[
+        F.struct(
+            F.lit(r.rule_set_id).cast("int").alias("rule_set_id"),
+            F.lit(r.name).alias("name"),
+            F.lit(r.windows.size_s).cast("long").alias("size_s"),
+            F.lit(r.windows.slide_s).cast("long").alias("slide_s"),
+            F.lit(r.windows.windows_per_event - 1).cast("long").alias("last_step"),
+            F.lit(r.limits.max_events).cast("long").alias("max_events"),
+            F.lit(float(r.limits.max_rate)).alias("max_rate"),
+            F.lit(r.limits.max_categories).cast("long").alias("max_categories"),
+        )
+        for r in rule_sets
+    ])
+    keys = archive.event_keys(events).select(*EVENT_KEY, "copies", F.inline(settings))
+    t = F.unix_seconds("event_time")
+    last = t - F.pmod(t, F.col("slide_s"))
+    windowed = keys.withColumn("_step", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last_step")))).withColumn(
+        "window_start", last - F.col("_step") * F.col("slide_s")
+    )
+    group = ["rule_set_id", "ip", "window_start"]
+    per_window = windowed.groupBy(*group).agg(
+        F.sum("copies").alias("amount"),
+        F.sum(F.when(F.col("event_type") == "click", F.col("copies")).otherwise(0)).alias("clicks"),
+        F.sum(F.when(F.col("event_type") == "view", F.col("copies")).otherwise(0)).alias("views"),
+        F.count_distinct("category_id").alias("categories"),
+        F.first("max_events").alias("max_events"),
+        F.first("max_rate").alias("max_rate"),
+        F.first("max_categories").alias("max_categories"),
+    )
+    rate = F.try_divide(F.col("clicks"), F.col("views"))
+    judged = per_window.withColumn(
+        "is_bot",
+        (F.col("amount") > F.col("max_events"))
+        | F.coalesce(rate > F.col("max_rate"), F.lit(False))
+        | (F.col("categories") > F.col("max_categories")),
+    )
     per_key = (
-        with_windows(keys, rules.windows)
-        .join(verdicts.select("ip", "window_start", "is_bot"), ["ip", "window_start"], "inner")
-        .groupBy("ip", "category_id", "event_time", "event_type")
+        windowed.join(judged.select(*group, "is_bot"), group, "inner")
+        .groupBy("rule_set_id", *EVENT_KEY)
         .agg(F.bool_or("is_bot").alias("is_bot"), F.max("copies").alias("copies"))
     )
-    # One aggregate over windows and keys together (tagged by kind): no join needed.
-    rows = verdicts.select(
-        F.lit(True).alias("_window"), "ip", "is_bot", F.lit(None).cast("long").alias("copies")
-    ).unionByName(per_key.select(F.lit(False).alias("_window"), "ip", "is_bot", "copies"))
+    # Windows and keys in one aggregate per rule set, tagged by kind: no join needed.
+    rows = judged.select(
+        "rule_set_id", F.lit(True).alias("_window"), "ip", "is_bot", F.lit(None).cast("long").alias("copies")
+    ).unionByName(per_key.select("rule_set_id", F.lit(False).alias("_window"), "ip", "is_bot", "copies"))
     window = F.col("_window")
-    agg = rows.agg(
+    counts = rows.groupBy("rule_set_id").agg(
         F.count_if(window).alias("windows"),
         F.count_if(window & F.col("is_bot")).alias("bot_windows"),
         F.count_distinct(F.when(window & F.col("is_bot"), F.col("ip"))).alias("flagged_ips"),
@@ -65,21 +105,19 @@ def sweep_one(events: DataFrame, rules: RuleSet) -> DataFrame:
             / F.sum(F.when(~window, F.col("copies")))
         ).alias("bot_event_share"),
     )
-    return agg.select(
-        F.lit(rules.rule_set_id).cast("int").alias("rule_set_id"),
-        F.lit(rules.name).alias("name"),
+    names = F.map_from_arrays(
+        F.array(*[F.lit(r.rule_set_id) for r in rule_sets]), F.array(*[F.lit(r.name) for r in rule_sets])
+    )
+    return counts.select(
+        F.col("rule_set_id").cast("int").alias("rule_set_id"),
+        F.element_at(names, F.col("rule_set_id")).alias("name"),
         "windows", "bot_windows", "flagged_ips", "bot_event_share",
     )
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules detector once per stored rule set, with how much each flags."""
-    events = archive.archive_events(spark, data_dir)
-    rows = [sweep_one(events, rules) for rules in archive.rule_set_rows(spark, data_dir)]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return sweep(archive.archive_events(spark, data_dir), archive.rule_set_rows(spark, data_dir))
 
 
 # ---------------------------------------------------------------- fitted limits
