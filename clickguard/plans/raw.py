@@ -127,8 +127,13 @@ def raw_labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rules_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
-    """The rules detector's stored labels: one row per event key."""
-    return resolve_labels(label_events(events, rules_verdicts(events, rules), rules.windows))
+    """The rules detector's stored labels: one row per event key.
+
+    Verdicts are measured over every event; only the distinct keys (a map-side
+    partial aggregate) are joined to them, since the table is keyed.
+    """
+    keys = events.select(*EVENT_KEY).distinct()
+    return resolve_labels(label_events(keys, rules_verdicts(events, rules), rules.windows))
 
 
 # ---------------------------------------------------------------- band detector
