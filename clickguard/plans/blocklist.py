@@ -19,7 +19,7 @@ from clickguard.operators.blocklist import (
     within_entries,
 )
 from clickguard.plans import archive
-from clickguard.session import fresh_dir, read_table
+from clickguard.session import fresh_dir, materialize, read_table
 
 ACTIVE_AT = "2026-05-06 12:00:00"
 
@@ -90,7 +90,7 @@ def events_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocklist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per IP: bot events, those inside a replayed entry, and the number of entries."""
     labels = archive.key_labels(archive.archive_events(spark, data_dir))
-    bots = labels.where("is_bot").select("ip", "event_time", "copies")
+    bots = materialize(labels.where("is_bot").select("ip", "event_time", "copies"), "coverage-bots")
     flagged = bots.select("ip", F.col("event_time").alias("t")).distinct()
     entries = expiring_entries(flagged, DEFAULT.block)
     covered = within_entries(bots, entries, "event_time", "left_semi")

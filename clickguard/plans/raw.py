@@ -26,7 +26,7 @@ from clickguard.operators.parse import (
 )
 from clickguard.operators.windows import band_filter as band_rows, with_windows
 from clickguard.schema import EVENT_KEY
-from clickguard.session import read_table
+from clickguard.session import materialize, read_table
 from clickguard.sources.kafka import payloads
 from clickguard.sources.spool import spool_lines
 
@@ -219,7 +219,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revised_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """IP windows flagged at some point during arrival but not once all events are in."""
-    return revised_windows(raw_events(spark, data_dir), DEFAULT.windows, DEFAULT.limits)
+    events = materialize(
+        raw_events(spark, data_dir).select("record_id", "event_time", "category_id", "ip", "event_type"),
+        "revised-events",
+    )
+    return revised_windows(events, DEFAULT.windows, DEFAULT.limits)
 
 
 def band_label_text_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder below the shared work
+    folder and return it read back. Used where several parts of a plan consume the
+    same costly input: it is computed once, and the lineage is cut, so a lost
+    executor re-reads the table instead of recomputing it."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
