@@ -180,11 +180,16 @@ def band_verdicts_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
-    """The band detector's stored labels: kept events, one row per key."""
+    """The band detector's stored labels: kept events, one row per key.
+
+    Groups are counted over every kept event; only distinct (batch, key) rows, a
+    map-side partial aggregate, are joined to the group verdicts.
+    """
     band = rules.band
     kept = band_events(events, band)
     groups = count_verdicts(band_counts(kept, band), rules.limits.max_events, "counted")
-    return resolve_labels(label_groups(kept, groups, ["batch_time", "ip"]))
+    keys = kept.select("batch_time", *EVENT_KEY).distinct()
+    return resolve_labels(label_groups(keys, groups, ["batch_time", "ip"]))
 
 
 # ---------------------------------------------------------------- arrival detector
@@ -205,7 +210,8 @@ def arrival_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
     """The arrival detector's stored labels: one row per event key."""
     windowed = with_windows(events.select(*EVENT_KEY, "arrival_time"), rules.arrival.as_window(), "arrival_time")
-    labelled = label_groups(windowed, arrival_groups(events, rules), ["ip", "window_start"])
+    keys = windowed.select("window_start", *EVENT_KEY).distinct()
+    labelled = label_groups(keys, arrival_groups(events, rules), ["ip", "window_start"])
     return resolve_labels(labelled)
 
 
