@@ -7,7 +7,8 @@ than once, with how far apart.
 ``ip_text_variants``: IPs are compared as text, so one address written with
 padding spaces, full-width digits or upper-case hex splits its traffic over
 several groups and can stay under the limits; this lists addresses seen under
-more than one text.
+more than one text, and ``ip_variant_verdicts`` the windows that only reach the
+limits once the variants are folded together.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.config import DEFAULT
+from clickguard.operators.metrics import classify, window_metrics
 from clickguard.operators.parse import parse_records
 from clickguard.plans.raw import raw_records
 
@@ -59,3 +62,22 @@ def ip_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list("ip")).alias("texts"),
     )
     return per_address.where(F.col("variants") > 1)
+
+
+def ip_variant_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules-detector windows (default settings, parsed feed) that are bots once an
+    address's text variants are folded together but where no single text is: the
+    traffic that escapes the limits by writing one address several ways."""
+    events = parse_records(raw_records(spark, data_dir)).where(F.col("reason").isNull())
+    exact = classify(window_metrics(events, DEFAULT.windows), DEFAULT.limits, with_flags=False)
+    exact_per_address = exact.groupBy(canonical_ip(F.col("ip")).alias("address"), "window_start").agg(
+        F.bool_or("is_bot").alias("exact_bot"),
+        F.count(F.lit(1)).alias("texts"),
+    )
+    folded_events = events.withColumn("ip", canonical_ip(F.col("ip")))
+    folded = classify(window_metrics(folded_events, DEFAULT.windows), DEFAULT.limits, with_flags=True)
+    joined = folded.withColumnRenamed("ip", "address").join(exact_per_address, ["address", "window_start"], "inner")
+    return joined.where(F.col("is_bot") & ~F.col("exact_bot") & (F.col("texts") > 1)).select(
+        "address", "window_start", "window_end", "texts", "amount", "rate", "categories",
+        "by_count", "by_rate", "by_categories",
+    )

@@ -30,3 +30,32 @@ def test_ip_text_variants(spark, odd_dir):
     want = {a: sorted(t) for a, t in texts.items() if len(t) > 1}
     got = {r["address"]: list(r["texts"]) for r in quality.ip_text_variants(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_ip_variant_verdicts(spark, odd_dir):
+    from collections import defaultdict as dd
+
+    events = [p for _, p in _valid(odd_dir)]
+
+    def verdict(rows):
+        clicks = sum(1 for e in rows if e[4] == "click")
+        views = sum(1 for e in rows if e[4] == "view")
+        return len(rows) > 10 or (views > 0 and clicks / views > 3.0) or len({e[2] for e in rows}) > 5
+
+    def fold(ip):
+        return ip.translate(str.maketrans(quality.FULL_WIDTH, quality.ASCII_FORMS)).strip(" ").lower()
+
+    exact, folded = dd(list), dd(list)
+    for e in events:
+        last = (e[1] // 300) * 300
+        for s in (last, last - 300):
+            exact[(e[3], s)].append(e)
+            folded[(fold(e[3]), s)].append(e)
+    texts, exact_bot = dd(set), dd(bool)
+    for (ip, s), rows in exact.items():
+        texts[(fold(ip), s)].add(ip)
+        exact_bot[(fold(ip), s)] |= verdict(rows)
+    want = {k for k, rows in folded.items() if verdict(rows) and not exact_bot[k] and len(texts[k]) > 1}
+    got = {(r["address"], r["s"]) for r in quality.ip_variant_verdicts(spark, odd_dir).selectExpr(
+        "address", "unix_seconds(window_start) AS s").collect()}
+    assert got == want
