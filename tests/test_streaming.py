@@ -256,3 +256,22 @@ def test_without_late_rows_stream_labels_equal_bounded_labels(spark, feed):
 
     want = raw.rules_labels(parse_events(spark.read.parquet(folder)))
     assert _keys(sink.labels(spark)) == _keys(want)
+
+
+def test_compaction_keeps_every_batch_once(spark, scratch):
+    from pyspark.sql import types as T
+
+    from clickguard.streaming.store import compact, read_batches, write_batch
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    root = os.path.join(scratch, "rows")
+    for b in range(4):
+        write_batch(spark.range(b + 1), root, b)
+    before = sorted((r["batch_id"], r["id"]) for r in read_batches(spark, root, schema).collect())
+    compact(spark, root, schema, upto=2)
+    write_batch(spark.range(2), root, 4)
+    after = sorted((r["batch_id"], r["id"]) for r in read_batches(spark, root, schema).collect())
+    assert after == before + [(4, 0), (4, 1)]
+    assert read_batches(spark, root, schema, before=2).count() == 3
+    compact(spark, root, schema, upto=4)
+    assert sorted((r["batch_id"], r["id"]) for r in read_batches(spark, root, schema).collect()) == after
