@@ -16,7 +16,7 @@ from clickguard.config import DEFAULT, BandSpec, RuleSet
 from clickguard.operators.labels import label_events, label_groups, resolve_labels, to_text_rows
 from clickguard.operators.metrics import classify, count_verdicts
 from clickguard.operators.metrics import window_metrics as metrics_of
-from clickguard.operators.ordering import late_events, revised_windows
+from clickguard.operators.ordering import block_size, late_events, revised_windows
 from clickguard.operators.parse import (
     cleaned_payloads,
     parse_records,
@@ -220,7 +220,9 @@ def arrival_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events arriving behind a one-minute watermark, and how many of their windows were closed."""
-    return late_events(raw_events(spark, data_dir), DEFAULT.windows)
+    # Block widths come from the raw id range: one cheap column, no parse.
+    block = block_size(raw_records(spark, data_dir).select("record_id"), "record_id")
+    return late_events(raw_events(spark, data_dir), DEFAULT.windows, block)
 
 
 def revised_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
