@@ -138,19 +138,23 @@ _GROUP_COLS = {"arrival": ["ip", "window_start"], "band": ["batch_time", "ip"]}
 class CountingSink:
     """Band (``kind="band"``) or arrival (``kind="arrival"``) detector on a stream.
 
-    Per batch: rejects to ``quarantine/``, each event with its group to
-    ``events/``, the batch's count per group to ``counts/``, and blocklist
-    entries for groups whose total so far is over the limit to ``blocklist/``.
+    Per batch: rejects to ``quarantine/``, the distinct event keys of each group
+    to ``events/`` (labels and blocklist hits need keys, not repeats), the
+    batch's count per group to ``counts/``, and blocklist entries for groups
+    whose total so far is over the limit to ``blocklist/``. ``band`` defaults to
+    the rule set's band.
     """
 
     out_dir: str
     kind: str = "arrival"
     rules: RuleSet = DEFAULT
-    band: BandSpec = DEFAULT.band
+    band: BandSpec | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in _GROUP_COLS:
             raise ValueError("kind must be 'arrival' or 'band'")
+        if self.band is None:
+            self.band = self.rules.band
 
     @property
     def group_cols(self) -> list[str]:
@@ -183,7 +187,7 @@ class CountingSink:
         try:
             write_batch(rejected_records(parsed), self.path("quarantine"), batch_id)
             rows = self.group_rows(valid_events(parsed))
-            write_batch(rows, self.path("events"), batch_id)
+            write_batch(rows.distinct(), self.path("events"), batch_id)
             counts = rows.groupBy(*self.group_cols).agg(F.count(F.lit(1)).alias("events"))
             write_batch(counts, self.path("counts"), batch_id)
         finally:
