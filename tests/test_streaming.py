@@ -275,3 +275,40 @@ def test_compaction_keeps_every_batch_once(spark, scratch):
     assert read_batches(spark, root, schema, before=2).count() == 3
     compact(spark, root, schema, upto=4)
     assert sorted((r["batch_id"], r["id"]) for r in read_batches(spark, root, schema).collect()) == after
+
+
+def _timed_feed(folder, batches):
+    """Made-up feed: each batch is (arrival second, [(ip, event second), ...])."""
+    schema = pa.schema([
+        ("record_id", pa.int64()), ("topic", pa.string()), ("kafka_partition", pa.int32()),
+        ("kafka_offset", pa.int64()), ("broker_time", pa.timestamp("us", tz="UTC")),
+        ("spool_file", pa.string()), ("line_no", pa.int32()), ("value", pa.string()),
+    ])
+    rid = 0
+    tables = []
+    for arrival, events in batches:
+        rows = []
+        for ip, s in events:
+            rid += 1
+            rows.append({
+                "record_id": rid, "topic": "t", "kafka_partition": 0, "kafka_offset": rid,
+                "broker_time": datetime.fromtimestamp(T0 + arrival, tz=timezone.utc),
+                "spool_file": None, "line_no": None,
+                "value": f'{{"unix_time": {T0 + s}, "category_id": 1, "ip": "{ip}", "type": "view"}}',
+            })
+        tables.append(pa.Table.from_pylist(rows, schema))
+    _drop_files(folder, tables)
+
+
+def test_stream_blocklist_follows_the_batch_clock(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    # x is a bot in every batch; the batch clocks are 100 s, 400 s and 800 s.
+    _timed_feed(feed, [
+        (100, [("x", s) for s in range(0, 12)]),
+        (400, [("x", s) for s in range(300, 312)]),
+        (800, [("x", s) for s in range(700, 712)]),
+    ])
+    sink = S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"))
+    starts = sorted(r["s"] - T0 for r in sink.blocklist(spark).selectExpr("unix_seconds(blocked_at) AS s").collect())
+    assert starts == [100, 800]
