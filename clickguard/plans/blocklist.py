@@ -31,10 +31,12 @@ def flagged_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept blocklist: entries with their flagged event, start and exclusive end."""
     return read_table(spark, data_dir, "blocklist_snapshot")
 
 
 def replayed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocklist replayed over the archive's flagged times (not written)."""
     return expiring_entries(flagged_times(spark, data_dir), DEFAULT.block)
 
 

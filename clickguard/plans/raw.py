@@ -34,6 +34,7 @@ RECORD_COLUMNS = ["record_id", "topic", "kafka_partition", "kafka_offset", "brok
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records: payload text with topic, partition, offset, arrival and spool position."""
     return read_table(spark, data_dir, "ad_records")
 
 

@@ -22,6 +22,7 @@ from clickguard.session import fresh_dir, read_table
 
 
 def label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored label table as written: five text columns plus batch and write time."""
     return read_table(spark, data_dir, "label_rows")
 
 
