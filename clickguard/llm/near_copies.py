@@ -80,8 +80,8 @@ def _signatures(width: int, coordinates: int) -> Callable[[Iterator[pa.RecordBat
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([x.tobytes() for x in shingle_sets(batch.column(1), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["rep", "body"])
+            found = pa.array([x.tobytes() for x in shingle_sets(batch.column(3), width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], ["bucket", "members", "rep", "body"])
 
     return run
 
@@ -102,7 +102,7 @@ def _trees(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterato
 
 
 def _alike(bodies: list[bytes], needed: int) -> Callable[[int, np.ndarray], np.ndarray]:
-    table = np.frombuffer(b"".join(bodies), np.uint64).reshape(len(bodies), -1)
+    table = np.frombuffer(b"".join(bodies), np.uint16).reshape(len(bodies), -1)
     return lambda i, others: (table[others] == table[i]).sum(axis=1) >= needed
 
 
@@ -162,8 +162,8 @@ def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def _compare(members: DataFrame, sizes: DataFrame, near: Callable, level: int, block: int) -> DataFrame:
-    """Edges ``(a, b)`` within each bucket of ``members (bucket, rep, body)``.
+def _compare(rows: DataFrame, near: Callable, level: int, block: int) -> DataFrame:
+    """Edges ``(a, b)`` within each bucket of ``rows (bucket, members, rep, body)``.
 
     A bucket of more than ``block`` members is cut by a hash into blocks, and each pair of
     blocks is compared by itself, so that no task holds more than about two blocks."""
@@ -171,7 +171,7 @@ def _compare(members: DataFrame, sizes: DataFrame, near: Callable, level: int, b
     own = F.pmod(F.xxhash64("rep"), F.col("cut")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("cut") - 1))
     dealt = (
-        members.join(sizes.where("members > 1").withColumn("cut", cut), "bucket")
+        rows.withColumn("cut", cut)
         .withColumn("own", own)
         .withColumn("other", other)
         .where("cut = 1 or own <> other")
@@ -201,11 +201,11 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, coordinate
 
     families = components(_candidates(classes, coordinates, needed, block))
     families = materialize(families.unionAll(families.select("component", "component").distinct()), "families")
-    sizes = families.groupBy(F.col("component").alias("bucket")).agg(F.count(F.lit(1)).alias("members"))
-    texts = rows.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    sets = texts.mapInArrow(_sets(shingle), "rep long, body binary")
-    members = sets.join(families.toDF("rep", "bucket"), "rep")
-    linked = components(_compare(members, sizes, _overlapping, percent, block))
+    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    families = families.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    texts = rows.join(families, "doc_id").select(F.col("component").alias("bucket"), "members", F.col("doc_id").alias("rep"), "text")
+    sets = texts.mapInArrow(_sets(shingle), "bucket long, members long, rep long, body binary")
+    linked = components(_compare(sets, _overlapping, percent, block))
 
     firsts = classes.join(linked, F.col("rep") == F.col("node"), "left")
     firsts = firsts.select("n_shingles", "set_key", F.coalesce("component", "rep").alias("component_id"))
@@ -227,5 +227,7 @@ def _candidates(classes: DataFrame, coordinates: int, needed: int, block: int) -
     prefix = shared.where(F.size("lists") >= needed).select(
         "rep", F.explode(F.slice("lists", F.lit(1), F.size("lists") - needed + 1)).alias("list")
     )
-    members = prefix.select("rep", F.col("list.bucket").alias("bucket")).join(classes.select("rep", F.col("signature").alias("body")), "rep")
-    return _compare(members, sizes, _alike, needed, block)
+    # To count collisions, two bytes of each coordinate are enough; links are confirmed later.
+    short = F.concat(*[F.substring("signature", 8 * k + 1, 2) for k in range(coordinates)])
+    rows = prefix.select("list.bucket", "list.members", "rep").join(classes.select("rep", short.alias("body")), "rep")
+    return _compare(rows.select("bucket", "members", "rep", "body"), _alike, needed, block)
