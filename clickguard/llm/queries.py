@@ -2,15 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickguard.llm import decontaminate, language, mixing, pseudonyms, quality, secrets, sharding
 from clickguard.llm import near_copies as copies
+from clickguard.session import materialize
+
+SHARDS = 40
+PSEUDONYM_KEY = "corpus-2026"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in one of the folds, which are dealt by its id; a null id is in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-copies by word pairs, and whether it is the one to keep."""
     return copies.near_copies(table(spark, data_dir, "documents"), shingle=2)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in shards whose counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    found = sharding.shards_of(materialize(rows, "sizes"), ["doc_id", "text_crc32", "size"], SHARDS)
+    return found.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    return pseudonyms.pseudonymised(table(spark, data_dir, "documents"), PSEUDONYM_KEY)
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements, failed rules and the current policy's verdict for each document."""
+    return quality.judged(table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each document is due in a stream that mixes the sources by their target weights."""
+    return mixing.mixed(table(spark, data_dir, "documents").select("doc_id", "source"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in each document, and the spans to remove."""
+    return decontaminate.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets."""
+    return secrets.secrets(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labels; the rest is held out."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = language.fit(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language.languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
