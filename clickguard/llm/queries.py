@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontaminate, language, mixing, pseudonyms, quality, secrets, sharding
+from clickguard.llm import decontaminate, language, mixing, ngrams, pseudonyms, quality, secrets, sharding, warc
 from clickguard.llm import near_copies as copies
 from clickguard.session import materialize
 
@@ -60,6 +60,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back from them."""
+    records = warc.read_archives(warc.write_archives(table(spark, data_dir, "pages")), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to", "archive", "offset", "gap")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets."""
     return secrets.secrets(table(spark, data_dir, "documents"))
@@ -68,5 +74,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from two thirds of the labels; the rest is held out."""
     docs, held_out = table(spark, data_dir, "documents"), in_fold(3, 1)
-    model = language.fit(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    model = language.fit(docs.where(~held_out))
     return language.languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of each document by a model of six sevenths of them; the rest is held out."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = ngrams.train(docs.where(~held_out))
+    rows = docs.select("doc_id", held_out.alias("held_out"), F.lit(model.total).cast("long").alias("train_tokens"), "text")
+    return ngrams.scored(rows, model)
