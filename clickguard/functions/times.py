@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 STYLES = ("sql", "epoch", "iso")
 
-SQL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-EPOCH_PATTERN = r"^-?[0-9]+$"
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+SQL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+EPOCH_PATTERN = r"^-?[0-9]+\z"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 # Seconds since the epoch of 0001-01-01 and of the first instant after 9999-12-31.
 MIN_EPOCH_S = -62135596800

@@ -70,7 +70,7 @@ def parse_label_rows(rows: DataFrame) -> DataFrame:
     """Stored text rows typed: time in any style, category as a decimal INT,
     ``is_bot`` true/false/null; rows whose time or category does not parse are dropped."""
     category = F.when(
-        F.col("category_id").rlike(r"^[+-]?[0-9]+$"), F.col("category_id").try_cast("int")
+        F.col("category_id").rlike(r"^[+-]?[0-9]+\z"), F.col("category_id").try_cast("int")
     )
     typed = rows.select(
         F.col("ip_address").alias("ip"),

@@ -74,20 +74,13 @@ def parse_events(records: DataFrame) -> DataFrame:
 
 
 def strict_events(records: DataFrame) -> DataFrame:
-    """Typed events, but any rejected record fails the query that reads them.
+    """Typed events of a feed in which every record is valid.
 
-    The check is part of the same plan: each row passes through ``raise_error``
-    when its record is rejected, so no partial output can be produced before the
-    failure. The error names the record id and reason.
+    An aggregate over all records looks for a rejected one first. If there is one, this
+    raises ``ValueError`` with its record id and reason, and no event is returned.
     """
     parsed = parse_records(records)
-    failure = F.raise_error(
-        F.concat(
-            F.lit("strict parse: rejected record_id="),
-            F.col("record_id").cast("string"),
-            F.lit(" reason="),
-            F.col("reason"),
-        )
-    )
-    checked = parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure.isNull()))
-    return checked.select(*EVENT_COLUMNS)
+    first = parsed.where(F.col("reason").isNotNull()).agg(F.min(F.struct("record_id", "reason")).alias("r")).first()["r"]
+    if first is not None:
+        raise ValueError(f"strict parse: rejected record_id={first['record_id']} reason={first['reason']}")
+    return valid_events(parsed)

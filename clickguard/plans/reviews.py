@@ -196,20 +196,26 @@ def _metrics(data: DataFrame, limits: dict[str, float]) -> dict:
     return r.asDict()
 
 
-def fit_limits(data: DataFrame, start: Limits, rounds: int = 3) -> dict[str, float]:
-    """Coordinate ascent on F1 from ``start``, one limit at a time."""
+def _f1(data: DataFrame, limits: dict[str, float]) -> float:
+    m = _metrics(data, limits)
+    return 2 * m["tp"] / max(1, 2 * m["tp"] + m["fp"] + m["fn"])
+
+
+def fit_limits(data: DataFrame, start: Limits) -> dict[str, float]:
+    """Coordinate ascent on F1 from ``start``, one limit at a time, until F1 no longer rises."""
     limits = {
         "peak_events": float(start.max_events),
         "peak_rate": float(start.max_rate),
         "peak_categories": float(start.max_categories),
     }
-    for _ in range(rounds):
-        before = dict(limits)
+    best = _f1(data, limits)
+    while True:
+        tried = dict(limits)
         for feature in FEATURES:
-            limits[feature] = _best_cut(data, feature, limits)
-        if limits == before:
-            break
-    return limits
+            tried[feature] = _best_cut(data, feature, tried)
+        if (score := _f1(data, tried)) <= best:
+            return limits
+        limits, best = tried, score
 
 
 def learn_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

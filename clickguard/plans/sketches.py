@@ -7,6 +7,8 @@ map-side partial sketches, so a hot key never needs its values in one place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from clickguard.plans import archive, raw
 # events, none below half of it; estimates are within TRACKED_ERROR x N.
 REPORT_SHARE = 0.01
 TRACK_ITEMS = 100_000
-TOP_ITEMS = 1_000
-# Relative standard deviation of the distinct-count sketches.
+# Relative standard deviation of the distinct-count sketches: one for counts per hour,
+# and one for the few categories of a window, whose sketch is a thirtieth of the size.
 DISTINCT_RSD = 0.01
+CATEGORY_RSD = 0.05
 
 
 def heavy_hitters(values: DataFrame, col: str, share: float = REPORT_SHARE) -> DataFrame:
@@ -29,10 +32,13 @@ def heavy_hitters(values: DataFrame, col: str, share: float = REPORT_SHARE) -> D
 
     The sketch tracks ``TRACK_ITEMS`` items (error about 3.5 / TRACK_ITEMS of
     all rows); a value is reported when its estimate reaches ``0.75 * share``,
-    which keeps every value at ``share`` and none below ``share / 2``.
+    which keeps every value at ``share`` and none below ``share / 2``. At most
+    ``2 / share`` values can reach half the share, so that many are asked for.
     """
+    most = math.ceil(2 / share)
+    tracked = max(TRACK_ITEMS, 20 * most)
     sketched = values.agg(
-        F.expr(f"approx_top_k({col}, {TOP_ITEMS}, {TRACK_ITEMS})").alias("_top"),
+        F.expr(f"approx_top_k({col}, {most}, {tracked})").alias("_top"),
         F.count(F.lit(1)).alias("_n"),
     )
     items = sketched.select("_n", F.explode("_top").alias("_t"))
@@ -64,7 +70,7 @@ def approx_window_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("amount"),
         F.count_if(F.col("event_type") == "click").alias("clicks"),
         F.count_if(F.col("event_type") == "view").alias("views"),
-        F.approx_count_distinct("category_id", DISTINCT_RSD).alias("categories_est"),
+        F.approx_count_distinct("category_id", CATEGORY_RSD).alias("categories_est"),
     ).withColumn("rate", F.try_divide(F.col("clicks"), F.col("views")))
     judged = classify(agg.withColumn("categories", F.col("categories_est")), DEFAULT.limits, with_flags=False)
     return judged.select("ip", "window_start", "window_end", "amount", "rate", "categories_est", "is_bot")

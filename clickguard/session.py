@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,23 +32,17 @@ def pin_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the checkpoint folder already set on
-    the SparkContext). On a cluster it must name a shared file system; only a
-    local-mode session without one gets a fresh folder on the local disk.
+    Named by ``spark.checkpoint.dir``, which on a cluster must be a shared file system.
+    Without it, the checkpoint folder set on the SparkContext is used, or else a folder in
+    the warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickguard-"))
-        root = sc._jsc.sc().getCheckpointDir().get()
-    elif sc._jsc.sc().getCheckpointDir().isEmpty():
-        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root.rstrip("/")
+    current = sc._jsc.sc().getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (current.get() if current.isDefined() else None)
+    root = (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
+    if not current.isDefined():
+        sc.setCheckpointDir(f"{root}/rdd-checkpoints")
+    return root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -59,20 +51,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder, ``<data_dir>/<name>.parquet``.
-
-    A table that arrives in fewer splits than the session has cores (a small
-    file, or one written as a single row group) is spread round-robin over
-    the cores, so per-row work such as JSON parsing does not run in one task.
-    The shuffle this adds is bounded by cores x split size; large tables
-    arrive in many splits and are read as they are.
-    """
+    """One Parquet table of a data folder, ``<data_dir>/<name>.parquet``."""
     pin_utc(spark)
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Whole file name: 'data', one or more ASCII digits, '.json' (case-sensitive).
-SPOOL_NAME = r"^data[0-9]+\.json$"
+SPOOL_NAME = r"^data[0-9]+\.json\z"
 
 
 def spool_name_ok(name: F.Column) -> F.Column:

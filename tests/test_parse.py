@@ -89,7 +89,18 @@ def test_cleaning_laws(spark, odd_dir):
 
 
 def test_strict_parse_fails_and_names_a_record(spark):
-    with pytest.raises(Exception, match="record_id="):
-        strict_events(_line_frame(spark, LINES)).collect()
+    """The call fails, so that no limited or filtered read can get events of a bad feed."""
+    with pytest.raises(ValueError, match="record_id="):
+        strict_events(_line_frame(spark, LINES))
     good = _line_frame(spark, LINES[:3])
     assert strict_events(good).count() == 3
+
+
+def test_a_final_newline_is_part_of_the_text(spark):
+    from clickguard.functions.times import parse_time_text, time_style
+    from clickguard.sources.spool import spool_name_ok
+
+    df = spark.createDataFrame([("123\n", "data1.json\n"), ("123", "data1.json")], "t string, f string")
+    got = df.select(time_style(F.col("t")), spool_name_ok(F.col("f"))).collect()
+    assert [tuple(r) for r in got] == [(None, False), ("epoch", True)]
+    assert df.select(parse_time_text(F.col("t"))).first()[0] is None

@@ -312,3 +312,10 @@ def test_stream_blocklist_follows_the_batch_clock(spark, scratch):
     sink = S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"))
     starts = sorted(r["s"] - T0 for r in sink.blocklist(spark).selectExpr("unix_seconds(blocked_at) AS s").collect())
     assert starts == [100, 800]
+
+
+def test_a_table_stored_as_a_folder_is_streamed(spark, odd_dir, scratch):
+    records = spark.read.parquet(os.path.join(odd_dir, "ad_records.parquet"))
+    records.repartition(3).write.parquet(os.path.join(scratch, "ad_records.parquet"))
+    streamed = S.ingest_raw_records(spark, scratch)
+    assert streamed.count() == S.ingest_raw_records(spark, odd_dir).count() > 0
