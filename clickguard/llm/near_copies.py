@@ -31,6 +31,7 @@ from clickguard.session import materialize
 #: Collisions that a pair needs, as standard deviations below those expected at the threshold.
 MARGIN = 4.2
 BLOCK = 4_096
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -203,7 +204,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, coordinate
     families = materialize(families.unionAll(families.select("component", "component").distinct()), "families")
     sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     families = families.join(sizes, "component").withColumnRenamed("node", "doc_id")
-    texts = rows.join(families, "doc_id").select(F.col("component").alias("bucket"), "members", F.col("doc_id").alias("rep"), "text")
+    texts = _likely(rows, families.select("doc_id")).join(families, "doc_id").select(F.col("component").alias("bucket"), "members", F.col("doc_id").alias("rep"), "text")
     sets = texts.mapInArrow(_sets(shingle), "bucket long, members long, rep long, body binary")
     linked = components(_compare(sets, _overlapping, percent, block))
 
@@ -215,6 +216,19 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, coordinate
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` may be among ``ids``, so that few other texts are shuffled.
+
+    Ids are hashed to ``FILTER_BITS`` bits, in bitmaps of 2^15: a table of 8 MB at most, for
+    any number of ids. No wanted row is lost; the join that follows is exact."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place = bit % (1 << 15)
+    bitmaps = ids.groupBy(F.floor(bit / (1 << 15)).alias("_map")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_map", F.floor(bit / (1 << 15))).join(F.broadcast(bitmaps), "_map")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _candidates(classes: DataFrame, coordinates: int, needed: int, block: int) -> DataFrame:
     """Edges between classes with at least ``needed`` equal coordinates, as trees."""
     tokens = F.array(*[F.xxhash64(F.substring("signature", 8 * k + 1, 8)) for k in range(coordinates)])
