@@ -2,10 +2,15 @@
 
 An event belongs to every window (or batch group) holding it and takes each
 group's verdict, so sliding windows give several labelled rows per event.
-``label_events`` does this with an equi-join of the windowed events to the
-group verdicts on (ip, window_start): the verdict side is one row per group and
-the join lets adaptive execution broadcast it when its measured size is small,
-or split a hot IP's partitions when it is not. Member lists are never exploded.
+
+``judged_keys`` reads its events once: identical events collapse to one key with a
+copy count (a map-side partial aggregate), and a window function over each group of
+keys measures and judges it. A group holds at most one row per second, category and
+type, however hot its IP is.
+
+``label_events`` keeps further columns of each event, such as its record number, so
+its rows can't collapse. It joins the windowed events to the group verdicts on
+(ip, window_start), where adaptive execution splits a hot IP's partitions.
 
 The stored table has one row per event key (ip, category_id, event_time,
 event_type); identical events collapse into one row, and an event is a bot when
@@ -14,11 +19,12 @@ any of its groups says so (``resolve_labels``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.config import WindowSpec
+from clickguard.config import Limits, WindowSpec
 from clickguard.functions.times import format_time, parse_time_text, time_style
+from clickguard.operators.metrics import classify, with_rate
 from clickguard.operators.windows import with_windows
 from clickguard.schema import EVENT_KEY
 
@@ -40,9 +46,42 @@ def label_events(
     )
 
 
-def label_groups(events: DataFrame, verdicts: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Events already stamped with their group columns, joined to the groups' verdicts."""
-    return events.join(verdicts.select(*group_cols, "is_bot"), group_cols, "inner")
+def event_keys(events: DataFrame, *group_cols: str) -> DataFrame:
+    """One row per event key (and group) with ``copies``, the number of identical events."""
+    return events.groupBy(*group_cols, *EVENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def judged_keys(events: DataFrame, spec: WindowSpec = WindowSpec(), limits: Limits = Limits()) -> DataFrame:
+    """Every event key once per window holding it, with ``copies``, the window and its verdict."""
+    group = Window.partitionBy("ip", "window_start")
+
+    def copies_of(kind: str):
+        return F.sum(F.when(F.col("event_type") == kind, F.col("copies")).otherwise(0)).over(group)
+
+    measured = with_windows(event_keys(events), spec).select(
+        *EVENT_KEY, "copies", "window_start", "window_end",
+        F.sum("copies").over(group).alias("amount"),
+        copies_of("click").alias("clicks"),
+        copies_of("view").alias("views"),
+        F.size(F.collect_set("category_id").over(group)).alias("categories"),
+    )
+    judged = classify(with_rate(measured), limits, with_flags=False)
+    return judged.select(*EVENT_KEY, "copies", "window_start", "window_end", "is_bot")
+
+
+def key_labels(events: DataFrame, spec: WindowSpec = WindowSpec(), limits: Limits = Limits()) -> DataFrame:
+    """Stored labels with ``copies``: one row per event key, a bot when any window holding it is."""
+    return judged_keys(events, spec, limits).groupBy(*EVENT_KEY).agg(
+        F.bool_or("is_bot").alias("is_bot"), F.max("copies").alias("copies")
+    )
+
+
+def count_labels(events: DataFrame, group_cols: list[str], max_events: int, weight: int = 1) -> DataFrame:
+    """Stored labels by the count rule alone: an event is a bot when one of its groups has more
+    than ``max_events`` events, each counted ``weight`` times. ``group_cols`` include the IP."""
+    keys = event_keys(events, *[c for c in group_cols if c not in EVENT_KEY])
+    counted = F.sum("copies").over(Window.partitionBy(*group_cols)) * F.lit(weight)
+    return resolve_labels(keys.withColumn("is_bot", counted > F.lit(max_events)))
 
 
 def resolve_labels(labelled: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:

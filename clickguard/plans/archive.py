@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, Limits, RuleSet, WindowSpec
 from clickguard.functions.times import format_time
-from clickguard.operators.labels import bots_only, label_events, resolve_labels, to_text_rows
+from clickguard.operators.labels import bots_only, event_keys, judged_keys, key_labels, to_text_rows
 from clickguard.operators.metrics import classify, usable_events, window_members as members_of
 from clickguard.operators.metrics import window_metrics as metrics_of
-from clickguard.operators.windows import with_windows
 from clickguard.schema import EVENT_KEY
 from clickguard.session import read_table
 
+# Copies of one event that are written out at a time.
+COPY_BLOCK = 10_000
+
 # ---------------------------------------------------------------- building blocks
 
 
@@ -34,28 +36,6 @@ def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_events(raw)
 
 
-def event_keys(events: DataFrame) -> DataFrame:
-    """One row per event key with ``copies``, the number of identical events."""
-    return events.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def key_labels(events: DataFrame, spec: WindowSpec = DEFAULT.windows, limits: Limits = DEFAULT.limits) -> DataFrame:
-    """Stored labels with ``copies``: one row per event key, a bot when any window holding it is.
-
-    Window verdicts come from the events themselves (partial aggregates merge
-    identical rows map-side); the keys are deduplicated once and joined to the
-    verdicts of their windows, then resolved per key.
-    """
-    keys = event_keys(events)
-    window_verdicts = classify(metrics_of(events, spec), limits, with_flags=False)
-    labelled = with_windows(keys, spec).join(
-        window_verdicts.select("ip", "window_start", "is_bot"), ["ip", "window_start"], "inner"
-    )
-    return labelled.groupBy(*EVENT_KEY).agg(
-        F.bool_or("is_bot").alias("is_bot"), F.max("copies").alias("copies")
-    )
-
-
 def verdicts(events: DataFrame, spec: WindowSpec = DEFAULT.windows, limits: Limits = DEFAULT.limits) -> DataFrame:
     """``window_metrics`` with the rule flags and ``is_bot``."""
     return classify(metrics_of(events, spec), limits, with_flags=True)
@@ -219,13 +199,13 @@ def window_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled(events: DataFrame, spec: WindowSpec = DEFAULT.windows, limits: Limits = DEFAULT.limits) -> DataFrame:
     """Every event once per window holding it, with that window's end and verdict.
 
-    Identical events are collapsed to one key with a copy count before the join
-    (a map-side partial aggregate) and expanded again after it, so repeats of a
-    hot IP never cross the shuffle one by one.
+    Keys are judged once and repeated by their copy count afterwards, in two steps so that
+    no list grows with the copies of one key.
     """
-    v = classify(metrics_of(events, spec), limits, with_flags=False)
-    keyed = label_events(event_keys(events), v, spec, keep=["copies"])
-    return keyed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+    blocks = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(COPY_BLOCK).cast("long"))
+    in_blocks = judged_keys(events, spec, limits).withColumn("_from", F.explode(blocks))
+    left = F.least(F.col("copies") - F.col("_from"), F.lit(COPY_BLOCK)).cast("int")
+    return in_blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), left))).select(
         "event_time", "category_id", "ip", "event_type", "window_end", "is_bot"
     )
 
@@ -242,9 +222,7 @@ def bot_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose two overlapping windows give different verdicts."""
-    events = archive_events(spark, data_dir)
-    v = classify(metrics_of(events, DEFAULT.windows), DEFAULT.limits, with_flags=False)
-    rows = label_events(event_keys(events).drop("copies"), v, DEFAULT.windows)
+    rows = judged_keys(archive_events(spark, data_dir), DEFAULT.windows, DEFAULT.limits)
     per_key = rows.groupBy(*EVENT_KEY).agg(
         F.min_by(F.struct("window_end", "is_bot"), "window_end").alias("early"),
         F.max_by(F.struct("window_end", "is_bot"), "window_end").alias("late"),

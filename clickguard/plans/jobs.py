@@ -6,7 +6,8 @@ reason (the rules job drops them), and writes blocklist entries replayed over
 the flagged events' times. The labels are computed once: the blocklist is
 derived from the label table as written, not by recomputing the plan.
 
-Outputs go to ``out_dir`` (``labels/``, ``blocklist/``, ``quarantine/``);
+Outputs go to ``out_dir`` (``labels/``, ``blocklist/``, ``quarantine/``, and the
+``parsed/`` records that the last is cut from);
 queries use a fresh folder below the session's shared work folder and return
 the label table read back.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, BlockPolicy, RuleSet
 from clickguard.operators.blocklist import expiring_entries
-from clickguard.operators.labels import bots_only
+from clickguard.operators.labels import bots_only, key_labels
 from clickguard.operators.parse import parse_records, rejected_records, valid_events
 from clickguard.plans import archive, raw
 from clickguard.schema import EVENT_KEY
@@ -46,8 +47,20 @@ def write_blocklist(labels_path: str, spark: SparkSession, path: str, policy: Bl
     expiring_entries(flagged, policy).write.parquet(path)
 
 
-def _run(spark, parsed, labeller, out_dir, quarantine, policy: BlockPolicy) -> JobOutput:
+def parsed_once(records: DataFrame, out_dir: str) -> DataFrame:
+    """``parse_records`` written as a table, for jobs that use both sides of it.
+
+    Only rejected records keep their raw value.
+    """
+    parsed = parse_records(records)
+    path = f"{out_dir}/parsed"
+    parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).write.parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
+def _run(spark, records, labeller, out_dir, quarantine, policy: BlockPolicy) -> JobOutput:
     out = JobOutput(f"{out_dir}/labels", f"{out_dir}/blocklist", f"{out_dir}/quarantine" if quarantine else None)
+    parsed = parsed_once(records, out_dir) if quarantine else parse_records(records)
     if quarantine:
         rejected_records(parsed).write.parquet(out.quarantine)
     write_labels(labeller(valid_events(parsed)), out.labels)
@@ -57,23 +70,23 @@ def _run(spark, parsed, labeller, out_dir, quarantine, policy: BlockPolicy) -> J
 
 def run_rules_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Rules detector over a bounded read of raw records; rejected records are dropped."""
-    return _run(spark, parse_records(records), lambda ev: raw.rules_labels(ev, rules), out_dir, False, rules.block)
+    return _run(spark, records, lambda ev: raw.rules_labels(ev, rules), out_dir, False, rules.block)
 
 
 def run_band_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Band detector; rejected records go to the quarantine with their reason."""
-    return _run(spark, parse_records(records), lambda ev: raw.band_labels(ev, rules), out_dir, True, rules.block)
+    return _run(spark, records, lambda ev: raw.band_labels(ev, rules), out_dir, True, rules.block)
 
 
 def run_arrival_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Arrival detector; rejected records go to the quarantine with their reason."""
-    return _run(spark, parse_records(records), lambda ev: raw.arrival_labels(ev, rules), out_dir, True, rules.block)
+    return _run(spark, records, lambda ev: raw.arrival_labels(ev, rules), out_dir, True, rules.block)
 
 
 def run_backfill(spark: SparkSession, events: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
     """Rules detector over typed archive events: labels and blocklist entries."""
     out = JobOutput(f"{out_dir}/labels", f"{out_dir}/blocklist")
-    write_labels(archive.key_labels(events, rules.windows, rules.limits), out.labels)
+    write_labels(key_labels(events, rules.windows, rules.limits), out.labels)
     write_blocklist(out.labels, spark, out.blocklist, rules.block)
     return out
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, BandSpec, RuleSet
-from clickguard.operators.labels import label_events, label_groups, resolve_labels, to_text_rows
+from clickguard.operators.labels import count_labels, key_labels, label_events, to_text_rows
 from clickguard.operators.metrics import classify, count_verdicts
 from clickguard.operators.metrics import window_metrics as metrics_of
 from clickguard.operators.ordering import block_size, late_events, revised_windows
@@ -25,7 +25,6 @@ from clickguard.operators.parse import (
     valid_events,
 )
 from clickguard.operators.windows import band_filter as band_rows, with_windows
-from clickguard.schema import EVENT_KEY
 from clickguard.session import materialize, read_table
 from clickguard.sources.kafka import payloads
 from clickguard.sources.spool import spool_lines
@@ -62,8 +61,8 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: every record the parse does not accept, with the first reason."""
-    return rejected_records(parse_records(raw_records(spark, data_dir)))
+    """Quarantine: every record the parse does not accept, with the first reason, as written."""
+    return materialize(rejected_records(parse_records(raw_records(spark, data_dir))), "quarantine")
 
 
 def parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +122,13 @@ def raw_window_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed event once per window holding it, with that window's end and verdict."""
-    events = raw_events(spark, data_dir)
+    events = materialize(raw_events(spark, data_dir).drop("arrival_time"), "parsed-events")
     return label_events(events, rules_verdicts(events), DEFAULT.windows, keep=["record_id"])
 
 
 def rules_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
-    """The rules detector's stored labels: one row per event key.
-
-    Verdicts are measured over every event; only the distinct keys (a map-side
-    partial aggregate) are joined to them, since the table is keyed.
-    """
-    keys = events.select(*EVENT_KEY).distinct()
-    return resolve_labels(label_events(keys, rules_verdicts(events, rules), rules.windows))
+    """The rules detector's stored labels: one row per event key."""
+    return key_labels(events, rules.windows, rules.limits).drop("copies")
 
 
 # ---------------------------------------------------------------- band detector
@@ -181,16 +175,9 @@ def band_verdicts_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
-    """The band detector's stored labels: kept events, one row per key.
-
-    Groups are counted over every kept event; only distinct (batch, key) rows, a
-    map-side partial aggregate, are joined to the group verdicts.
-    """
-    band = rules.band
-    kept = band_events(events, band)
-    groups = count_verdicts(band_counts(kept, band), rules.limits.max_events, "counted")
-    keys = kept.select("batch_time", *EVENT_KEY).distinct()
-    return resolve_labels(label_groups(keys, groups, ["batch_time", "ip"]))
+    """The band detector's stored labels: kept events, one row per key."""
+    weight = 2 if rules.band.double_count else 1
+    return count_labels(band_events(events, rules.band), ["batch_time", "ip"], rules.limits.max_events, weight)
 
 
 # ---------------------------------------------------------------- arrival detector
@@ -210,10 +197,8 @@ def arrival_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_labels(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
     """The arrival detector's stored labels: one row per event key."""
-    windowed = with_windows(events.select(*EVENT_KEY, "arrival_time"), rules.arrival.as_window(), "arrival_time")
-    keys = windowed.select("window_start", *EVENT_KEY).distinct()
-    labelled = label_groups(keys, arrival_groups(events, rules), ["ip", "window_start"])
-    return resolve_labels(labelled)
+    windowed = with_windows(events, rules.arrival.as_window(), "arrival_time")
+    return count_labels(windowed, ["window_start", "ip"], rules.limits.max_events)
 
 
 # ---------------------------------------------------------------- arrival order
@@ -223,7 +208,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events arriving behind a one-minute watermark, and how many of their windows were closed."""
     # Block widths come from the raw id range: one cheap column, no parse.
     block = block_size(raw_records(spark, data_dir).select("record_id"), "record_id")
-    return late_events(raw_events(spark, data_dir), DEFAULT.windows, block)
+    events = materialize(raw_events(spark, data_dir).select("record_id", "ip", "event_time", "arrival_time"), "parsed-events")
+    return late_events(events, DEFAULT.windows, block)
 
 
 def revised_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,16 @@ def test_parse_runs_in_the_jvm_once_per_record(spark, small_dir):
     assert "Generate" in plan
 
 
-def test_labels_join_instead_of_collecting_members(spark, small_dir):
+def test_labels_read_their_events_once(spark, small_dir):
     plan = _plan(archive.labelled_events(spark, small_dir))
     assert "collect_list" not in plan
-    assert "Join" in plan
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan and "CartesianProduct" not in plan
+
+
+def test_detector_labels_parse_each_record_once(spark, small_dir):
+    events = raw.raw_events(spark, small_dir)
+    for labels in (raw.rules_labels(events), raw.band_labels(events), raw.arrival_labels(events)):
+        plan = _plan(labels)
+        assert plan.count("from_json(") == 1
+        assert plan.count("Exchange hashpartitioning") <= 3
