@@ -15,6 +15,9 @@ number is a string, not a number, and a number with a fraction is not an
 integer. Everything stays in the JVM; no Python runs per row.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ _JSON_OPTIONS = {
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMERIC = _INTEGRAL + ("FLOAT", "DOUBLE")
+# The type name of JSON null, also used for a field that is not there.
+_ABSENT = "VOID"
 # First second after 9999-12-31 23:59:59 UTC.
 _END_OF_YEAR_9999 = 253402300800
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
@@ -45,46 +50,55 @@ def wire_struct(cleaned: Column) -> Column:
     return F.from_json(cleaned, _WIRE_SCHEMA, _JSON_OPTIONS)
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
+def wire_values(cleaned: Column, wire: Column) -> Column:
+    """What the checks need of a ``clean_payload`` text and its ``wire_struct``, as one struct.
 
-def _present(v: Column) -> Column:
-    return v.isNotNull() & ~F.is_variant_null(v)
+    Each field's JSON type and value is read once here; ``event_fields`` works on the results.
+    """
+    ut, cat, ip, typ = (wire[name] for name in WIRE_FIELDS)
+    return F.struct(
+        (cleaned.isNull() | (cleaned == "")).alias("_empty"),
+        (wire.isNull() | wire[_CORRUPT].isNotNull()).alias("_corrupt"),
+        *[F.coalesce(F.schema_of_variant(wire[name]), F.lit(_ABSENT)).alias(f"_{name}_kind") for name in WIRE_FIELDS],
+        F.try_variant_get(ut, "$", "decimal(38,18)").alias("_seconds"),
+        F.try_variant_get(cat, "$", "bigint").alias("_category"),
+        F.try_variant_get(ip, "$", "string").alias("_ip"),
+        F.try_variant_get(typ, "$", "string").alias("_type"),
+    )
 
 
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
 
 
-def event_fields(cleaned: Column, wire: Column) -> dict[str, Column]:
-    """Typed event columns and the reject reason from a ``clean_payload`` text and its ``wire_struct``."""
-    ut, cat, ip, typ = (wire[name] for name in WIRE_FIELDS)
-    ut_kind, cat_kind, ip_kind, typ_kind = (_kind(v) for v in (ut, cat, ip, typ))
-
-    seconds_dec = F.try_variant_get(ut, "$", "decimal(38,18)")
-    in_years = (seconds_dec > F.lit(-1)) & (seconds_dec < F.lit(_END_OF_YEAR_9999))
-    category = F.try_variant_get(cat, "$", "bigint")
+def event_fields() -> dict[str, Column]:
+    """Typed event columns and the reject reason, over the fields of ``wire_values``."""
+    ut_kind, cat_kind, ip_kind, typ_kind = kinds = [F.col(f"_{name}_kind") for name in WIRE_FIELDS]
+    seconds, category = F.col("_seconds"), F.col("_category")
+    in_years = (seconds > F.lit(-1)) & (seconds < F.lit(_END_OF_YEAR_9999))
     category_ok = cat_kind.isin(*_INTEGRAL) & category.between(_INT_MIN, _INT_MAX)
 
+    def unlike(kind: Column, wanted: Column) -> Column:
+        return (kind != _ABSENT) & ~wanted
+
     wrong_type = (
-        (_present(ut) & ~_is_number(ut_kind))
-        | (_present(cat) & ~category_ok)
-        | (_present(ip) & ~((ip_kind == "STRING") | _is_number(ip_kind)))
-        | (_present(typ) & ~((typ_kind == "STRING") | _is_number(typ_kind)))
+        unlike(ut_kind, _is_number(ut_kind))
+        | unlike(cat_kind, category_ok)
+        | unlike(ip_kind, (ip_kind == "STRING") | _is_number(ip_kind))
+        | unlike(typ_kind, (typ_kind == "STRING") | _is_number(typ_kind))
     )
-    missing = ~(_present(ut) & _present(cat) & _present(ip) & _present(typ))
+    missing = reduce(or_, [kind == _ABSENT for kind in kinds])
 
     reason = (
-        F.when(cleaned.isNull() | (cleaned == ""), F.lit("no_object"))
-        .when(wire.isNull() | wire[_CORRUPT].isNotNull() | wrong_type, F.lit("malformed"))
+        F.when(F.col("_empty"), F.lit("no_object"))
+        .when(F.col("_corrupt") | wrong_type, F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
         .when(~F.coalesce(in_years, F.lit(False)), F.lit("bad_time"))
     )
     return {
         "reason": reason,
-        "event_time": F.timestamp_seconds(F.when(in_years, seconds_dec.cast("bigint"))),
+        "event_time": F.timestamp_seconds(F.when(in_years, seconds.cast("bigint"))),
         "category_id": F.when(category_ok, category.cast("int")),
-        "ip": F.try_variant_get(ip, "$", "string"),
-        "event_type": F.try_variant_get(typ, "$", "string"),
+        "ip": F.col("_ip"),
+        "event_type": F.col("_type"),
     }

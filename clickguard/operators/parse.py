@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.functions.events import event_fields, wire_struct
+from clickguard.functions.events import event_fields, wire_struct, wire_values
 from clickguard.functions.text import clean_payload
 
 EVENT_COLUMNS = ["record_id", "event_time", "category_id", "ip", "event_type", "arrival_time"]
@@ -34,24 +34,12 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     staged = records.select(
         "record_id", "value", "broker_time", *keep, clean_payload(F.col("value")).alias("_json")
     ).withColumn("_wire", wire_struct(F.col("_json")))
-    fields = event_fields(F.col("_json"), F.col("_wire"))
-    parsed = F.struct(
-        fields["reason"].alias("reason"),
-        fields["event_time"].alias("event_time"),
-        fields["category_id"].alias("category_id"),
-        fields["ip"].alias("ip"),
-        fields["event_type"].alias("event_type"),
-    )
     # The one-row inline keeps the parse in its own plan node: a later filter on
     # reason cannot be pushed below it and re-evaluate the JSON parse per use.
-    expanded = staged.select("record_id", "value", "broker_time", *keep, F.inline(F.array(parsed)))
-    return expanded.select(
+    read = staged.select("record_id", "value", "broker_time", *keep, F.inline(F.array(wire_values(F.col("_json"), F.col("_wire")))))
+    return read.select(
         "record_id",
-        "reason",
-        "event_time",
-        "category_id",
-        "ip",
-        "event_type",
+        *[column.alias(name) for name, column in event_fields().items()],
         F.col("broker_time").alias("arrival_time"),
         "value",
         *keep,
