@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickguard.plans import archive, blocklist, jobs, quality, raw, reviews, sketches, store
+from clickguard.plans import archive, blocklist, comparison, jobs, quality, raw, reviews, scores, sketches, store
 from clickguard.streaming import jobs as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (archive, blocklist, jobs, quality, raw, reviews, sketches, store, streams)
+MODULES = (archive, blocklist, comparison, jobs, quality, raw, reviews, scores, sketches, store, streams)
 
 
 def queries() -> dict[str, Query]:

@@ -22,12 +22,13 @@ class WindowSpec:
     watermark_s: int = 60
 
     def __post_init__(self) -> None:
-        if self.size_s <= 0 or self.slide_s <= 0 or self.size_s % self.slide_s:
-            raise ValueError("window size must be a positive multiple of the slide")
+        if not 0 < self.slide_s <= self.size_s:
+            raise ValueError("the slide must be positive and no longer than the window")
 
     @property
     def windows_per_event(self) -> int:
-        return self.size_s // self.slide_s
+        """The most windows that hold one event; some events lie in one less if the size is no multiple of the slide."""
+        return -(-self.size_s // self.slide_s)
 
     @property
     def size(self) -> str:

@@ -76,6 +76,28 @@ def key_labels(events: DataFrame, spec: WindowSpec = WindowSpec(), limits: Limit
     )
 
 
+def relabelled(
+    events: DataFrame, arrived: DataFrame, spec: WindowSpec = WindowSpec(), limits: Limits = Limits()
+) -> DataFrame:
+    """Labels of the keys whose verdict the ``arrived`` rows of ``events`` can change.
+
+    A new event changes the windows that hold it, and so the labels of all events in them.
+    Those events lie in further windows, which are judged again from all their events. Both
+    sets are found by IP and slide-long slot; the rest of ``events`` is not grouped.
+    """
+    t = F.unix_seconds("event_time")
+    slot = ((t - F.pmod(t, F.lit(spec.slide_s))) / F.lit(spec.slide_s)).cast("long")
+    touched = arrived.select("ip", slot.alias("_at")).distinct()
+    reach = spec.windows_per_event - 1
+
+    def near(rows: DataFrame, steps: int) -> DataFrame:
+        slots = F.explode(F.sequence(F.col("_at") - steps, F.col("_at") + steps))
+        around = touched.select("ip", slots.alias("_slot")).distinct()
+        return rows.withColumn("_slot", slot).join(around, ["ip", "_slot"], "left_semi").drop("_slot")
+
+    return near(key_labels(near(events, 2 * reach), spec, limits), reach).select(*EVENT_KEY, "is_bot")
+
+
 def count_labels(events: DataFrame, group_cols: list[str], max_events: int, weight: int = 1) -> DataFrame:
     """Stored labels by the count rule alone: an event is a bot when one of its groups has more
     than ``max_events`` events, each counted ``weight`` times. ``group_cols`` include the IP."""

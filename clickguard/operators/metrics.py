@@ -52,12 +52,16 @@ def with_rate(agg: DataFrame) -> DataFrame:
 
 
 def window_metrics(
-    events: DataFrame, spec: WindowSpec = WindowSpec(), time_col: str = "event_time"
+    events: DataFrame, spec: WindowSpec = WindowSpec(), time_col: str = "event_time",
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per (ip, window) holding at least one event, with its metrics."""
+    """One row per (ip, window) holding at least one event, with its metrics; ``extra`` adds aggregates."""
+    extra = extra or {}
     windowed = with_windows(events, spec, time_col)
-    agg = windowed.groupBy("ip", "window_start", "window_end").agg(*metric_aggregates())
-    return with_rate(agg).select(*METRIC_COLUMNS)
+    agg = windowed.groupBy("ip", "window_start", "window_end").agg(
+        *metric_aggregates(), *[column.alias(name) for name, column in extra.items()]
+    )
+    return with_rate(agg).select(*METRIC_COLUMNS, *extra)
 
 
 def streaming_window_metrics(

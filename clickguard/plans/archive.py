@@ -308,13 +308,14 @@ def category_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_summary(events: DataFrame, spec: WindowSpec = DEFAULT.windows, limits: Limits = DEFAULT.limits) -> DataFrame:
     """Per IP: windows, bot windows, events, first and last flagged window end."""
-    v = classify(metrics_of(events, spec), limits, with_flags=False)
+    # Of the windows that hold an event, exactly one starts within a slide before it.
+    started = F.unix_seconds("event_time") < F.unix_seconds("window_start") + F.lit(spec.slide_s)
+    v = classify(metrics_of(events, spec, extra={"started": F.count_if(started)}), limits, with_flags=False)
     ends = F.when(F.col("is_bot"), F.col("window_end"))
-    # Every event lies in size/slide windows, so the IP's events are its window amounts divided by that.
     return v.groupBy("ip").agg(
         F.count(F.lit(1)).alias("windows"),
         F.count_if("is_bot").alias("bot_windows"),
-        (F.sum("amount") / F.lit(spec.windows_per_event)).cast("long").alias("events"),
+        F.sum("started").alias("events"),
         F.min(ends).alias("first_flagged"),
         F.max(ends).alias("last_flagged"),
     )

@@ -7,7 +7,7 @@ Flagged times of an IP are the distinct event times of its archive labels with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT
@@ -47,6 +47,22 @@ def blocklist_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def blocklist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: entries started and expired, and IPs listed again after an earlier entry."""
+    first = F.min("blocked_at").over(Window.partitionBy("ip"))
+    entries = replayed_entries(spark, data_dir).withColumn("again", F.col("blocked_at") > first)
+    ends = F.array(
+        F.struct(F.date_trunc("hour", "blocked_at").alias("hour"), F.lit(1).alias("start"), F.col("again")),
+        F.struct(F.date_trunc("hour", "expires_at").alias("hour"), F.lit(0).alias("start"), F.lit(False).alias("again")),
+    )
+    per_ip = entries.select("ip", F.inline(ends)).groupBy("hour", "ip").agg(
+        F.sum("start").alias("started"), F.sum(1 - F.col("start")).alias("expired"), F.bool_or("again").alias("again")
+    )
+    return per_ip.groupBy("hour").agg(
+        F.sum("started").alias("started"), F.sum("expired").alias("expired"), F.count_if("again").alias("relisted_ips")
+    )
+
+
 def blocklist_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged IP with its earliest flagged time, unless the kept list already holds it then."""
     first = first_flagged(flagged_times(spark, data_dir))
@@ -200,3 +216,13 @@ SELECT ip, CAST(count(*) AS BIGINT) AS bot_events,
        CAST((SELECT count(*) FROM chain c WHERE c.ip = bot_rows.ip) AS BIGINT) AS entries
 FROM bot_rows GROUP BY ip
 """
+
+BLOCKLIST_CHURN_SQL = f"""
+WITH e AS (SELECT ip, blocked_at, expires_at, blocked_at > min(blocked_at) OVER (PARTITION BY ip) AS again
+           FROM ({BLOCKLIST_INTERVALS_SQL})),
+m AS (SELECT date_trunc('hour', blocked_at) AS hour, ip, 1 AS s, 0 AS x, again FROM e
+      UNION ALL SELECT date_trunc('hour', expires_at), ip, 0, 1, false FROM e)
+SELECT hour, CAST(sum(s) AS BIGINT) AS started, CAST(sum(x) AS BIGINT) AS expired,
+       CAST(count(DISTINCT ip) FILTER (WHERE again) AS BIGINT) AS relisted_ips
+FROM m GROUP BY hour
+"""

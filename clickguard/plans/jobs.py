@@ -26,6 +26,7 @@ from clickguard.operators.parse import parse_records, rejected_records, valid_ev
 from clickguard.plans import archive, raw
 from clickguard.schema import EVENT_KEY
 from clickguard.session import fresh_dir
+from clickguard.sources.spool import read_spool
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def parsed_once(records: DataFrame, out_dir: str) -> DataFrame:
 
     Only rejected records keep their raw value.
     """
-    parsed = parse_records(records)
+    parsed = parse_records(records, keep=["spool_file"])
     path = f"{out_dir}/parsed"
     parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).write.parquet(path)
     return records.sparkSession.read.parquet(path)
@@ -62,15 +63,24 @@ def _run(spark, records, labeller, out_dir, quarantine, policy: BlockPolicy) ->
     out = JobOutput(f"{out_dir}/labels", f"{out_dir}/blocklist", f"{out_dir}/quarantine" if quarantine else None)
     parsed = parsed_once(records, out_dir) if quarantine else parse_records(records)
     if quarantine:
-        rejected_records(parsed).write.parquet(out.quarantine)
+        rejected_records(parsed, keep=["spool_file"]).write.parquet(out.quarantine)
     write_labels(labeller(valid_events(parsed)), out.labels)
     write_blocklist(out.labels, spark, out.blocklist, policy)
     return out
 
 
-def run_rules_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
-    """Rules detector over a bounded read of raw records; rejected records are dropped."""
-    return _run(spark, records, lambda ev: raw.rules_labels(ev, rules), out_dir, False, rules.block)
+def run_rules_job(
+    spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT, quarantine: bool = False
+) -> JobOutput:
+    """Rules detector over a bounded read of raw records; rejected records are dropped unless
+    ``quarantine`` asks for them."""
+    return _run(spark, records, lambda ev: raw.rules_labels(ev, rules), out_dir, quarantine, rules.block)
+
+
+def run_spool_job(spark: SparkSession, folder: str, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:
+    """Rules detector over the spool files in ``folder``, which stay as they are; rejected
+    lines are set aside with their file and reason."""
+    return run_rules_job(spark, read_spool(spark, folder, streaming=False), out_dir, rules, quarantine=True)
 
 
 def run_band_job(spark: SparkSession, records: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> JobOutput:

@@ -16,7 +16,7 @@ from clickguard.config import DEFAULT, BandSpec, RuleSet
 from clickguard.operators.labels import count_labels, key_labels, label_events, to_text_rows
 from clickguard.operators.metrics import classify, count_verdicts
 from clickguard.operators.metrics import window_metrics as metrics_of
-from clickguard.operators.ordering import block_size, late_events, revised_windows
+from clickguard.operators.ordering import arrival_numbers, block_size, late_events, revised_windows
 from clickguard.operators.parse import (
     cleaned_payloads,
     parse_records,
@@ -50,6 +50,18 @@ def kafka_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads(raw_records(spark, data_dir))
 
 
+def kafka_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of all topics with its number in one common order of arrival."""
+    return arrival_numbers(raw_records(spark, data_dir))
+
+
+KAFKA_ARRIVAL_ORDER_SQL = """
+SELECT topic, kafka_partition, kafka_offset, min(broker_time) AS arrival_time,
+       row_number() OVER (ORDER BY min(broker_time), encode(topic), kafka_partition, kafka_offset) AS arrival_no
+FROM ad_records GROUP BY topic, kafka_partition, kafka_offset
+"""
+
+
 def clean_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's value with backslashes removed, cut to its outermost braces."""
     return cleaned_payloads(raw_records(spark, data_dir))

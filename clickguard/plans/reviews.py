@@ -7,7 +7,7 @@ and lower-casing); tied latest reviews that disagree leave the IP out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, Limits, RuleSet
@@ -16,7 +16,7 @@ from clickguard.operators.metrics import window_metrics as metrics_of
 from clickguard.operators.windows import with_windows
 from clickguard.plans import archive
 from clickguard.schema import EVENT_KEY
-from clickguard.session import read_table
+from clickguard.session import materialize, read_table
 
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
@@ -42,9 +42,8 @@ def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rule-set sweep
 
 
-def sweep(events: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
-    """One row per rule set: windows, bot windows, flagged IPs and the share of
-    events lying in at least one bot window, all from a single scan.
+def judged_windows(events: DataFrame, rule_sets: list[RuleSet]) -> tuple[DataFrame, DataFrame]:
+    """Event keys in the windows of every rule set, and those windows with their verdicts.
 
     Each event key is tagged with every rule set through a literal array (a
     Generate, not a join) and placed in that set's windows ``[s, s + window_s)``,
@@ -68,7 +67,7 @@ def sweep(events: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
     last = t - F.pmod(t, F.col("slide_s"))
     windowed = keys.withColumn("_step", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last_step")))).withColumn(
         "window_start", last - F.col("_step") * F.col("slide_s")
-    )
+    ).where(t < F.col("window_start") + F.col("size_s"))
     group = ["rule_set_id", "ip", "window_start"]
     per_window = windowed.groupBy(*group).agg(
         F.sum("copies").alias("amount"),
@@ -86,8 +85,16 @@ def sweep(events: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
         | F.coalesce(rate > F.col("max_rate"), F.lit(False))
         | (F.col("categories") > F.col("max_categories")),
     )
+    return windowed, judged.select(*group, "is_bot")
+
+
+def sweep(events: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
+    """One row per rule set: windows, bot windows, flagged IPs and the share of events lying
+    in at least one bot window (null without events)."""
+    windowed, judged = judged_windows(events, rule_sets)
+    group = ["rule_set_id", "ip", "window_start"]
     per_key = (
-        windowed.join(judged.select(*group, "is_bot"), group, "inner")
+        windowed.join(judged, group, "inner")
         .groupBy("rule_set_id", *EVENT_KEY)
         .agg(F.bool_or("is_bot").alias("is_bot"), F.max("copies").alias("copies"))
     )
@@ -105,14 +112,10 @@ def sweep(events: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
             / F.sum(F.when(~window, F.col("copies")))
         ).alias("bot_event_share"),
     )
-    names = F.map_from_arrays(
-        F.array(*[F.lit(r.rule_set_id) for r in rule_sets]), F.array(*[F.lit(r.name) for r in rule_sets])
-    )
-    return counts.select(
-        F.col("rule_set_id").cast("int").alias("rule_set_id"),
-        F.element_at(names, F.col("rule_set_id")).alias("name"),
-        "windows", "bot_windows", "flagged_ips", "bot_event_share",
-    )
+    names = F.array(*[F.struct(F.lit(r.rule_set_id).alias("rule_set_id"), F.lit(r.name).alias("name")) for r in rule_sets])
+    sets = events.sparkSession.range(1).select(F.inline(names))
+    count = {name: F.coalesce(F.col(name), F.lit(0)).alias(name) for name in ("windows", "bot_windows", "flagged_ips")}
+    return sets.join(counts, "rule_set_id", "left").select("rule_set_id", "name", *count.values(), "bot_event_share")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,13 +204,14 @@ def _f1(data: DataFrame, limits: dict[str, float]) -> float:
     return 2 * m["tp"] / max(1, 2 * m["tp"] + m["fp"] + m["fn"])
 
 
+def _peaks(limits: Limits) -> dict[str, float]:
+    """Limits by the peak they bound."""
+    return {peak: float(getattr(limits, name)) for peak, name in LIMIT_OF.items()}
+
+
 def fit_limits(data: DataFrame, start: Limits) -> dict[str, float]:
     """Coordinate ascent on F1 from ``start``, one limit at a time, until F1 no longer rises."""
-    limits = {
-        "peak_events": float(start.max_events),
-        "peak_rate": float(start.max_rate),
-        "peak_categories": float(start.max_categories),
-    }
+    limits = _peaks(start)
     best = _f1(data, limits)
     while True:
         tried = dict(limits)
@@ -218,49 +222,50 @@ def fit_limits(data: DataFrame, start: Limits) -> dict[str, float]:
         limits, best = tried, score
 
 
+def held_out(ip: Column) -> Column:
+    """Whether an IP's reviews are kept from fitting: a fifth of all IPs, by a hash of the text."""
+    return F.pmod(F.xxhash64(ip), F.lit(1000)) >= F.lit(int(TRAIN_SHARE * 1000))
+
+
 def learn_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limits fitted to analyst reviews, compared with the stored rule sets.
 
-    Reviewed IPs are split by a hash of the IP into a training part (80%) and a
-    held-out part. Limits are fitted on the training part, starting from the
-    stored rule set with the best training F1; every candidate is reported on
-    both parts.
+    Reviewed IPs are split by a hash of the IP into a training part (80%) and a held-out
+    part. Limits for the default windows are fitted on the training part, starting from the
+    stored limits that do best there. Every candidate is reported on both parts, a
+    stored set by its verdicts on its own windows.
     """
     events = archive.archive_events(spark, data_dir)
-    reviewed = latest_reviews(read_table(spark, data_dir, "ip_reviews"))
-    feats = ip_features(events).join(reviewed, "ip", "right").fillna(
-        {"peak_events": 0.0, "peak_categories": 0.0}
-    )
-    bucket = (F.abs(F.xxhash64("ip")) % 1000) / 1000.0
-    data = feats.withColumn("split", F.when(bucket < TRAIN_SHARE, "train").otherwise("test")).cache()
-    try:
-        train = data.where(F.col("split") == "train")
-        candidates = []
-        for rules in archive.rule_set_rows(spark, data_dir):
-            lim = rules.limits
-            candidates.append(
-                (rules.name, {"peak_events": float(lim.max_events), "peak_rate": float(lim.max_rate),
-                              "peak_categories": float(lim.max_categories)})
-            )
-
-        def f1_of(m):
-            denom = 2 * m["tp"] + m["fp"] + m["fn"]
-            return 2 * m["tp"] / denom if denom else 0.0
-
-        scored = [(name, lim, _metrics(train, lim)) for name, lim in candidates]
-        best_name, best_lim, _ = max(scored, key=lambda s: f1_of(s[2]))
-        start = Limits(int(best_lim["peak_events"]), best_lim["peak_rate"], int(best_lim["peak_categories"]))
-        candidates.append(("learned", fit_limits(train, start)))
-        rows = []
-        for name, lim in candidates:
-            for split in ("train", "test"):
-                m = _metrics(data.where(F.col("split") == split), lim)
-                precision = m["tp"] / (m["tp"] + m["fp"]) if m["tp"] + m["fp"] else None
-                recall = m["tp"] / (m["tp"] + m["fn"]) if m["tp"] + m["fn"] else None
-                rows.append((name, split, lim["peak_events"], lim["peak_rate"], lim["peak_categories"],
-                             m["n"], m["tp"], m["fp"], m["fn"], m["tn"], precision, recall, f1_of(m)))
-    finally:
-        data.unpersist()
+    rule_sets = archive.rule_set_rows(spark, data_dir)
+    split = F.when(held_out(F.col("ip")), "test").otherwise("train").alias("split")
+    reviewed = materialize(latest_reviews(read_table(spark, data_dir, "ip_reviews")).select("ip", "review", split), "reviews")
+    feats = ip_features(events).join(reviewed, "ip", "right").fillna({"peak_events": 0.0, "peak_categories": 0.0})
+    data = materialize(feats, "review-features")
+
+    flagged = judged_windows(events, rule_sets)[1].where("is_bot").select("rule_set_id", "ip").distinct()
+    hits = flagged.join(reviewed, "ip").groupBy("rule_set_id", "split", "review").count().collect()
+    hit = {(r["rule_set_id"], r["split"], r["review"]): r["count"] for r in hits}
+    total = {(r["split"], r["review"]): r["count"] for r in reviewed.groupBy("split", "review").count().collect()}
+
+    def stored(rules: RuleSet, part: str) -> dict:
+        tp, fp = (hit.get((rules.rule_set_id, part, review), 0) for review in ("bot", "human"))
+        bots, humans = (total.get((part, review), 0) for review in ("bot", "human"))
+        return {"n": bots + humans, "tp": tp, "fp": fp, "fn": bots - tp, "tn": humans - fp}
+
+    def f1_of(m: dict) -> float:
+        return 2 * m["tp"] / max(1, 2 * m["tp"] + m["fp"] + m["fn"])
+
+    train = data.where("split = 'train'")
+    best = max(rule_sets, key=lambda rules: _f1(train, _peaks(rules.limits)), default=DEFAULT)
+    fitted = fit_limits(train, best.limits)
+    rows = []
+    for part in ("train", "test"):
+        found = [(r.name, (r.limits.max_events, r.limits.max_rate, r.limits.max_categories), stored(r, part)) for r in rule_sets]
+        found.append(("learned", fitted.values(), _metrics(data.where(F.col("split") == part), fitted)))
+        for name, limits, m in found:
+            precision = m["tp"] / (m["tp"] + m["fp"]) if m["tp"] + m["fp"] else None
+            recall = m["tp"] / (m["tp"] + m["fn"]) if m["tp"] + m["fn"] else None
+            rows.append((name, part, *map(float, limits), m["n"], m["tp"], m["fp"], m["fn"], m["tn"], precision, recall, f1_of(m)))
     schema = (
         "candidate string, split string, max_events double, max_rate double, max_categories double, "
         "reviewed_ips long, true_pos long, false_pos long, false_neg long, true_neg long, "
@@ -293,7 +298,8 @@ w AS (
          ev.rid, ev.ip, ev.category_id, ev.event_type,
          (ev.t // r.slide_s) * r.slide_s - k.k * r.slide_s AS ws
   FROM ev CROSS JOIN rule_sets r
-  CROSS JOIN LATERAL (SELECT unnest(range(0, r.window_s // r.slide_s)) AS k) k
+  CROSS JOIN LATERAL (SELECT unnest(range(0, (r.window_s + r.slide_s - 1) // r.slide_s)) AS k) k
+  WHERE ev.t < (ev.t // r.slide_s) * r.slide_s - k.k * r.slide_s + r.window_s
 ),
 g AS (
   SELECT rule_set_id, ip, ws, count(*) AS amount,
@@ -316,6 +322,6 @@ SELECT r.rule_set_id, r.name,
        (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.rule_set_id = r.rule_set_id) AS windows,
        (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v.rule_set_id = r.rule_set_id AND v.is_bot) AS bot_windows,
        (SELECT CAST(count(DISTINCT ip) AS BIGINT) FROM v WHERE v.rule_set_id = r.rule_set_id AND v.is_bot) AS flagged_ips,
-       (SELECT CAST(count(*) AS DOUBLE) FROM hit WHERE hit.rule_set_id = r.rule_set_id) / (SELECT count(*) FROM ev) AS bot_event_share
+       (SELECT CAST(count(*) AS DOUBLE) FROM hit WHERE hit.rule_set_id = r.rule_set_id) / nullif((SELECT count(*) FROM ev), 0) AS bot_event_share
 FROM rule_sets r
 """

@@ -10,15 +10,22 @@ them to one typed row per event key, the latest write winning.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickguard.config import DEFAULT, RuleSet
 from clickguard.operators.labels import (
+    key_labels,
     label_changes as changes_of,
     read_label_store as read_store,
+    relabelled,
     stored_time_styles,
     upsert_labels as upsert_of,
 )
+from clickguard.operators.metrics import usable_events
+from clickguard.operators.tables import current_table, init_table, replace_table
 from clickguard.plans import archive
-from clickguard.session import fresh_dir, read_table
+from clickguard.schema import EVENT_KEY, LABEL
+from clickguard.session import fresh_dir, materialize, read_table
 
 
 def label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +43,44 @@ def read_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(label_rows(spark, data_dir))
 
 
+def merge_labels(spark: SparkSession, root: str, new: DataFrame) -> DataFrame:
+    """Merge ``new`` labels into the label table at ``root``; its readers find the merged one."""
+    replace_table(upsert_of(new, current_table(spark, root)), root)
+    return current_table(spark, root)
+
+
 def upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's new labels merged over the stored ones, written as the new table."""
-    new = archive.archive_labels(spark, data_dir)
-    merged = upsert_of(new, read_store(label_rows(spark, data_dir)))
-    path = fresh_dir(spark, "labels-merged") + "/labels"
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    """The archive's new labels merged over the stored ones, in a typed copy of the stored table."""
+    root = fresh_dir(spark, "labels")
+    replace_table(read_store(label_rows(spark, data_dir)), root)
+    return merge_labels(spark, root, archive.archive_labels(spark, data_dir))
+
+
+def update_label_table(
+    spark: SparkSession, root: str, events: DataFrame, arrived: DataFrame, rules: RuleSet = DEFAULT
+) -> DataFrame:
+    """Bring the label table at ``root`` up to date with the ``arrived`` rows of ``events``.
+
+    Returns the labels that were added or corrected, with the old one. The table is made if
+    there is none, and stays as it is when nothing changes.
+    """
+    init_table(spark, root, LABEL)
+    stored = current_table(spark, root).select(*EVENT_KEY, F.col("is_bot").alias("old_is_bot"))
+    judged = relabelled(events, arrived, rules.windows, rules.limits).join(stored, EVENT_KEY, "left")
+    changes = materialize(judged.where(~F.col("is_bot").eqNullSafe(F.col("old_is_bot"))), "label-changes")
+    if not changes.isEmpty():
+        merge_labels(spark, root, changes)
+    return changes.select(*EVENT_KEY, "is_bot", "old_is_bot")
+
+
+def daily_label_update(spark: SparkSession, data_dir: str, day: str = "2026-05-07") -> DataFrame:
+    """Labels that the archive's arrivals from the start of ``day`` (UTC) on add or correct."""
+    rows = read_table(spark, data_dir, "event_archive").select(*EVENT_KEY, "arrival_time")
+    events = usable_events(rows)
+    late = F.coalesce(F.col("arrival_time") >= F.lit(day).cast("timestamp"), F.lit(False))
+    root = fresh_dir(spark, "labels")
+    replace_table(key_labels(events.where(~late)).select(*EVENT_KEY, "is_bot"), root)
+    return update_label_table(spark, root, events, events.where(late))
 
 
 def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +149,12 @@ SELECT n.ip, n.category_id, n.event_time, n.event_type, s.is_bot AS old_is_bot,
 FROM n JOIN s USING (ip, category_id, event_time, event_type)
 WHERE s.is_bot IS DISTINCT FROM n.is_bot
 """
+
+# Labels of all rows against those of the rows that had arrived before the day.
+DAILY_LABEL_UPDATE_SQL = f"""
+WITH early AS ({archive.BACKFILL_LABELS_SQL.replace("FROM event_archive", "FROM (SELECT * FROM event_archive WHERE arrival_time IS NULL OR arrival_time < TIMESTAMPTZ '2026-05-07 00:00:00+00')")}),
+whole AS ({archive.BACKFILL_LABELS_SQL})
+SELECT w.ip, w.category_id, w.event_time, w.event_type, w.is_bot, e.is_bot AS old_is_bot
+FROM whole w LEFT JOIN early e USING (ip, category_id, event_time, event_type)
+WHERE w.is_bot IS DISTINCT FROM e.is_bot
+"""

@@ -34,17 +34,20 @@ def read_kafka(
     """Raw records of the topics, as a stream (default) or a bounded read."""
     reader = spark.readStream if streaming else spark.read
     src = reader.format("kafka").options(**kafka_options(servers, topics, **extra)).load()
-    return kafka_records(src)
+    return kafka_records(src, topics.split(","))
 
 
-def kafka_records(kafka: DataFrame) -> DataFrame:
+def kafka_records(kafka: DataFrame, topics: list[str]) -> DataFrame:
     """Kafka's (topic, partition, offset, timestamp, value) as raw records.
 
-    ``record_id`` is a 64-bit hash of (topic, partition, offset), which is unique
-    per record; the value is decoded as UTF-8 text.
+    ``record_id`` packs the offset (40 bits), the topic's place in ``topics`` (7 bits) and the
+    partition (16 bits). It is unique and rises within a partition; to keep ids stable, append
+    new topics at the end. ``ordering.arrival_numbers`` gives one order over all
+    partitions. The value is decoded as UTF-8 text.
     """
+    place = F.array_position(F.array(*[F.lit(name.strip()) for name in topics]), F.col("topic"))
     return kafka.select(
-        F.xxhash64("topic", "partition", "offset").alias("record_id"),
+        (F.col("offset") * F.lit(1 << 23) + place * F.lit(1 << 16) + F.col("partition")).alias("record_id"),
         F.col("topic"),
         F.col("partition").cast("int").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

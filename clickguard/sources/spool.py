@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.schema import RAW_RECORD
+
 # Whole file name: 'data', one or more ASCII digits, '.json' (case-sensitive).
 SPOOL_NAME = r"^data[0-9]+\.json\z"
 
@@ -34,7 +36,7 @@ def read_spool(
     streaming: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Lines of ``data<digits>.json`` files in ``folder``: ``spool_file, value, broker_time``.
+    """Lines of ``data<digits>.json`` files in ``folder`` as raw records.
 
     ``broker_time`` is the file's modification time, the closest stand-in for
     an arrival time that files carry.
@@ -49,9 +51,21 @@ def read_spool(
         F.col("_metadata.file_modification_time").alias("broker_time"),
         F.col("value"),
     )
-    return named.where(spool_name_ok(F.col("spool_file")))
+    return as_records(named.where(spool_name_ok(F.col("spool_file"))))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A bounded read of log lines (one raw record per line)."""
-    return spark.read.text(path).select(F.col("value"))
+    """A bounded read of log lines, each a raw record."""
+    return as_records(spark.read.text(path))
+
+
+def as_records(lines: DataFrame) -> DataFrame:
+    """Lines with all columns of a raw record, for the parser; what files don't tell is null.
+
+    A bounded read numbers its lines (``record_id``, rising within a file). A stream can't.
+    """
+    if not lines.isStreaming:
+        lines = lines.withColumn("record_id", F.monotonically_increasing_id())
+    return lines.select(*[
+        F.col(f.name) if f.name in lines.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_RECORD
+    ])

@@ -3,12 +3,16 @@
 import pytest
 
 from clickguard.plans import blocklist as B
+from clickguard.plans import raw as R
 from clickguard.plans import reviews as V
 from clickguard.plans import store as S
 from tests.compare import assert_same
 
 CASES = [
     (B.blocklist_intervals, B.BLOCKLIST_INTERVALS_SQL),
+    (B.blocklist_churn, B.BLOCKLIST_CHURN_SQL),
+    (R.kafka_arrival_order, R.KAFKA_ARRIVAL_ORDER_SQL),
+    (S.daily_label_update, S.DAILY_LABEL_UPDATE_SQL),
     (B.blocklist_first_seen, B.BLOCKLIST_FIRST_SEEN_SQL),
     (B.newly_blocked, B.NEWLY_BLOCKED_SQL),
     (B.blocklist_update, B.BLOCKLIST_UPDATE_SQL),

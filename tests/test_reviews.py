@@ -27,7 +27,40 @@ def test_default_row_matches_the_bot_verdicts(spark, odd_dir):
     assert row["bot_windows"] == v.where("is_bot").count()
 
 
-def test_learned_limits_do_not_lose_to_stored_sets_on_training_ips(spark, mid_dir):
+def test_learned_limits_do_not_lose_to_stored_sets_with_the_same_windows(spark, mid_dir):
     out = reviews.learn_rule_thresholds(spark, mid_dir).where("split = 'train'").collect()
-    learned = [r["f1"] for r in out if r["candidate"] == "learned"][0]
-    assert learned >= max(r["f1"] for r in out if r["candidate"] != "learned") - 1e-12
+    f1 = {r["candidate"]: r["f1"] for r in out}
+    same = [r.name for r in reviews.archive.rule_set_rows(spark, mid_dir) if r.windows == reviews.DEFAULT.windows]
+    assert len(same) > 1 and f1["learned"] >= max(f1[name] for name in same) - 1e-12
+
+
+def test_windows_that_are_no_multiple_of_the_slide(spark):
+    """Made-up events: one IP, at seconds 0, 40 and 70, in windows of 50 s sliding by 30 s."""
+    from clickguard.config import Limits, RuleSet, WindowSpec
+    from clickguard.operators.metrics import window_metrics
+
+    events = spark.createDataFrame([(t, 1, "a", "view") for t in (0, 40, 70)], "t long, category_id int, ip string, event_type string")
+    events = events.select(F.timestamp_seconds("t").alias("event_time"), "category_id", "ip", "event_type")
+    rules = RuleSet(7, "uneven", WindowSpec(50, 30), Limits(1, 3.0, 5))
+    want = {-30: 1, 0: 2, 30: 2, 60: 1}
+    got = window_metrics(events, rules.windows).select(F.unix_seconds("window_start"), "amount").collect()
+    assert {r[0]: r[1] for r in got} == want
+    row = reviews.sweep(events, [rules]).first()
+    assert (row["windows"], row["bot_windows"], row["flagged_ips"], row["bot_event_share"]) == (4, 2, 1, 1.0)
+
+
+def test_sweep_of_no_events_still_names_every_rule_set(spark, odd_dir):
+    from clickguard.plans import archive
+
+    out = reviews.sweep(archive.archive_events(spark, odd_dir).limit(0), archive.rule_set_rows(spark, odd_dir)).collect()
+    assert len(out) == 5 and all(r["windows"] == 0 and r["bot_event_share"] is None for r in out)
+
+
+def test_stored_sets_are_scored_on_their_own_windows(spark, odd_dir):
+    out = reviews.learn_rule_thresholds(spark, odd_dir).where("candidate != 'learned'")
+    flagged = {r[0]: r[1] for r in out.groupBy("candidate").agg(F.sum(F.col("true_pos") + F.col("false_pos"))).collect()}
+    events = reviews.archive.archive_events(spark, odd_dir)
+    reviewed = reviews.latest_reviews(reviews.read_table(spark, odd_dir, "ip_reviews"))
+    for rules in reviews.archive.rule_set_rows(spark, odd_dir):
+        bots = reviews.archive.flag_summary(events, rules.windows, rules.limits).where("bot_windows > 0")
+        assert bots.join(reviewed, "ip").count() == flagged[rules.name]

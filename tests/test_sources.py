@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickguard.operators.parse import parse_events
 from clickguard.plans import raw
+from clickguard.schema import RAW_RECORD
 from clickguard.sources.kafka import kafka_options, kafka_records, payloads
 from clickguard.sources.spool import read_log, read_spool
 
@@ -26,7 +27,7 @@ def test_kafka_shaped_frame_parses(spark):
         (None, b"[]", "ad-events", 1, 9, when),
     ]
     kafka = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
-    records = kafka_records(kafka)
+    records = kafka_records(kafka, ["other", "ad-events"])
     assert records.select("record_id").distinct().count() == 2
     events = parse_events(records).collect()
     assert [(e["ip"], e["category_id"], e["event_type"]) for e in events] == [("1.2.3.4", 3, "view")]
@@ -80,4 +81,25 @@ def test_spool_file_ingest_filters_names(spark, odd_dir):
 def test_read_log_gives_one_record_per_line(spark):
     folder = _spool_folder()
     lines = read_log(spark, os.path.join(folder, "data1.json"))
-    assert lines.columns == ["value"] and lines.count() == 3
+    assert lines.columns == RAW_RECORD.names and lines.count() == 3
+    assert parse_events(lines).count() == 2
+
+
+def test_kafka_ids_tell_topics_and_partitions_apart(spark):
+    rows = [(t, p, o) for t in ("a", "b") for p in (0, 1, 65_535) for o in (0, 1, 1 << 39)]
+    kafka = spark.createDataFrame(rows, "topic string, partition int, offset long").selectExpr("*", "null as timestamp", "null as value")
+    ids = {(r[0], r[1], r[2]): r[3] for r in kafka_records(kafka, ["a", "b"]).select("topic", "kafka_partition", "kafka_offset", "record_id").collect()}
+    assert len(set(ids.values())) == len(rows) and min(ids.values()) > 0
+    assert all(ids[(t, p, 0)] < ids[(t, p, 1)] < ids[(t, p, 1 << 39)] for t, p, _ in rows)
+
+
+def test_spool_job_labels_events_and_sets_lines_aside(spark):
+    from clickguard.plans import jobs
+
+    folder = _spool_folder()
+    out = jobs.run_spool_job(spark, folder, tempfile.mkdtemp(prefix="spool-job-") + "/out")
+    labels = spark.read.parquet(out.labels).collect()
+    assert [(r["ip"], r["is_bot"]) for r in labels] == [("1.2.3.4", False)]
+    aside = spark.read.parquet(out.quarantine).select("spool_file", "reason", "value").collect()
+    assert [tuple(r) for r in aside] == [("data1.json", "no_object", "]")]
+    assert len(os.listdir(folder)) == 6
