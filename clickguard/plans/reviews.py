@@ -128,6 +128,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURES = ("peak_events", "peak_rate", "peak_categories")
 LIMIT_OF = {"peak_events": "max_events", "peak_rate": "max_rate", "peak_categories": "max_categories"}
 TRAIN_SHARE = 0.8
+#: Parts of about equal size that the values of a feature are cut into for a line search.
+VALUE_RANGES = 256
 
 
 def ip_features(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
@@ -156,7 +158,8 @@ def _best_cut(data: DataFrame, feature: str, limits: dict[str, float]) -> float:
     Rows flagged by the other two limits stay flagged; for the rest, flagging
     is ``feature > cut``. Per distinct feature value the bots and humans are
     counted, and suffix sums over those value rows give the counts flagged by
-    every candidate cut at once.
+    every candidate cut at once. Sums run within ranges of values, so that no
+    task sorts all of them; each range then adds the totals of those above it.
     """
     others = {k: v for k, v in limits.items() if k != feature}
     base = F.lit(False)
@@ -167,18 +170,25 @@ def _best_cut(data: DataFrame, feature: str, limits: dict[str, float]) -> float:
         F.count_if(F.col("_base") & F.col("_bot")).alias("tp0"),
         F.count_if(F.col("_base") & ~F.col("_bot")).alias("fp0"),
         F.count_if(F.col("_bot")).alias("bots"),
+        F.percentile_approx(feature, [k / VALUE_RANGES for k in range(1, VALUE_RANGES)]).alias("borders"),
     ).first()
+    borders = F.lit(sorted(set(fixed["borders"] or [0.0])))
     per_value = (
         staged.where(~F.col("_base") & F.col(feature).isNotNull())
         .groupBy(F.col(feature).alias("v"))
         .agg(F.count_if("_bot").alias("b"), F.count_if(~F.col("_bot")).alias("h"))
+        .withColumn("part", F.size(F.filter(borders, lambda border: border < F.col("v"))))
     )
-    above = Window.orderBy(F.col("v").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    cuts = per_value.select(
-        "v",
-        F.coalesce(F.sum("b").over(above), F.lit(0)).alias("tp1"),
-        F.coalesce(F.sum("h").over(above), F.lit(0)).alias("fp1"),
-    )
+
+    def before(window, name: str) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    higher = Window.orderBy(F.col("part").desc())  # one row for each range
+    totals = per_value.groupBy("part").agg(F.sum("b").alias("b"), F.sum("h").alias("h"))
+    totals = totals.select("part", before(higher, "b").alias("_b"), before(higher, "h").alias("_h"))
+    above = Window.partitionBy("part").orderBy(F.col("v").desc())
+    within = per_value.select("part", "v", before(above, "b").alias("tp1"), before(above, "h").alias("fp1"))
+    cuts = within.join(totals, "part").select("v", (F.col("tp1") + F.col("_b")).alias("tp1"), (F.col("fp1") + F.col("_h")).alias("fp1"))
     tp = F.lit(fixed["tp0"]) + F.col("tp1")
     fp = F.lit(fixed["fp0"]) + F.col("fp1")
     f1 = F.try_divide(2 * tp, F.lit(fixed["bots"]) + tp + fp)

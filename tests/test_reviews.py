@@ -1,5 +1,8 @@
 """Review agreement, the rule-set sweep and fitted limits."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from clickguard.plans import reviews
@@ -34,6 +37,26 @@ def test_learned_limits_do_not_lose_to_stored_sets_with_the_same_windows(spark,
     assert len(same) > 1 and f1["learned"] >= max(f1[name] for name in same) - 1e-12
 
 
+def test_line_search_matches_every_cut(spark):
+    """Made-up peaks and reviews, some without a rate."""
+    rnd = random.Random(4)
+    rows = [(float(rnd.randrange(40)), rnd.choice([None, rnd.random() * 6]), float(rnd.randrange(9))) for _ in range(900)]
+    rows = [(*r, "bot" if r[0] + 5 * (r[1] or 0) + rnd.random() * 20 > 35 else "human") for r in rows]
+    data = spark.createDataFrame(rows, "peak_events double, peak_rate double, peak_categories double, review string")
+    limits = {"peak_events": 38.0, "peak_rate": 5.5, "peak_categories": 8.0}
+
+    def f1(limits):
+        flagged = [any(v is not None and v > x for v, x in zip(r, limits.values(), strict=False)) for r in rows]
+        hits = sum(f and r[3] == "bot" for f, r in zip(flagged, rows, strict=True))
+        return 2 * hits / (sum(flagged) + sum(r[3] == "bot" for r in rows))
+
+    for at, feature in enumerate(reviews.FEATURES):
+        cut = reviews._best_cut(data, feature, limits)
+        best = max(f1(limits | {feature: r[at]}) for r in rows if r[at] is not None)
+        assert f1(limits | {feature: cut}) == pytest.approx(best)
+    assert reviews._best_cut(data.limit(0), "peak_rate", limits) == 5.5
+
+
 def test_windows_that_are_no_multiple_of_the_slide(spark):
     """Made-up events: one IP, at seconds 0, 40 and 70, in windows of 50 s sliding by 30 s."""
     from clickguard.config import Limits, RuleSet, WindowSpec
