@@ -261,7 +261,7 @@ def test_without_late_rows_stream_labels_equal_bounded_labels(spark, feed):
 def test_compaction_keeps_every_batch_once(spark, scratch):
     from pyspark.sql import types as T
 
-    from clickguard.streaming.store import compact, read_batches, write_batch
+    from clickguard.streaming.store import committed_attempts, compact, read_batches, write_batch
 
     schema = T.StructType([T.StructField("id", T.LongType())])
     root = os.path.join(scratch, "rows")
@@ -273,6 +273,7 @@ def test_compaction_keeps_every_batch_once(spark, scratch):
     after = sorted((r["batch_id"], r["id"]) for r in read_batches(spark, root, schema).collect())
     assert after == before + [(4, 0), (4, 1)]
     assert read_batches(spark, root, schema, before=2).count() == 3
+    assert sorted(committed_attempts(spark, root, after=2)) == [3, 4]
     compact(spark, root, schema, upto=4)
     assert sorted((r["batch_id"], r["id"]) for r in read_batches(spark, root, schema).collect()) == after
 
