@@ -20,6 +20,7 @@ from clickguard.config import DEFAULT
 from clickguard.operators.metrics import classify, window_metrics
 from clickguard.operators.parse import parse_records
 from clickguard.plans.raw import raw_records
+from clickguard.session import materialize
 
 # Full-width digits, full stop and colon, and their ASCII forms, position by position.
 FULL_WIDTH = "０１２３４５６７８９．："
@@ -68,7 +69,8 @@ def ip_variant_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules-detector windows (default settings, parsed feed) that are bots once an
     address's text variants are folded together but where no single text is: the
     traffic that escapes the limits by writing one address several ways."""
-    events = parse_records(raw_records(spark, data_dir)).where(F.col("reason").isNull())
+    valid = parse_records(raw_records(spark, data_dir)).where(F.col("reason").isNull())
+    events = materialize(valid.select("ip", "event_time", "category_id", "event_type"), "parsed-events")
     exact = classify(window_metrics(events, DEFAULT.windows), DEFAULT.limits, with_flags=False)
     exact_per_address = exact.groupBy(canonical_ip(F.col("ip")).alias("address"), "window_start").agg(
         F.bool_or("is_bot").alias("exact_bot"),

@@ -1,6 +1,7 @@
 """Archive detector queries against DuckDB statements of their results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickguard.plans import archive as A
 from tests.compare import assert_same
@@ -41,5 +42,12 @@ def test_window_members_sizes_equal_amounts(spark, odd_dir):
     assert joined.where("size(members) != amount").count() == 0
 
 
+def test_window_members_are_the_labelled_events(spark, odd_dir):
+    columns = ["ip", "window_end", "is_bot", "event_time", "category_id", "event_type"]
+    members = A.window_members(spark, odd_dir).select("ip", "window_end", "is_bot", F.inline("members")).select(*columns)
+    labelled = A.labelled_events(spark, odd_dir).select(*columns)
+    assert members.exceptAll(labelled).isEmpty() and labelled.exceptAll(members).isEmpty()
+
+
 def test_labelled_events_twice_the_input(spark, odd_dir):
     assert A.labelled_events(spark, odd_dir).count() == 2 * A.archive_events(spark, odd_dir).count()

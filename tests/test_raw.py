@@ -1,7 +1,8 @@
 """Detectors over the raw feed, checked against plain-Python versions of their rules."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,11 +81,30 @@ def _rules_windows(events):
     return groups
 
 
-def _verdict(rows):
+def _metrics(rows):
+    """(events, clicks, views, rate, categories) of a window's events."""
     clicks = sum(1 for e in rows if e["type"] == "click")
     views = sum(1 for e in rows if e["type"] == "view")
-    rate = clicks / views if views else None
-    return len(rows) > 10 or (rate is not None and rate > 3.0) or len({e["cat"] for e in rows}) > 5
+    return len(rows), clicks, views, clicks / views if views else None, len({e["cat"] for e in rows})
+
+
+def _verdict(rows):
+    amount, _, _, rate, categories = _metrics(rows)
+    return amount > 10 or (rate is not None and rate > 3.0) or categories > 5
+
+
+def test_raw_window_verdicts(spark, odd_dir, events):
+    want = {(ip, s, s + 600): (*_metrics(rows), _verdict(rows)) for (ip, s), rows in _rules_windows(events).items()}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in raw.raw_window_verdicts(spark, odd_dir).select(
+        "ip", _sec("window_start"), _sec("window_end"), "amount", "clicks", "views", "rate", "categories", "is_bot").collect()}
+    assert got == want
+
+
+def test_raw_labelled_events_carry_their_windows_verdicts(spark, odd_dir, events):
+    verdict = {k: _verdict(v) for k, v in _rules_windows(events).items()}
+    want = {(e["record_id"], s + 600): verdict[e["ip"], s] for e in events for s in (e["t"] // 300 * 300, e["t"] // 300 * 300 - 300)}
+    got = {(r[0], r[1]): r[2] for r in raw.raw_labelled_events(spark, odd_dir).select("record_id", _sec("window_end"), "is_bot").collect()}
+    assert got == want
 
 
 def test_detect_by_rules(spark, odd_dir, events):
@@ -106,32 +126,74 @@ def test_raw_labelled_events_law(spark, odd_dir):
     assert per_record.count() == raw.parse_events(spark, odd_dir).count()
 
 
-def test_detect_in_band_and_by_arrival(spark, odd_dir, events):
+def _count_labels(groups):
+    """Each event key of the groups, a bot if any group that holds it has more than ten events."""
+    labels = defaultdict(bool)
+    for rows in groups.values():
+        for e in rows:
+            labels[(e["ip"], e["cat"], e["t"], e["type"])] |= len(rows) > 10
+    return dict(labels)
+
+
+def _band_labels(events):
     band = defaultdict(list)
     for e in events:
         b = _batch_s(e["arrival_us"])
         if b <= e["t"] <= b + 10:
             band[(b, e["ip"])].append(e)
-    want = defaultdict(bool)
-    for rows in band.values():
-        for e in rows:
-            want[(e["ip"], e["cat"], e["t"], e["type"])] |= len(rows) > 10
-    got = {tuple(r[:4]): r[4] for r in jobs.detect_in_band(spark, odd_dir)
-           .select("ip", "category_id", _sec("event_time"), "event_type", "is_bot").collect()}
-    assert got == dict(want)
+    return _count_labels(band)
+
 
+def _arrival_labels(events):
     arrival = defaultdict(list)
     for e in events:
         last = (e["arrival_us"] // (5 * US)) * 5
         for s in (last, last - 5):
             arrival[(e["ip"], s)].append(e)
-    want = defaultdict(bool)
-    for rows in arrival.values():
-        for e in rows:
-            want[(e["ip"], e["cat"], e["t"], e["type"])] |= len(rows) > 10
-    got = {tuple(r[:4]): r[4] for r in jobs.detect_by_arrival(spark, odd_dir)
+    return _count_labels(arrival)
+
+
+@pytest.mark.parametrize("job,expected", [(jobs.detect_in_band, _band_labels), (jobs.detect_by_arrival, _arrival_labels)])
+def test_detect_in_band_and_by_arrival(spark, odd_dir, events, job, expected):
+    got = {tuple(r[:4]): r[4] for r in job(spark, odd_dir)
            .select("ip", "category_id", _sec("event_time"), "event_type", "is_bot").collect()}
-    assert got == dict(want)
+    assert got == expected(events)
+
+
+def _iso(seconds):
+    text = datetime.fromtimestamp(seconds, UTC).strftime("%Y-%m-%dT%H:%M:%S")
+    return text.removesuffix(":00") if seconds % 60 == 0 else text
+
+
+@pytest.mark.parametrize("export,expected,style", [
+    (raw.band_label_text_export, _band_labels, str), (raw.arrival_label_text_export, _arrival_labels, _iso)])
+def test_label_text_exports(spark, odd_dir, events, export, expected, style):
+    want = sorted((ip, str(cat), style(t), typ, str(bot).lower()) for (ip, cat, t, typ), bot in expected(events).items())
+    out = export(spark, odd_dir)
+    assert out.columns == ["ip_address", "category_id", "unix_time", "event_type", "is_bot"]
+    assert sorted(tuple(r) for r in out.collect()) == want
+
+
+def test_reject_summary_and_spool_file_quality(spark, odd_dir):
+    columns = ["topic", "spool_file", "line_no", "broker_time", "value"]
+    rows = pq.read_table(os.path.join(odd_dir, "ad_records.parquet"), columns=columns).to_pylist()
+    topics, reasons, files = Counter(r["topic"] for r in rows), Counter(), defaultdict(list)
+    for r in rows:
+        reason = bruteforce.parse(r["value"])[0]
+        if reason:
+            reasons[r["topic"], reason] += 1
+        if r["spool_file"] is not None:
+            files[r["spool_file"]].append((reason, r["line_no"], int(r["broker_time"].timestamp() * US)))
+    want = {k: (n, topics[k[0]], n / topics[k[0]]) for k, n in reasons.items()}
+    assert {tuple(r[:2]): tuple(r[2:]) for r in raw.reject_summary(spark, odd_dir).collect()} == want
+
+    want = {}
+    for name, found in files.items():
+        bad, lines, times = sum(x[0] is not None for x in found), [x[1] for x in found if x[1] is not None], [x[2] for x in found]
+        want[name] = (len(found), len(found) - bad, bad, min(lines, default=None), max(lines, default=None), min(times), max(times))
+    arrivals = [F.unix_micros("first_arrival"), F.unix_micros("last_arrival")]
+    got = raw.spool_file_quality(spark, odd_dir).select("spool_file", "lines", "valid", "rejected", "first_line", "last_line", *arrivals)
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
 
 
 def test_late_arrivals(spark, odd_dir, events):
@@ -168,10 +230,11 @@ def test_revised_verdicts(spark, odd_dir, events):
             continue
         for i in range(1, len(rows) + 1):
             if _verdict(rows[:i]):
-                want[key] = rows[i - 1]["record_id"]
+                amount, _, _, rate, _ = _metrics(rows)
+                want[key] = (rows[i - 1]["record_id"], amount, rate)
                 break
-    got = {(r[0], r[1]): r[2] for r in raw.revised_verdicts(spark, odd_dir)
-           .select("ip", _sec("window_start"), "first_true_record").collect()}
+    got = {(r[0], r[1]): tuple(r[2:]) for r in raw.revised_verdicts(spark, odd_dir)
+           .select("ip", _sec("window_start"), "first_true_record", "amount", "rate").collect()}
     assert got == want
 
 
