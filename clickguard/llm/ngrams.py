@@ -82,7 +82,8 @@ def _counted(keys_of: Callable[[pa.Array], np.ndarray], edges: np.ndarray) -> Ca
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The summed counts of each part; rows come sorted by part."""
+    """The summed counts of each part; rows come sorted by part. Runs are summed as they come, so
+    a part with a very frequent word takes memory for its distinct keys, not for all its runs."""
     part, held = None, []
     for batch in batches:
         for at, keys, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -91,6 +92,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
                 held = []
             part = at
             held.append((np.cumsum(_unpack(keys), dtype=np.uint64), _unpack(counts)))
+            if sum(len(k) for k, _ in held[1:]) > max(RUN_ENTRIES, len(held[0][0])):
+                held = [_summed(*map(np.concatenate, zip(*held, strict=True)))]
     if held:
         yield part, *_summed(*map(np.concatenate, zip(*held, strict=True)))
 

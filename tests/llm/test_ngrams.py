@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickguard.llm import ngrams
@@ -60,6 +62,18 @@ def test_matches_plain_counts(spark, monkeypatch, part_bytes):
         assert sum(chance(first, w) for w in [*known, "unseen"]) == pytest.approx(1)
 
 
+def test_runs_of_one_part_are_summed_as_they_come(monkeypatch):
+    monkeypatch.setattr(ngrams, "RUN_ENTRIES", 50)
+    random_keys, want, runs = np.random.default_rng(2), Counter(), []
+    for _ in range(30):
+        keys, counts = np.unique(random_keys.integers(0, 400, 60).astype(np.uint64), return_counts=True)
+        want.update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
+        runs.append(ngrams._run_rows(keys, counts, np.array([200], np.uint64)))
+    parts = pa.Table.from_batches(runs).sort_by("part").to_batches(max_chunksize=7)
+    got = {part: dict(zip(keys.tolist(), counts.tolist(), strict=True)) for part, keys, counts in ngrams._merged(iter(parts))}
+    assert got == {0: {k: n for k, n in want.items() if k < 200}, 1: {k: n for k, n in want.items() if k >= 200}}
+
+
 def test_empty_corpus(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = ngrams.train(none)
