@@ -1,10 +1,13 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and mapped by the tasks that score.
+"""An interpolated modified Kneser-Ney model, counted in Spark and mapped by the tasks that score.
 
-Words are known by 64-bit hashes. The model lies in a shared folder as sorted arrays, cut
-into parts by the range of the hash. A part has its words and, for each, the words seen after
-it with their counts. A word's number is its place among all sorted hashes. Tasks map the
-files into memory and look words and pairs up by binary search, so the model may be larger
-than their memory. Counting shuffles sorted runs of counts, already summed within each task.
+Words are known by 64-bit hashes, and a word's number is its place among all sorted hashes.
+An n-gram is known by the number of its context, all of it but the last word, and the number
+of that word; its own number is its place among all n-grams of its length. The model lies in
+a shared folder as sorted arrays, cut into parts by ranges of hashes or contexts. Tasks map
+the files into memory and look n-grams up by binary search, so the model may be larger than
+their memory. Counting shuffles sorted runs of counts, already summed within each task.
+
+Nothing stands before the start of a text, so its first words have shorter contexts.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ END = mix(np.array([0x454E44], np.uint64))[0]
 PART_BYTES = 64 << 20
 RUN_ENTRIES = 4_000_000
 RUNS = "part int, keys binary, counts binary"
+CHUNK = 1 << 20
+#: The arrays of the model's files.
+TYPES = {"words": np.uint64, "word_counts": np.uint64, "keys": np.uint64, "counts": np.uint32, "ends": np.int64, "seen": np.uint32, "totals": np.float64, "kinds": np.uint32}
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +129,7 @@ def _mapped(name: str, kind: str, dtype: type) -> np.ndarray:
 def _write_words(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, counts in _merged(batches):
-            name = _save(folder, {"words": words, "counts": counts})
+            name = _save(folder, {"words": words, "word_counts": counts})
             yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "size": len(words), "total": int(counts.sum())}])
 
     return run
@@ -134,33 +140,50 @@ def _steps(counts: np.ndarray) -> np.ndarray:
     return np.array([(counts == k).sum() for k in (1, 2, 3, 4)])
 
 
-def _write_pairs(folder: str, model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Write who follows each word of a part, and count in how many pairs each word is the second."""
+def _sums(context: np.ndarray, counts: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """For each context, the sum of its counts, and how many are 1, 2 and more."""
+    kinds = [np.bincount(context[x], minlength=size) for x in (counts == 1, counts == 2, counts > 2)]
+    return {"totals": np.bincount(context, counts * 1.0, size), "kinds": np.stack(kinds, axis=1).astype(np.uint32)}
+
+
+def _write_grams(folder: str, model: Model, n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write the n-grams of a part, and count how many of them end with each shorter one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, pairs, counts in _merged(batches):
-            first = (pairs >> np.uint64(32)).astype(np.int64) - model.base[part]
-            start = np.searchsorted(first, np.arange(model.sizes[part] + 1))
-            # Sums over the pairs of each first word: all counts, and how many are 1, 2 and more.
-            kinds = [np.bincount(first, counts * 1.0, model.sizes[part]), *(np.bincount(first[x], minlength=model.sizes[part]) for x in (counts == 1, counts == 2, counts > 2))]
-            second = (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            arrays = {"start": start.astype(np.int64), "second": second, "pairs": np.minimum(counts, 0xFFFFFFFF).astype(np.uint32), "kinds": np.stack(kinds, axis=1)}
+        level = model.levels[n]
+        for part, keys, counts in _merged(batches):
+            ends = np.concatenate([model.ends(n, keys[k : k + CHUNK]) for k in range(0, len(keys), CHUNK)])
+            arrays = {"keys": keys, "counts": np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)}
+            if n == model.order:
+                context = (keys >> model.shift).astype(np.int64) - level.contexts[part]
+                arrays |= _sums(context, counts, int(level.contexts[part + 1] - level.contexts[part]))
+            elif n > 2:
+                arrays["ends"] = ends
             name = _save(folder, arrays)
-            rows = _run_rows(*_summed(second.astype(np.uint64), np.ones(len(second), np.uint64)), model.edges)
-            steps = ",".join(map(str, [len(pairs), *_steps(counts)]))
+            rows = _run_rows(*_summed(ends.astype(np.uint64), np.ones(len(ends), np.uint64)), model.base(n - 1)[1:-1].astype(np.uint64))
+            steps = ",".join(map(str, [len(keys), *_steps(counts)]))
             extra = [pa.array([name] + [None] * (len(rows) - 1), pa.string()), pa.array([part] * len(rows), pa.int32()), pa.array([steps] * len(rows), pa.string())]
             yield pa.RecordBatch.from_arrays([*rows.columns, *extra], [*rows.schema.names, "name", "own", "steps"])
 
     return run
 
 
-def _write_seconds(folder: str, model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _write_continued(folder: str, model: Model, n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Write by how many different words each n-gram is preceded. Where a text begins, none can be, and the plain count stays."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words, counts in _merged(batches):
-            dense = np.zeros(model.sizes[part], np.uint32)
-            dense[words.astype(np.int64) - model.base[part]] = counts
-            steps = ",".join(map(str, [int(counts.sum()), *_steps(counts)]))
-            yield pa.RecordBatch.from_pylist([{"part": part, "name": _save(folder, {"seconds": dense}), "steps": steps}])
+        for part, numbers, counts in _merged(batches):
+            base = model.base(n)
+            seen = np.zeros(int(base[part + 1] - base[part]), np.uint32)
+            seen[numbers.astype(np.int64) - base[part]] = counts
+            arrays = {"seen": seen}
+            if n > 1:
+                level = model.levels[n]
+                seen = np.where(seen > 0, seen, model.array(n, part, "counts"))
+                context = (model.array(n, part, "keys") >> model.shift).astype(np.int64) - level.contexts[part]
+                arrays = {"seen": seen} | _sums(context, seen, int(level.contexts[part + 1] - level.contexts[part]))
+            steps = ",".join(map(str, [int(counts.sum()), *_steps(seen)]))
+            yield pa.RecordBatch.from_pylist([{"part": part, "name": _save(folder, arrays), "steps": steps}])
 
     return run
 
@@ -174,136 +197,196 @@ def _discounts(steps: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
+@dataclass
+class Level:
+    """The n-grams of one length: where the contexts and the numbers of each part begin, and the
+    names of its files. Level 1, the words, has no contexts."""
+
+    contexts: np.ndarray
+    base: np.ndarray
+    grams: list[str | None]
+    seen: list[str | None]
+    discounts: np.ndarray | None = None
+
+
 @dataclass
 class Model:
-    """Names of the files of each part, and the totals. ``bits``: of the hash, to tell the part."""
+    """``levels`` by the length of their n-grams. ``bits``: of the hash, to tell the part of a word."""
 
+    order: int
     bits: int
-    sizes: list[int]
     total: int
-    names: dict[str, list[str | None]] = field(default_factory=dict)
-    pair_discounts: np.ndarray | None = None
-    word_discounts: np.ndarray | None = None
+    levels: dict[int, Level]
     pair_types: int = 0
     left_over: float = 1.0
-
-    def __post_init__(self) -> None:
-        self.base = np.concatenate(([0], np.cumsum(self.sizes))).astype(np.int64)
-        self.edges = self.base[1:-1].astype(np.uint64)
-        self.open: dict[tuple[int, str], np.ndarray] = {}
+    open: dict[tuple[int, int, str], np.ndarray] = field(default_factory=dict)
 
     @property
     def vocabulary(self) -> int:
-        return int(self.base[-1])
+        return int(self.base(1)[-1])
+
+    @property
+    def shift(self) -> np.uint64:
+        """Bits of a word's number in a key; with all of them set, it is no word."""
+        return np.uint64(self.vocabulary.bit_length())
 
-    def array(self, part: int, kind: str, dtype: type) -> np.ndarray:
-        if (part, kind) not in self.open:
-            source = "words" if kind in ("words", "counts") else "seconds" if kind == "seconds" else "pairs"
-            name = self.names[source][part]
-            self.open[part, kind] = _mapped(name, kind, dtype) if name else np.zeros(0, dtype)
-        return self.open[part, kind]
+    def base(self, n: int) -> np.ndarray:
+        return self.levels[n].base
 
-    def spread(self, numbers: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The slice of sorted word numbers in each part."""
-        cuts = np.searchsorted(numbers, self.base)
-        yield from ((part, slice(a, b)) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a)
+    def array(self, n: int, part: int, kind: str) -> np.ndarray:
+        if (n, part, kind) not in self.open:
+            level = self.levels[n]
+            late = kind == "seen" or kind in ("totals", "kinds") and n < self.order
+            name = (level.seen if late else level.grams)[part]
+            self.open[n, part, kind] = _mapped(name, kind, TYPES[kind]) if name else np.zeros(0, TYPES[kind])
+        return self.open[n, part, kind]
 
     def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and count of each of the sorted hashes; -1 and 0 for unknown words."""
         number, count = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
-        cuts = np.searchsorted(hashes, part_edges(self.bits))
-        for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(hashes)], strict=True)):
-            known = self.array(part, "words", np.uint64) if b > a and self.sizes[part] else ()
+        for part, where in _spread(hashes, part_edges(self.bits)):
+            known = self.array(1, part, "words")
             if len(known):
-                at = np.minimum(np.searchsorted(known, hashes[a:b]), len(known) - 1)
-                same = known[at] == hashes[a:b]
-                number[a:b][same] = at[same] + self.base[part]
-                count[a:b][same] = self.array(part, "counts", np.uint64)[at[same]]
+                at = np.minimum(np.searchsorted(known, hashes[where]), len(known) - 1)
+                same = known[at] == hashes[where]
+                number[where][same] = at[same] + self.base(1)[part]
+                count[where][same] = self.array(1, part, "word_counts")[at[same]]
         return number, count
 
     def word_chance(self, numbers: np.ndarray) -> np.ndarray:
-        """By how many different words each word follows; sorted numbers, unknown ones (-1) first."""
-        seen = np.zeros(len(numbers))
-        for part, where in self.spread(numbers):
-            held = self.array(part, "seconds", np.uint32)
-            if len(held):
-                seen[where] = held[numbers[where] - self.base[part]]
-        taken = self.word_discounts[np.minimum(seen, 3).astype(int)]
+        """The chance of words without context, by how many different words each follows; -1 is an unknown word."""
+        seen, order = np.zeros(len(numbers)), np.argsort(numbers, kind="stable")
+        order = order[np.searchsorted(numbers[order], 0) :]
+        for part, where in _spread(numbers[order], self.base(1)[1:-1]):
+            seen[order[where]] = self.array(1, part, "seen")[numbers[order[where]] - self.base(1)[part]]
+        taken = self.levels[1].discounts[np.minimum(seen, 3).astype(int)]
         return (seen - taken) / max(1, self.pair_types) + self.left_over / (self.vocabulary + 1)
 
-    def pair_chance(self, first: np.ndarray, second: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The chance of ``second`` after ``first``, for pairs sorted by the first; ``lower``: without it."""
-        out = lower.copy()
-        for part, where in self.spread(first):
-            start = self.array(part, "start", np.int64)
-            if not len(start):
+    def look_up(self, n: int, context: np.ndarray, words: np.ndarray, lower: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """The numbers of n-grams, -1 if unseen; and the chance of each word after its context,
+        if ``lower`` gives that after a context shorter by one word."""
+        level, number, chance = self.levels[n], np.full(len(words), -1, np.int64), None if lower is None else lower.copy()
+        at = np.flatnonzero(context >= 0)
+        keys = (context[at].astype(np.uint64) << self.shift) | (words[at].astype(np.uint64) & ((np.uint64(1) << self.shift) - np.uint64(1)))
+        order = np.argsort(keys)
+        at, keys = at[order], keys[order]
+        for part, where in _spread(keys, level.contexts[1:-1].astype(np.uint64) << self.shift):
+            known, own = self.array(n, part, "keys"), at[where]
+            if not len(known):
                 continue
-            at, wanted = first[where] - self.base[part], second[where]
-            seconds, kinds = self.array(part, "second", np.uint32), self.array(part, "kinds", np.float64).reshape(-1, 4)[at]
-            low, high = start[at], start[at + 1]
-            last = high
-            while (low < high).any():
-                middle = (low + high) >> 1
-                less = (low < high) & (seconds[np.minimum(middle, len(seconds) - 1)] < wanted)
-                low, high = np.where(less, middle + 1, low), np.where(less | (low >= high), high, middle)
-            place = np.minimum(low, len(seconds) - 1)
-            count = np.where((low < last) & (seconds[place] == wanted), self.array(part, "pairs", np.uint32)[place], 0).astype(float)
-            total = kinds[:, 0]
-            free = kinds[:, 1:] @ self.pair_discounts[1:]
-            share = (count - self.pair_discounts[np.minimum(count, 3).astype(int)] + free * lower[where]) / np.maximum(total, 1)
-            out[where] = np.where(total > 0, share, lower[where])
-        return out
+            place = np.minimum(np.searchsorted(known, keys[where]), len(known) - 1)
+            same = known[place] == keys[where]
+            number[own] = np.where(same, place + level.base[part], -1)
+            if chance is None:
+                continue
+            count = np.where(same, self.array(n, part, "counts" if n == self.order else "seen")[place], 0).astype(float)
+            row = context[own] - level.contexts[part]
+            total, free = self.array(n, part, "totals")[row], self.array(n, part, "kinds").reshape(-1, 3)[row] @ level.discounts[1:]
+            share = (count - level.discounts[np.minimum(count, 3).astype(int)] + free * lower[own]) / np.maximum(total, 1)
+            chance[own] = np.where(total > 0, share, lower[own])
+        return number, chance
+
+    def ends(self, n: int, keys: np.ndarray) -> np.ndarray:
+        """For sorted keys of n-grams, the number of each without its first word."""
+        context, words = (keys >> self.shift).astype(np.int64), (keys & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(np.int64)
+        if n == 2:
+            return words
+        rest = np.zeros(len(keys), np.int64)
+        for part, where in _spread(context, self.base(n - 1)[1:-1]):
+            row = context[where] - self.base(n - 1)[part]
+            rest[where] = self.array(n - 1, part, "keys")[row] & ((np.uint64(1) << self.shift) - np.uint64(1)) if n == 3 else self.array(n - 1, part, "ends")[row]
+        return self.look_up(n - 1, rest, words)[0]
+
+
+def _spread(values: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The slice of sorted values in each part."""
+    cuts = np.searchsorted(values, edges)
+    yield from ((part, slice(a, b)) for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(values)], strict=True)) if b > a)
 
 
 def part_edges(bits: int) -> np.ndarray:
     return np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
 
 
-def _pairs(model: Model) -> Callable[[pa.Array], np.ndarray]:
+def _longer(number: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """From the number of the n-gram that ends at each token, the context of the next token."""
+    context = np.concatenate(([-1], number[:-1]))
+    context[first[:-1]] = -1
+    return context
+
+
+def _grams(model: Model, n: int) -> Callable[[pa.Array], np.ndarray]:
+    """The keys of all n-grams of some texts."""
+
     def run(texts: pa.Array) -> np.ndarray:
-        tokens, _ = _tokens(texts)
+        tokens, first = _tokens(texts)
         known, back = np.unique(np.append(tokens, END), return_inverse=True)
-        numbers = model.numbers(known)[0][back].astype(np.uint64)
-        return (np.concatenate((numbers[-1:], numbers[:-2])) << np.uint64(32)) | numbers[:-1]
+        words = model.numbers(known)[0][back]
+        context, words = np.concatenate((words[-1:], words[:-2])), words[:-1]
+        for shorter in range(2, n):
+            context = _longer(model.look_up(shorter, context, words)[0], first)
+        at = context >= 0
+        return (context[at].astype(np.uint64) << model.shift) | words[at].astype(np.uint64)
 
     return run
 
 
-def train(texts: DataFrame) -> Model:
-    """Count and write the model of a column ``text``. Null texts count as empty.
+def train(texts: DataFrame, order: int = 3) -> Model:
+    """Count and write the model of a column ``text``: a word's chance depends on up to
+    ``order`` - 1 words before it. Null texts count as empty.
 
-    A vocabulary of 2^32 words or more is refused."""
+    A vocabulary of 2^32 words or more is refused, and so are n-grams too many for 64-bit keys."""
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark, folder = texts.sparkSession, fresh_dir(texts.sparkSession, "ngrams")
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(size // PART_BYTES).bit_length()
-    merged = lambda runs: runs.repartition(1 << bits, "part").sortWithinPartitions("part")
+    merged = lambda runs, parts: runs.repartition(parts, "part").sortWithinPartitions("part")
 
     runs = texts.mapInArrow(_counted(lambda x: _tokens(x)[0], part_edges(bits)), RUNS)
-    words = materialize(merged(runs).mapInArrow(_write_words(folder), "part long, name string, size long, total long"), "words").collect()
+    words = materialize(merged(runs, 1 << bits).mapInArrow(_write_words(folder), "part long, name string, size long, total long"), "words").collect()
     sizes, names = [0] * (1 << bits), [None] * (1 << bits)
     for r in words:
         sizes[r.part], names[r.part] = r.size, r.name
-    model = Model(bits, sizes, sum(r.total for r in words), {"words": names})
+    begins = lambda sizes: np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+    model = Model(order, bits, sum(r.total for r in words), {1: Level(np.zeros(0, np.int64), begins(sizes), names, [None] * len(names))})
     if model.vocabulary >= 1 << 32:
         raise ValueError("the vocabulary is too large for 32-bit word numbers")
 
-    runs = texts.mapInArrow(_counted(_pairs(model), model.edges << np.uint64(32)), RUNS)
-    pairs = merged(runs).mapInArrow(_write_pairs(folder, model), f"{RUNS}, name string, own int, steps string")
-    pairs = materialize(pairs, "second-words")
-    seconds = merged(pairs.select("part", "keys", "counts")).mapInArrow(_write_seconds(folder, model), "part long, name string, steps string")
-    found = {"pairs": pairs.where("name is not null").select(F.col("own").alias("part"), "name", "steps"), "seconds": materialize(seconds, "seconds")}
-    discounts = {}
-    for kind, table in found.items():
-        rows = table.collect()
-        by_part = {r.part: r.name for r in rows}
-        model.names[kind] = [by_part.get(part) for part in range(1 << bits)]
-        steps = np.sum([[int(x) for x in r.steps.split(",")] for r in rows], axis=0) if rows else np.zeros(5)
-        discounts[kind] = steps
-    model.pair_types = int(discounts["pairs"][0])
-    model.pair_discounts, model.word_discounts = _discounts(discounts["pairs"][1:]), _discounts(discounts["seconds"][1:])
-    kinds = [*discounts["seconds"][1:3], sum(sizes) - discounts["seconds"][1] - discounts["seconds"][2]]
-    model.left_over = float(np.dot(kinds, model.word_discounts[1:]) / max(1, model.pair_types)) if model.pair_types else 1.0
+    for n in range(2, order + 1):
+        contexts, parts = int(model.base(n - 1)[-1]), (n - 1) << bits
+        if contexts.bit_length() + int(model.shift) > 64:
+            raise ValueError(f"too many different contexts of {n - 1} words for 64-bit keys")
+        level = Level(np.arange(parts + 1) * contexts // parts, np.zeros(parts + 1, np.int64), [None] * parts, [None] * parts)
+        model.levels[n] = level
+        runs = texts.mapInArrow(_counted(_grams(model, n), level.contexts[1:-1].astype(np.uint64) << model.shift), RUNS)
+        grams = merged(runs, parts).mapInArrow(_write_grams(folder, model, n), f"{RUNS}, name string, own int, steps string")
+        grams = materialize(grams, f"grams-{n}")
+        sizes, steps = [0] * parts, np.zeros(5)
+        for r in grams.where("name is not null").select("own", "name", "steps").collect():
+            found = np.array([int(x) for x in r.steps.split(",")])
+            level.grams[r.own], sizes[r.own], steps = r.name, found[0], steps + found
+        level.base, level.discounts = begins(sizes), _discounts(steps[1:])
+        if not steps[0]:
+            continue
+
+        # A count of 0 for each part that has n-grams, because in some all may begin a text.
+        below = model.levels[n - 1]
+        filled = below.base[:-1][np.diff(below.base) > 0].astype(np.uint64)
+        none = _run_rows(filled, np.zeros(len(filled), np.uint64), below.base[1:-1].astype(np.uint64))
+        runs = grams.select("part", "keys", "counts").unionAll(spark.createDataFrame([tuple(r.values()) for r in none.to_pylist()], RUNS))
+        seen = merged(runs, len(below.seen)).mapInArrow(_write_continued(folder, model, n - 1), "part long, name string, steps string")
+        steps = np.zeros(5)
+        for r in materialize(seen, f"seen-{n - 1}").collect():
+            below.seen[r.part], steps = r.name, steps + [int(x) for x in r.steps.split(",")]
+        below.discounts = _discounts(steps[1:])
+        if n == 2:
+            model.pair_types = int(steps[0])
+            kinds = [*steps[1:3], model.vocabulary - steps[1] - steps[2]]
+            model.left_over = float(np.dot(kinds, below.discounts[1:]) / model.pair_types)
+    if model.levels[1].discounts is None:
+        model.levels[1].discounts = _discounts(np.zeros(4))
     return model
 
 
@@ -315,20 +398,16 @@ def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 tokens, first = _tokens(batch.column(-1).slice(begin, stop - begin))
                 known, back = np.unique(np.append(tokens, END), return_inverse=True)
                 number, count = model.numbers(known)
-                order = np.argsort(number, kind="stable")
-                lower = np.empty(len(known))
-                lower[order] = model.word_chance(number[order])
-                before = np.concatenate((back[-1:], back[:-2]))
-                pairs, where = np.unique(before * np.int64(len(known)) + back[:-1], return_inverse=True)
-                a, b = number[pairs // len(known)], number[pairs % len(known)]
-                plain = lower[pairs % len(known)]
-                order = np.argsort(a, kind="stable")
-                chance = np.empty(len(pairs))
-                chance[order] = model.pair_chance(a[order], b[order], plain[order])
+                words = number[back[:-1]]
+                chance = model.word_chance(number)[back[:-1]]
+                context = np.concatenate((number[back[-1:]], words[:-1]))
+                for n in range(2, model.order + 1):
+                    found, chance = model.look_up(n, context, words, chance)
+                    context = _longer(found, first)
                 count = count[back[:-1]]
                 base = np.log10((count + 1) / (model.total + model.vocabulary + 1))
                 starts = first[:-1]
-                for column, values in zip(columns[1:], (count > 0, base, np.log10(chance)[where]), strict=True):
+                for column, values in zip(columns[1:], (count > 0, base, np.log10(chance)), strict=True):
                     column.append(np.add.reduceat(values, starts, dtype=column[0].dtype))
                 columns[0].append(np.diff(first))
             found = [pa.array(np.concatenate(x)) for x in columns]
