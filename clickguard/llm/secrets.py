@@ -3,13 +3,17 @@
 Assignments to names such as ``token``, access key ids and long hexadecimal strings are
 found by pattern. Other strings are candidates if they stand near a sensitive word. Each is
 judged by its novelty, the bytes it adds to the compressed text around it, under a
-dictionary of identifiers: words and names cost little, random keys nearly their full size.
+dictionary of identifiers: words and names cost little, random keys as much as any random
+string of their length and alphabet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,13 +26,19 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = re.compile(r"(?i)passw|secret|token|api_?key")
 KINDS = ("assign", "access", "hex", "novel")
 
-#: Words near which an unknown string may be a secret.
-SENSITIVE = re.compile(r"(?i)\b(?:auth\w*|bearer|credentials?|private|signing|signature|session|cookie|passphrase|pin|licen[cs]e[ _-]?key|access[ _-]?key|client[ _-]?id)\b")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Words near which an unknown string may be a secret. The names of assignments count within longer words too.
+SENSITIVE = re.compile(
+    r"(?i)password|passwd|secret|token|api[ _-]?key"
+    r"|(?<![^\W_])(?:auth[^\W_]*|bearer|credentials?|private|signing|signature|session|cookie|passphrase|pin|licen[cs]e[ _-]?key|access[ _-]?key|client[ _-]?id)(?![^\W_])"
+)
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
 REACH = 60
 CONTEXT = 200
-#: Random keys add 0.85 bytes or more for each character, long identifiers at most 0.81.
-NOVELTY = 0.84
+#: Random strings that a candidate is compared with, and how many standard deviations below their mean it may be.
+SAMPLES = 12
+SPREAD = 2.5
+#: Longer strings add little more than their entropy, whatever the text around them.
+LONG = 1_000
 #: Common parts of identifiers, to prime the compressor.
 IDENTIFIERS = (
     "accessAccountActionAddressApiAppArrayAuthBaseBearerBodyBufferBuildByteCacheCallbackClassClientCodeColumnCommonConfig"
@@ -54,6 +64,30 @@ class Novelty:
         whole = len(self.pack.compress(before + after + text[start:end].encode()))
         return (whole - len(self.pack.compress(before + after))) / (end - start)
 
+    def is_random(self, text: str, start: int, end: int) -> bool:
+        """Whether the span adds as much as random letters and digits of its alphabet would in its place."""
+        span = text[start:end]
+        letters = alphabet(span)
+        own, filled = self(text, start, end), sum(c.isalnum() for c in span)
+        if own < 0.97 * math.log2(len(letters)) / 8 * filled / len(span):
+            return False
+        if len(span) > LONG:
+            return True
+        draw, before, after = random.Random(len(span)), text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+        others = []
+        for _ in range(SAMPLES):
+            other = "".join(draw.choice(letters) if c.isalnum() else c for c in span)
+            others.append(self(before + other + after, len(before), len(before) + len(span)))
+        mean = sum(others) / SAMPLES
+        return own >= mean - SPREAD * max(1 / len(span), math.sqrt(sum((x - mean) ** 2 for x in others) / (SAMPLES - 1)))
+
+
+def alphabet(span: str) -> str:
+    """The letters and digits that a random string like this one is made of."""
+    kinds = [string.digits + "abcdef", string.digits + "ABCDEF", string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase]
+    own = {c for c in span if c.isalnum()}
+    return next((kind for kind in kinds if own <= set(kind)), string.digits + string.ascii_letters)
+
 
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` in characters, by start and then kind."""
@@ -69,7 +103,7 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
             if m.start() > word.end() + REACH:
                 break
             last = m.end()
-            if not any(a < m.end() and m.start() < b for a, b, _ in found) and novelty(text, *m.span()) >= NOVELTY:
+            if not any(a < m.end() and m.start() < b for a, b, _ in found) and novelty.is_random(text, *m.span()):
                 found.append((*m.span(), "novel"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
