@@ -3,11 +3,14 @@
 A detected entity is replaced by a surrogate that depends only on the key and the entity,
 so that it stays the same person, address or number in every document. Surrogates keep the
 format: punctuation, letter case, the country code of a phone number, the top-level domain
-of an address, and for names the script and the gender told by the form of address.
+of an address, and for names the script and the gender told by the form of address. Each
+part of a name has its own surrogate, so that full names and surnames agree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ from clickguard.session import materialize
 #: Forms of address by gender.
 MALE = "Mr|Sir|Herr|Monsieur|Señor|Sr|господин|г-н"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|г-жа"
+ADDRESS = rf"(?:{MALE}|{FEMALE})\.? "
+#: A part of a name, perhaps after initials. Another form of address begins another name.
+PART = rf"(?:\p{{Lu}}\. ?)*(?!(?:{MALE}|{FEMALE})(?!\p{{L}}))\p{{Lu}}(?:['’-]?\p{{L}})+"
 #: What is looked for, in order of precedence.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -23,11 +29,11 @@ KINDS = {
     "card": r"(?<![\w+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|\d{3}[.-](?=\d{3}[.-]\d{4}))\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
     "tax_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<![\p{{L}}\d])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+",
+    "name": rf"(?<![\p{{L}}\d]){ADDRESS}{PART}(?: {PART})*",
 }
 ANY = "|".join(KINDS.values())
 #: A text without any of these has no entity.
-HINT = rf"[@\d]|(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+HINT = rf"[@\d]|{ADDRESS}\p{{Lu}}"
 #: Parts of made-up names, one for each hexadecimal digit, and their endings for men and women.
 LATIN = "ba be bi bo da de di do la le li lo ma me mi mo".split()
 CYRILLIC = "ба бе би бо да де ди до ла ле ли ло ма ме ми мо".split()
@@ -35,7 +41,8 @@ ENDINGS = {("latin", False): "ren", ("latin", True): "rena", ("cyrillic", False)
 
 
 def _kind(value: Column) -> Column:
-    return F.coalesce(*[F.when(value.rlike(rf"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in KINDS.items()], F.lit("phone"))
+    patterns = KINDS | {"name": rf"{ADDRESS}\p{{L}}+"}
+    return F.coalesce(*[F.when(value.rlike(rf"^(?:{pattern})$"), F.lit(kind)) for kind, pattern in patterns.items()], F.lit("phone"))
 
 
 def canonical(value: Column) -> Column:
@@ -89,6 +96,29 @@ def _entities(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
 
 
+def _split(value: Column) -> Column:
+    """A value as pieces ``address, value, own``. A name is cut into its parts, which have surrogates of their ``own`` and
+    stand after the form of address, and what is between them; any other value is one piece."""
+    address = F.regexp_extract(value, rf"^{ADDRESS}(?=\p{{Lu}})", 0)
+    rest = F.regexp_extract_all(value.substr(F.length(address) + 1, F.length(value)), F.lit(r"\p{L}+|\P{L}+"), F.lit(0))
+    between = lambda x: F.struct(F.lit("").alias("address"), x.alias("value"), F.lit(False).alias("own"))
+    part = lambda x: F.struct(address.alias("address"), F.concat(address, x).alias("value"), F.lit(True).alias("own"))
+    names = F.transform(rest, lambda x: F.when(x.rlike(r"^\P{L}"), between(x)).otherwise(part(x)))
+    return F.when(address != "", names).otherwise(F.array(F.struct(F.lit("").alias("address"), value.alias("value"), F.lit(True).alias("own"))))
+
+
+def _parts(values: Column) -> Column:
+    """All that has a surrogate of its own."""
+    pieces = F.flatten(F.transform(values, _split))
+    return F.transform(F.filter(pieces, lambda x: x["own"]), lambda x: x["value"])
+
+
+def _replaced(value: Column, new: Callable[[Column], Column]) -> Column:
+    """The value with ``new`` applied to each of its parts."""
+    put = lambda x: F.when(x["own"], new(x["value"]).substr(F.length(x["address"]) + 1, F.lit(1 << 30))).otherwise(x["value"])
+    return F.concat(F.regexp_extract(value, rf"^{ADDRESS}(?=\p{{Lu}})", 0), F.array_join(F.transform(_split(value), put), ""))
+
+
 def redrawn(entities: DataFrame, key: str) -> DataFrame:
     """Entities whose first surrogate is taken, with the attempt that gives a free one.
 
@@ -115,21 +145,21 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     secret and the same for all data that refers to the same people.
     """
     docs = docs.drop("n_entities")
-    values = docs.select(F.explode(_entities(F.col("text"))).alias("value"))
+    values = docs.select(F.explode(_parts(_entities(F.col("text")))).alias("value"))
     again = materialize(redrawn(values, key), "redrawn")
     rows = docs.withColumn("_found", F.coalesce(_entities(F.col("text")), F.array().cast("array<string>")))
     if again.isEmpty():
         rows = rows.withColumn("_again", F.lit(None).cast("map<string,int>"))
     else:
         mark = F.xxhash64("text", F.crc32(F.col("text").cast("binary")))
-        found = docs.select(mark.alias("_mark"), F.explode(F.array_distinct(_entities(F.col("text")))).alias("value"))
+        found = docs.select(mark.alias("_mark"), F.explode(F.array_distinct(_parts(_entities(F.col("text"))))).alias("value"))
         found = found.distinct().withColumn("entity", canonical(F.col("value"))).join(again, "entity")
         found = found.select("_mark", "entity", "attempt").distinct().groupBy("_mark")
         found = materialize(found.agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_again")), "redrawn-by-text")
         rows = rows.withColumn("_mark", mark).join(found, "_mark", "left").drop("_mark")
     gaps = F.split("text", ANY)
     attempt = lambda value: F.coalesce(F.element_at("_again", canonical(value)), F.lit(0))
-    new = F.transform("_found", lambda value: surrogate(value, key, attempt(value)))
+    new = F.transform("_found", lambda value: _replaced(value, lambda part: surrogate(part, key, attempt(part))))
     text = F.array_join(F.flatten(F.transform(F.arrays_zip(gaps.alias("gap"), new.alias("new")), lambda x: F.array(x["gap"], F.coalesce(x["new"], F.lit(""))))), "")
     text = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
     return rows.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.size("_found").alias("n_entities"))

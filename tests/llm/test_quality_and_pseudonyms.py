@@ -56,6 +56,19 @@ def test_surrogates_keep_type_format_and_coreference(spark):
     assert got[3] == (None, 0) and got[4] == ("No data.", 0) and got[5] == ("", 0)
 
 
+def test_all_parts_of_a_name_are_replaced(spark):
+    """Made-up people."""
+    text = "Mrs Anna Schmidt met Ms Smith-Jones, Mr O'Brien and Mr. J. Miller. Mrs Schmidt, Frau Jones and Miss Anna left; Mr Miller Mrs Smith stayed. Sir I am"
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = pseudonymised(df, "test key").first()
+    assert row.n_entities == 9
+    assert not re.search("Anna|Schmidt|Smith|Jones|Brien|Miller", row.text)
+    new = r"([A-Z][a-z]+)"
+    form = f"Mrs {new} {new} met Ms {new}-{new}, Mr {new}'{new} and Mr. {new}. {new}. Mrs {new}, Frau {new} and Miss {new} left; Mr {new} Mrs {new} stayed. Sir I am"
+    anna, schmidt, smith, jones, _, _, _, miller, *again = re.fullmatch(form, row.text).groups()
+    assert again == [schmidt, jones, anna, miller, smith]
+
+
 def test_taken_surrogates_are_drawn_again(spark):
     """Made-up numbers of four digits: some of 400 draw the same digits, or those of another."""
     rows = [(f"+1 {i:04d}",) for i in range(400)]
