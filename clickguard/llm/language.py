@@ -27,7 +27,7 @@ _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample_rows`` bounds the labelled rows learned from, for each language, and
+    """``sample_rows`` bounds the different texts learned from, for each language, and
     ``sample_chars`` the length of a text that may be in the sample; predictions read all
     of every text. ``reject_rate`` is the share of known-language texts that may be rejected."""
 
@@ -149,10 +149,11 @@ def _calibrated(model: LanguageModel, texts: list[str], kinds: np.ndarray, rejec
 
 def fit(labelled: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Learn from rows ``text, lang``. Rows without either are left out. Of each language,
-    rows are drawn by a hash of their text, about ``sample_rows`` at most."""
+    different texts are drawn by their hash, about ``sample_rows`` at most."""
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     rows = rows.where(F.length("text") <= settings.sample_chars)
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         return train([], [], settings)
     chance = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(settings.sample_rows / n)) for lang, n in counts.items()])
