@@ -142,8 +142,7 @@ def _calibrated(model: LanguageModel, texts: list[str], kinds: np.ndarray, rejec
     loss = {s: -np.log(_softmax(s * scores)[np.arange(len(kinds)), kinds] + 1e-12).mean() for s in 2.0 ** np.arange(-4, 5, 0.5)}
     model.sharpness = float(min(loss, key=loss.get))
     chance = _softmax(model.sharpness * scores)
-    # No language can have a smaller best score than an even guess.
-    model.least_score = float(min(np.quantile(chance.max(axis=1), reject_rate), 1.5 / len(model.languages)))
+    model.least_score = float(np.quantile(chance.max(axis=1), reject_rate))
     return model
 
 
