@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontaminate, language, mixing, ngrams, pseudonyms, quality, secrets, sharding, warc
+from clickguard.llm import decontaminate, language, mixing, ngrams, part_codes, pseudonyms, quality, secrets, sharding, top_matches, warc
 from clickguard.llm import near_copies as copies
 from clickguard.session import materialize
 
@@ -84,3 +86,20 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ngrams.train(docs.where(~held_out))
     rows = docs.select("doc_id", held_out.alias("held_out"), F.lit(model.total).cast("long").alias("train_tokens"), "text")
     return ngrams.scored(rows, model)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of sixteen entries for each vector, with its error and that of all vectors of its label."""
+    codes, books = part_codes.part_codes(table(spark, data_dir, "embeddings"), keep=("label",))
+    totals = codes.groupBy("kept.label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return codes.join(totals, F.col("kept.label").eqNullSafe(totals["label"])).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth id."""
+    rows = table(spark, data_dir, "embeddings")
+    return top_matches.top_matches(rows, rows.where(F.col("vec_id") % 100 == 0))
