@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import decontaminate, language, mixing, ngrams, part_codes, pseudonyms, quality, secrets, sharding, top_matches, warc
+from clickguard.llm import decontaminate, language, mixing, ngrams, part_codes, pseudonyms, quality, secrets, sharding, token_alignment, top_matches, warc
 from clickguard.llm import near_copies as copies
 from clickguard.session import materialize
 
@@ -103,3 +104,11 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all vectors for every hundredth id."""
     rows = table(spark, data_dir, "embeddings")
     return top_matches.top_matches(rows, rows.where(F.col("vec_id") % 100 == 0))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a BPE of pieces align in each document. Their
+    files are in the folder ``tokenizers``, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    return token_alignment.token_alignment(table(spark, data_dir, "documents"), *files)
