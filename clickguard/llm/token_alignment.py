@@ -12,6 +12,7 @@ the measures of its texts, which are joined to the documents by a digest of the
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -29,8 +30,12 @@ from clickguard.llm.words import pieces
 from clickguard.session import materialize
 
 #: Bytes of text in a block, and in a call of a tokenizer.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 CALL_BYTES = 1 << 18
+#: Where a byte-level BPE splits a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of the longest text that the faster encoder takes; a million spaces end it.
+QUICK = 1 << 16
 SEPARATORS = (",", "|", ";")
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _TEXTS = "texts array<struct<key binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, numbers array<int>, times array<int>>>"
@@ -46,7 +51,11 @@ def byte_of() -> dict[str, int]:
 
 @dataclass
 class Tokenizers:
-    """A byte-level BPE (``tokenizers`` JSON) and a BPE of pieces (``sentencepiece`` model), as file contents."""
+    """A byte-level BPE (``tokenizers`` JSON) and a BPE of pieces (``sentencepiece`` model), as file contents.
+
+    Where the ids of the first one follow the order of its merges, they serve as ranks for
+    ``tiktoken``, which finds the same tokens several times faster.
+    """
 
     byte_level: str
     piece_model: bytes
@@ -63,6 +72,25 @@ class Tokenizers:
         found.encode_special_tokens = True
         return found
 
+    @cached_property
+    def quick(self):
+        """The encoder of ``a`` by ranks; null if the file describes another kind of tokenizer."""
+        from tiktoken import Encoding
+
+        file = json.loads(self.byte_level)
+        words, vocab, merges = file["pre_tokenizer"] or {}, file["model"]["vocab"], file["model"]["merges"]
+        joined = ["".join(x.split(" ") if isinstance(x, str) else x) for x in merges]
+        plain = words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words.get("add_prefix_space") and not file["normalizer"]
+        if not plain or [vocab[x] for x in joined] != list(range(256, 256 + len(joined))):
+            return None
+        ranks = {self.a_bytes[vocab[x]]: vocab[x] for x in [*byte_of(), *joined]}
+        return Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def a_ids(self, text: str) -> list[int]:
+        if self.quick and len(text) <= QUICK:
+            return self.quick.encode_ordinary(text)
+        return self.a.encode(text, add_special_tokens=False).ids
+
     @cached_property
     def b(self):
         from sentencepiece import SentencePieceProcessor
@@ -86,8 +114,8 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of both for each text after a space; none if the tokens of either don't spell it."""
-        ours = [x.ids for x in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
-        for text, a, b in zip(texts, ours, self.b.encode(texts, num_threads=1)):
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a = self.a_ids(" " + text)
             data = b" " + text.encode()
             same = b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b))
             yield (a, b) if same else ([], [])

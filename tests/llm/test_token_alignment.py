@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clickguard.llm.token_alignment import MEASURES, byte_of, token_alignment
+from clickguard.llm.token_alignment import MEASURES, QUICK, Tokenizers, byte_of, token_alignment
 
 TEXTS = [
     "Plain words, and again plain words.",
@@ -78,3 +79,12 @@ def test_a_table_without_texts(spark):
     docs = spark.createDataFrame([(1, None), (None, "")], "doc_id long, text string")
     assert {tuple(r)[1:] for r in token_alignment(docs, *files()).collect()} == {(0,) * 6 + ("",)}
     assert token_alignment(docs.where("false"), *files()).count() == 0
+
+
+def test_both_encoders_agree_on_all_characters():
+    tools = Tokenizers(Path(files()[0]).read_text(encoding="utf-8"), b"")
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f" a{c}1{c} " for c in characters[i : i + 997]) for i in range(0, len(characters), 997)]
+    texts += [" " * (QUICK - 1) + "x", "\n" * QUICK, "x" * QUICK]
+    assert all(tools.quick.encode_ordinary(text) == tools.a.encode(text, add_special_tokens=False).ids for text in texts)
+    assert tools.a_ids(" " * 1_000_000 + "x") == tools.a.encode(" " * 1_000_000 + "x").ids
