@@ -4,15 +4,17 @@ An entry lists an IP for ``ttl`` from its creation. Later hits inside a live
 entry neither extend it nor start another; the first hit at or after expiry
 starts the next entry. Replaying this over an IP's flagged times is a
 recurrence (each start depends on the previous one), which no window function
-or aggregate expresses. It runs as an ordered fold:
+or aggregate expresses. It runs over stretches of each IP's
+time, so that an IP that is flagged all the time is spread over many tasks:
 
-1. flagged (ip, time) rows are reduced to distinct seconds (a map-side partial
+1. flagged (ip, time) rows are reduced to distinct times (a map-side partial
    aggregate, so repeated hits of a hot IP collapse before the shuffle);
-2. the distinct rows are hash-partitioned by ip and sorted by (ip, time);
-3. ``mapInPandas`` walks each partition's Arrow batches in order, jumping from
-   one entry start to the next with a binary search. Only the current IP's
-   open entry is carried from batch to batch, so memory stays at one batch
-   however many times an IP was flagged.
+2. a stretch whose last hit may leave an entry open tells, for every hit that can be the
+   first to start an entry in it, which entry is open at its end. Only hits within one
+   lifetime of its start can be first, or else the next one, so this table is short;
+3. these tables are joined in order, which gives the entry open at the start of each stretch;
+4. each stretch is replayed by itself from there, and the hits of an entry that
+   spans two stretches are added up.
 
 Range lookups against stored entries (is a time inside any entry of the same
 IP?) are equi-joins on (ip, time bucket) plus the range condition: each entry
@@ -30,8 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.config import BlockPolicy
+from clickguard.session import materialize
 
-# The pandas step below travels to the Python workers by value, so the workers
+# The pandas steps below travel to the Python workers by value, so the workers
 # need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,44 +42,95 @@ _US = 1_000_000
 _ENTRY_PIECES = "ip string, start long, hits long"
 
 
-def _fold(ttl: int):
-    """Greedy replay over rows sorted by (ip, t), t distinct per ip, in microseconds."""
-
-    def fold(batches):
-        cur_ip, cur_start, cur_hits = None, 0, 0
+#: Lifetimes in a stretch.
+STRETCH = 36
+
+
+def _groups(batches):
+    """(ip, stretch, times in order) for rows sorted by these; a group may span batches."""
+    open_key, parts = None, []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ips, stretches, t = pdf["ip"].to_numpy(dtype=object), pdf["stretch"].to_numpy(), pdf["t"].to_numpy()
+        cuts = np.flatnonzero((ips[1:] != ips[:-1]) | (stretches[1:] != stretches[:-1])) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(t)]):
+            key = (ips[a], int(stretches[a]))
+            if key != open_key:
+                if parts:
+                    yield *open_key, np.concatenate(parts)
+                open_key, parts = key, []
+            parts.append(t[a:b])
+    if parts:
+        yield *open_key, np.concatenate(parts)
+
+
+def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=columns).astype({name: "int64" for name in columns if name != "ip"})
+
+
+def _passages(ttl: int, span: int):
+    """Per stretch, the entry open at its end for each hit that may start its first entry."""
+
+    def run(batches):
+        rows = []
+        for ip, stretch, t in _groups(batches):
+            if t[-1] + ttl <= (stretch + 1) * span:
+                continue  # nothing stays open
+            at = np.arange(min(len(t), np.searchsorted(t, stretch * span + ttl) + 1))
+            first = t[at]
+            while True:
+                following = np.searchsorted(t, t[at] + ttl)
+                if (following == len(t)).all():
+                    break
+                at = np.where(following < len(t), following, at)
+            rows += [(ip, stretch, int(a), int(b)) for a, b in zip(first, t[at])]
+            if len(rows) >= 10_000:
+                yield _frame(rows, ["ip", "stretch", "t", "last"])
+                rows = []
+        yield _frame(rows, ["ip", "stretch", "t", "last"])
+
+    return run
+
+
+def _openings(ttl: int, span: int):
+    """Per stretch, the start of the entry that is open when it begins, as a hit of that stretch."""
+
+    def run(batches):
+        ip, stretch, until, found = None, None, 0, None
         for pdf in batches:
-            if pdf.empty:
-                continue
-            ips = pdf["ip"].to_numpy(dtype=object)
-            t = pdf["t"].to_numpy(dtype=np.int64)
-            cuts = np.flatnonzero(ips[1:] != ips[:-1]) + 1
-            bounds = np.concatenate(([0], cuts, [len(t)]))
-            out_ip, out_start, out_hits = [], [], []
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                ip, seg = ips[a], t[a:b]
-                if ip != cur_ip:
-                    if cur_ip is not None:
-                        out_ip.append(cur_ip)
-                        out_start.append(cur_start)
-                        out_hits.append(cur_hits)
-                    cur_ip, cur_start, cur_hits = ip, int(seg[0]), 0
-                i, n = 0, len(seg)
-                while i < n:
-                    j = int(np.searchsorted(seg, cur_start + ttl, side="left"))
-                    if j > i:
-                        cur_hits += j - i
-                        i = j
-                    if i < n:
-                        out_ip.append(cur_ip)
-                        out_start.append(cur_start)
-                        out_hits.append(cur_hits)
-                        cur_start, cur_hits = int(seg[i]), 0
-            if out_ip:
-                yield pd.DataFrame({"ip": out_ip, "start": out_start, "hits": out_hits})
-        if cur_ip is not None:
-            yield pd.DataFrame({"ip": [cur_ip], "start": [cur_start], "hits": [cur_hits]})
-
-    return fold
+            rows = []
+            for row in pdf.itertuples(index=False):
+                if (row.ip, row.stretch) != (ip, stretch):
+                    follows = row.ip == ip and row.stretch == stretch + 1 and found is not None
+                    until = found + ttl if follows else row.t
+                    ip, stretch, found = row.ip, row.stretch, None
+                if found is None and row.t >= until:
+                    found = row.last
+                    if found + ttl > (stretch + 1) * span:
+                        rows.append((ip, stretch + 1, found))
+            yield _frame(rows, ["ip", "stretch", "t"])
+
+    return run
+
+
+def _replay(ttl: int, span: int):
+    """The entries of each stretch with their hits; a time before the stretch is the entry open at its start."""
+
+    def run(batches):
+        rows = []
+        for ip, stretch, t in _groups(batches):
+            i, carried = 0, int(t[0] < stretch * span)
+            while i < len(t):
+                j = int(np.searchsorted(t, t[i] + ttl))
+                rows.append((ip, int(t[i]), j - i - carried))
+                i, carried = j, 0
+            if len(rows) >= 10_000:
+                yield _frame(rows, ["ip", "start", "hits"])
+                rows = []
+        yield _frame(rows, ["ip", "start", "hits"])
+
+    return run
 
 
 def expiring_entries(
@@ -88,13 +142,21 @@ def expiring_entries(
     """Replay the blocklist over flagged times: one row per entry with
     ``ip, blocked_at, expires_at, hits`` (hits: distinct flagged times inside it)."""
     ttl = policy.ttl_s * _US
-    distinct_times = (
+    span = STRETCH * ttl
+    hits = (
         times.where(F.col(ip_col).isNotNull() & F.col(time_col).isNotNull())
         .select(F.col(ip_col).alias("ip"), F.unix_micros(F.col(time_col)).alias("t"))
         .distinct()
+        .select("ip", time_bucket(F.col("t"), span).alias("stretch"), "t")
+    )
+    hits = materialize(hits, "flagged-times")
+    keys = ["ip", "stretch"]
+    passages = hits.repartition(*keys).sortWithinPartitions(*keys, "t").mapInPandas(
+        _passages(ttl, span), "ip string, stretch long, t long, last long"
     )
-    ordered = distinct_times.repartition("ip").sortWithinPartitions("ip", "t")
-    pieces = ordered.mapInPandas(_fold(ttl), _ENTRY_PIECES)
+    opened = passages.repartition("ip").sortWithinPartitions(*keys, "t").mapInPandas(_openings(ttl, span), "ip string, stretch long, t long")
+    pieces = hits.unionByName(opened).repartition(*keys).sortWithinPartitions(*keys, "t").mapInPandas(_replay(ttl, span), _ENTRY_PIECES)
+    pieces = pieces.groupBy("ip", "start").agg(F.sum("hits").alias("hits"))
     return pieces.select(
         "ip",
         F.timestamp_micros(F.col("start")).alias("blocked_at"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, Limits, RuleSet
+from clickguard.operators.history import as_of
 from clickguard.operators.metrics import classify
 from clickguard.operators.metrics import window_metrics as metrics_of
 from clickguard.operators.windows import with_windows
@@ -42,6 +43,32 @@ def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rule-set sweep
 
 
+VERDICTS = ("bot", "human", "unsure")
+
+
+def review_history(reviews: DataFrame) -> DataFrame:
+    """One verdict per IP and review time; reviews of the same time that differ are 'unsure'."""
+    verdict = F.lower(F.trim("verdict"))
+    known = reviews.where(F.col("ip").isNotNull() & F.col("reviewed_at").isNotNull() & verdict.isin(*VERDICTS))
+    least, most = F.min(verdict), F.max(verdict)
+    return known.groupBy("ip", "reviewed_at").agg(F.when(least == most, least).otherwise("unsure").alias("verdict"))
+
+
+def reviewed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive event with the analyst verdict that was in force when it happened."""
+    events = archive.archive_events(spark, data_dir).select(*EVENT_KEY)
+    return as_of(events, review_history(read_table(spark, data_dir, "ip_reviews")), "reviewed_at")
+
+
+REVIEWED_EVENTS_SQL = f"""
+WITH h AS (SELECT ip, reviewed_at, lower(trim(verdict, ' ')) AS v FROM ip_reviews
+           WHERE lower(trim(verdict, ' ')) IN ('bot', 'human', 'unsure')),
+r AS (SELECT ip, reviewed_at, CASE WHEN min(v) = max(v) THEN min(v) ELSE 'unsure' END AS verdict FROM h GROUP BY ip, reviewed_at)
+SELECT e.ip, e.category_id, e.event_time, e.event_type, r.verdict, r.reviewed_at
+FROM ({archive.ARCHIVE_EVENTS_SQL}) e ASOF LEFT JOIN r ON e.ip = r.ip AND e.event_time >= r.reviewed_at
+"""
+
+
 def judged_windows(events: DataFrame, rule_sets: list[RuleSet]) -> tuple[DataFrame, DataFrame]:
     """Event keys in the windows of every rule set, and those windows with their verdicts.
 

@@ -10,18 +10,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.plans import archive
+from clickguard.config import DEFAULT
+from clickguard.operators.metrics import classify
+from clickguard.operators.tables import current_table, replace_table
+from clickguard.plans import archive, raw
 from clickguard.plans.reviews import FEATURES, held_out, ip_features
-from clickguard.session import materialize, read_table
+from clickguard.session import materialize, read_table, work_root
 
 INPUTS = ("one", *FEATURES)
 PENALTY = 0.005
 
 
 def ip_inputs(events: DataFrame) -> DataFrame:
-    """The model's inputs for each IP, and whether its reviews are held out."""
+    """The model's inputs for each IP, whether its reviews are held out, and whether a window of it is a bot."""
     logs = [F.log1p(F.coalesce(F.col(name), F.lit(0.0))).alias(name) for name in FEATURES]
-    return ip_features(events).select("ip", F.lit(1.0).alias("one"), *logs, held_out(F.col("ip")).alias("held_out"))
+    # A rule fires in some window exactly when it fires for the peak of its metric.
+    peaks = ip_features(events).withColumns({"amount": F.col(FEATURES[0]), "rate": F.col(FEATURES[1]), "categories": F.col(FEATURES[2])})
+    judged = classify(peaks, DEFAULT.limits, with_flags=False)
+    return judged.select(
+        "ip", F.lit(1.0).alias("one"), *logs, held_out(F.col("ip")).alias("held_out"), F.col("is_bot").alias("flagged")
+    )
 
 
 def score(weights: np.ndarray) -> Column:
@@ -81,18 +89,47 @@ def review_examples(inputs: DataFrame, reviews: DataFrame) -> DataFrame:
     return decisive.join(inputs, "ip").groupBy(*INPUTS, "bot", "held_out").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def score_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every IP of the archive with its score, by a model fitted to the reviews that aren't held out.
+def model_folder(spark: SparkSession) -> str:
+    """Where the weights are kept, as a versioned table: the newest complete version is the model in use."""
+    return f"{work_root(spark)}/ip-model"
+
 
-    The weights and the count of held-out reviews that a score above 0.5 gets right are
-    written as tables in the work folder.
+def train(spark: SparkSession, data_dir: str, inputs: DataFrame, folder: str) -> None:
+    """Fit the weights to the reviewed IPs among ``inputs`` and store them as the model in ``folder``.
+
+    The count of held-out reviews that a score above 0.5 gets right is stored with them.
     """
-    inputs = materialize(ip_inputs(archive.archive_events(spark, data_dir)), "ip-inputs")
     examples = materialize(review_examples(inputs, read_table(spark, data_dir, "ip_reviews")), "ip-examples")
     weights = fit(examples.where("not held_out"))
-    materialize(spark.createDataFrame([(n, float(w)) for n, w in zip(INPUTS, weights)], "input string, weight double"), "ip-weights")
     right = (score(weights) > 0.5) == (F.col("bot") == 1)
-    materialize(examples.where("held_out").agg(
-        F.sum("copies").alias("reviews"), F.sum(F.when(right, F.col("copies")).otherwise(0)).alias("right")
-    ), "ip-model-check")
-    return inputs.select("ip", score(weights).alias("score"), "held_out")
+    check = examples.where("held_out").agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("held_out_reviews"),
+        F.coalesce(F.sum(F.when(right, F.col("copies")).otherwise(0)), F.lit(0)).alias("right"),
+    )
+    rows = spark.createDataFrame([(name, float(weight)) for name, weight in zip(INPUTS, weights)], "input string, weight double")
+    replace_table(rows.crossJoin(check), folder)
+
+
+def stored_weights(spark: SparkSession, folder: str) -> np.ndarray:
+    """The weights of the model in ``folder``, in the order of ``INPUTS``."""
+    found = {row.input: row.weight for row in current_table(spark, folder).collect()}
+    return np.array([found[name] for name in INPUTS])
+
+
+def score_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every IP of the archive with its score, by a model fitted to the reviews that aren't held out."""
+    inputs = materialize(ip_inputs(archive.archive_events(spark, data_dir)), "ip-inputs")
+    train(spark, data_dir, inputs, model_folder(spark))
+    return inputs.select("ip", score(stored_weights(spark, model_folder(spark))).alias("score"), "held_out")
+
+
+def score_traffic(events: DataFrame, folder: str) -> DataFrame:
+    """The IPs of ``events`` scored by the stored model alone, without archive or reviews."""
+    weights = stored_weights(events.sparkSession, folder)
+    return ip_inputs(events).select("ip", score(weights).alias("score"), "flagged")
+
+
+def score_new_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every IP of the raw feed scored by the model that is learned from the archive."""
+    train(spark, data_dir, ip_inputs(archive.archive_events(spark, data_dir)), model_folder(spark))
+    return score_traffic(raw.raw_events(spark, data_dir), model_folder(spark))

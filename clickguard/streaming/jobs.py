@@ -1,4 +1,4 @@
-"""Streaming detectors, ingest and watermark reports.
+"""Streaming detectors and ingest.
 
 ``ingest_raw_records``   typed events and a quarantine, per micro-batch.
 ``CountingSink``         band and arrival detectors: group counts per batch,
@@ -9,8 +9,6 @@
                          window aggregation that re-emits a window with its
                          member keys whenever it changes; labels are upserted
                          per (event key, window), the latest emission winning.
-``LateDropSink``         which events a one-minute watermark drops from closed
-                         windows.
 
 Every stream runs with a checkpoint (resume after a stop) and writes each
 micro-batch to its own ``batch_id=<n>`` folder with overwrite (a replayed batch
@@ -370,65 +368,6 @@ def run_rules(
     return sink
 
 
-# ---------------------------------------------------------------- watermark drops
-
-_DROP = T.StructType(
-    [
-        T.StructField("record_id", T.LongType()),
-        T.StructField("ip", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("watermark", T.TimestampType()),
-    ]
-)
-_MAX = T.StructType([T.StructField("max_event_time", T.TimestampType())])
-
-
-@dataclass
-class LateDropSink:
-    """Per batch, the (event, window) memberships a watermarked window aggregation
-    drops as late: the window's end is at or before the watermark that Spark
-    applies to late rows in batch N. That watermark is the one set at batch N-1,
-    from the greatest event time of the batches before N-1, minus the delay (the
-    current batch's watermark only evicts state). Stateless streams have no
-    empty batches, so batch ids here count data batches."""
-
-    out_dir: str
-    rules: RuleSet = DEFAULT
-
-    def path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = valid_events(parse_records(batch)).persist()
-        try:
-            seen = read_batches(spark, self.path("maxima"), _MAX, before=batch_id - 1).agg(
-                F.max("max_event_time").alias("m")
-            ).first()["m"]
-            write_batch(events.agg(F.max("event_time").alias("max_event_time")), self.path("maxima"), batch_id)
-            if seen is None:
-                write_batch(spark.createDataFrame([], _DROP), self.path("drops"), batch_id)
-                return
-            delay = F.make_interval(secs=F.lit(self.rules.windows.watermark_s))
-            wm = F.lit(seen).cast("timestamp") - delay
-            windowed = with_windows(events, self.rules.windows).withColumn("watermark", wm)
-            drops = windowed.where(F.col("window_end") <= F.col("watermark"))
-            write_batch(drops.select(*[f.name for f in _DROP.fields]), self.path("drops"), batch_id)
-        finally:
-            events.unpersist()
-
-    def drops(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path("drops"), _DROP)
-
-
-def run_late_drops(spark: SparkSession, source: DataFrame, out_dir: str) -> LateDropSink:
-    sink = LateDropSink(out_dir)
-    run_available(source, sink, f"{out_dir}/_checkpoint")
-    return sink
-
-
 # ---------------------------------------------------------------- queries over a data folder
 
 
@@ -466,9 +405,3 @@ def stream_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocklist entries the rules stream made, clocked by batch time."""
     sink = run_rules(spark, record_stream(spark, data_dir), fresh_dir(spark, "rules-stream"))
     return sink.blocklist(spark)
-
-
-def stream_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events a one-minute watermark drops from closed windows, per batch."""
-    sink = run_late_drops(spark, record_stream(spark, data_dir), fresh_dir(spark, "late-drops"))
-    return sink.drops(spark)

@@ -49,6 +49,15 @@ def test_random_histories_match_replay(spark, batch_rows):
     assert _entries(spark, rows, 600, batch_rows) == sorted(want)
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 5])
+def test_an_ip_that_is_always_flagged_is_replayed_in_stretches(spark, monkeypatch, stretch):
+    monkeypatch.setattr("clickguard.operators.blocklist.STRETCH", stretch)
+    rng = random.Random(stretch)
+    times = {ip: sorted(rng.sample(range(9_000), count)) for ip, count in (("all", 4_000), ("some", 90), ("few", 9))}
+    want = [(ip, s, s + 60, h) for ip, seconds in times.items() for s, h in bruteforce.expiring_entries(seconds, 60)]
+    assert _entries(spark, [(ip, t) for ip, seconds in times.items() for t in seconds], 60, 100) == sorted(want)
+
+
 def test_intervals_cover_all_flagged_times(spark, odd_dir):
     flagged = B.flagged_times(spark, odd_dir)
     entries = B.replayed_entries(spark, odd_dir)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickguard.plans import reviews
+from tests.compare import assert_same
 
 
 def test_review_agreement_counts_each_decided_ip_once(spark, odd_dir):
@@ -87,3 +88,8 @@ def test_stored_sets_are_scored_on_their_own_windows(spark, odd_dir):
     for rules in reviews.archive.rule_set_rows(spark, odd_dir):
         bots = reviews.archive.flag_summary(events, rules.windows, rules.limits).where("bot_windows > 0")
         assert bots.join(reviewed, "ip").count() == flagged[rules.name]
+
+
+def test_reviews_in_force_match_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_same(reviews.reviewed_events(spark, folder), folder, reviews.REVIEWED_EVENTS_SQL)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickguard.plans import jobs, raw
 from clickguard.streaming import jobs as S
+from clickguard.streaming.late import run_late_drops
 from clickguard.streaming.sources import record_stream
 
 T0 = 1704067200
@@ -125,7 +126,7 @@ def test_update_mode_and_late_rows(spark, scratch):
         (2, "b", 900, 2), (2, "b", 1200, 2),
         (3, "c", 900, 1),
     }
-    drops = S.run_late_drops(spark, _source(spark, feed), os.path.join(scratch, "drops")).drops(spark)
+    drops = run_late_drops(spark, _source(spark, feed), os.path.join(scratch, "drops")).drops(spark)
     got = {(r["ip"], r["end"] - T0) for r in drops.select("ip", F.unix_seconds("window_end").alias("end")).collect()}
     assert got == {("a", 300), ("a", 600), ("c", 600)}
 
@@ -187,12 +188,29 @@ def test_late_rows_follow_the_previous_batch_watermark(spark, scratch):
     sink = S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"))
     emitted_ips = {r["ip"] for r in sink.verdicts(spark).collect()}
     assert emitted_ips == {"a", "b", "c"}
-    drops = S.run_late_drops(spark, _source(spark, feed), os.path.join(scratch, "drops")).drops(spark)
+    drops = run_late_drops(spark, _source(spark, feed), os.path.join(scratch, "drops")).drops(spark)
     assert {(r["ip"], r["end"] - T0) for r in drops.select("ip", F.unix_seconds("window_end").alias("end")).collect()} == {
         ("d", 1500), ("d", 1800)
     }
 
 
+def test_dropped_and_counted_events_are_all_events(spark, small_dir, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    parts = _split_feed(small_dir, 5)
+    _drop_files(feed, parts[:3])
+    out = os.path.join(scratch, "drops")
+    run_late_drops(spark, _source(spark, feed), out)
+    _drop_files(feed, parts[3:], first_index=3)
+    sink = run_late_drops(spark, _source(spark, feed), out)
+    dropped, counted = sink.drops(spark), sink.counted(spark)
+    assert dropped.count() > 0
+    both = dropped.groupBy("ip", "window_start", "window_end").agg(F.count(F.lit(1)).alias("amount")).unionByName(counted)
+    found = both.groupBy("ip", "window_start", "window_end").agg(F.sum("amount").alias("amount"))
+    want = raw.raw_window_verdicts(spark, small_dir).select("ip", "window_start", "window_end", "amount")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_fan_out_feeds_every_sink_once(spark, scratch):
     seen = []
     sink = S.fan_out(lambda df, b: seen.append(("a", b, df.count())), lambda df, b: seen.append(("b", b, df.count())))
