@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickguard.plans import archive, blocklist, comparison, jobs, quality, raw, reviews, scores, sketches, store, traffic
+from clickguard.plans import archive, blocklist, clicks, comparison, jobs, quality, raw, reviews, scores, sketches, store, traffic
 from clickguard.streaming import jobs as streams
-from clickguard.streaming import late
+from clickguard.streaming import guard, late
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (archive, blocklist, comparison, jobs, quality, raw, reviews, scores, sketches, store, traffic, streams, late)
+MODULES = (archive, blocklist, clicks, comparison, jobs, quality, raw, reviews, scores, sketches, store, traffic, streams, guard, late)
 
 
 def queries() -> dict[str, Query]:
