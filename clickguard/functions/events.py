@@ -56,17 +56,27 @@ def wire_values(cleaned: Column, wire: Column) -> Column:
     Each field's JSON type and value is read once here; ``event_fields`` works on the results.
     """
     ut, cat, ip, typ = (wire[name] for name in WIRE_FIELDS)
+    # Read as text, a number keeps its digits as they were written. Few records need this second parse.
+    written = F.from_json(cleaned, "ip STRING, type STRING", _JSON_OPTIONS)
     return F.struct(
         (cleaned.isNull() | (cleaned == "")).alias("_empty"),
         (wire.isNull() | wire[_CORRUPT].isNotNull()).alias("_corrupt"),
         *[F.coalesce(F.schema_of_variant(wire[name]), F.lit(_ABSENT)).alias(f"_{name}_kind") for name in WIRE_FIELDS],
         F.try_variant_get(ut, "$", "decimal(38,18)").alias("_seconds"),
         F.try_variant_get(cat, "$", "bigint").alias("_category"),
-        F.try_variant_get(ip, "$", "string").alias("_ip"),
-        F.try_variant_get(typ, "$", "string").alias("_type"),
+        _text(ip, written["ip"], cleaned, "ip").alias("_ip"),
+        _text(typ, written["type"], cleaned, "type").alias("_type"),
     )
 
 
+def _text(value: Column, written: Column, cleaned: Column, name: str) -> Column:
+    """The text of a JSON string or number: an integer as written, any other number as its double value."""
+    minus_zero = (written == "0") & cleaned.rlike(rf'"{name}"\s*:\s*-0\s*[,}}]')  # the parser drops this sign
+    integer = F.when(minus_zero, "-0").otherwise(written)
+    number = F.when(written.rlike(r"^-?[0-9]+\z"), integer).otherwise(written.cast("double").cast("string"))
+    return F.when(_is_number(F.schema_of_variant(value)), number).otherwise(F.try_variant_get(value, "$", "string"))
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMERIC) | kind.startswith("DECIMAL")
 

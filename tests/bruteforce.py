@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 END_OF_9999 = 253402300800
@@ -35,7 +36,12 @@ def _is_number(v):
 def _as_text(v):
     if isinstance(v, str):
         return v
-    return str(v)
+    if isinstance(v, int) or v == 0 or 1e-3 <= abs(v) < 1e7:
+        return str(v)
+    # Spark writes other doubles as a number below 10 and a power of ten.
+    sign, digits, exponent = Decimal(repr(v)).normalize().as_tuple()
+    first, *rest = map(str, digits)
+    return f"{'-' * sign}{first}.{''.join(rest) or 0}E{exponent + len(rest)}"
 
 
 def parse(value):

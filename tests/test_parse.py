@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickguard.functions.text import clean_payload
-from clickguard.operators.parse import parse_records, strict_events
+from clickguard.operators.parse import parse_events, parse_records, strict_events
 from clickguard.plans import raw
 from tests import bruteforce
 
@@ -104,3 +104,13 @@ def test_a_final_newline_is_part_of_the_text(spark):
     got = df.select(time_style(F.col("t")), spool_name_ok(F.col("f"))).collect()
     assert [tuple(r) for r in got] == [(None, False), ("epoch", True)]
     assert df.select(parse_time_text(F.col("t"))).first()[0] is None
+
+
+@pytest.mark.parametrize("written,text", [
+    ("7", "7"), ("-0", "-0"), ("123456789012345678901234567890", "123456789012345678901234567890"), ("7.0", "7.0"), ("7.50", "7.5"),
+    ("1e3", "1000.0"), ("-0.0", "-0.0"), ("1.123456789012345678", "1.1234567890123457"), ("100.0", "100.0"),
+])
+def test_numbers_as_text(spark, written, text):
+    line = f'{{"unix_time": 1, "category_id": 1, "ip": {written}, "type": {written}}}'
+    records = spark.createDataFrame([(1, line)], "record_id long, value string").withColumn("broker_time", F.current_timestamp())
+    assert [(r.ip, r.event_type) for r in parse_events(records).collect()] == [(text, text)]

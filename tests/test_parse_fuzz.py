@@ -54,14 +54,6 @@ def test_random_lines(spark):
     diffs = [
         (lines[i], got[i], want)
         for i, want in ((i, bruteforce.parse(lines[i])) for i in range(len(lines)))
-        if got[i] != want and not _fraction_text_only(got[i], want)
+        if got[i] != want
     ]
     assert not diffs, diffs[:5]
-
-
-def _fraction_text_only(got, want):
-    """An ip or type given as a JSON number with a fraction has no single text form
-    (3101.0 may read back as 3101); such rows are compared without that text."""
-    if got[:3] != want[:3]:
-        return False
-    return all(g == w or (isinstance(w, str) and w.endswith(".0") and g == w[:-2]) for g, w in zip(got[3:], want[3:]))
