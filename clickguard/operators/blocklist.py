@@ -75,8 +75,6 @@ def _passages(ttl: int, span: int):
     def run(batches):
         rows = []
         for ip, stretch, t in _groups(batches):
-            if t[-1] + ttl <= (stretch + 1) * span:
-                continue  # nothing stays open
             at = np.arange(min(len(t), np.searchsorted(t, stretch * span + ttl) + 1))
             first = t[at]
             while True:
@@ -151,7 +149,8 @@ def expiring_entries(
     )
     hits = materialize(hits, "flagged-times")
     keys = ["ip", "stretch"]
-    passages = hits.repartition(*keys).sortWithinPartitions(*keys, "t").mapInPandas(
+    left_open = hits.groupBy(*keys).agg(F.max("t").alias("last")).where((F.col("last") + ttl) > (F.col("stretch") + 1) * span)
+    passages = hits.join(left_open.select(*keys), keys, "left_semi").repartition(*keys).sortWithinPartitions(*keys, "t").mapInPandas(
         _passages(ttl, span), "ip string, stretch long, t long, last long"
     )
     opened = passages.repartition("ip").sortWithinPartitions(*keys, "t").mapInPandas(_openings(ttl, span), "ip string, stretch long, t long")
