@@ -21,15 +21,16 @@ MALE = "Mr|Sir|Herr|Monsieur|Señor|Sr|господин|г-н"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|г-жа"
 ADDRESS = rf"(?:{MALE}|{FEMALE})\.? "
 #: A part of a name, perhaps after initials. Another form of address begins another name.
-PART = rf"(?:\p{{Lu}}\. ?)*(?!(?:{MALE}|{FEMALE})(?!\p{{L}}))\p{{Lu}}(?:['’-]?\p{{L}})+"
-#: What is looked for, in order of precedence.
+PART = rf"(?:\p{{Lu}}\. ?)*+(?!(?:{MALE}|{FEMALE})(?!\p{{L}}))\p{{Lu}}(?:['’-]?\p{{L}})++"
+#: What is looked for, in order of precedence. Groups repeat without going back (``*+``, ``++``), which
+#: takes no stack, so that values may have any length.
 KINDS = {
-    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)++",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w+])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|\d{3}[.-](?=\d{3}[.-]\d{4}))\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
     "tax_number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<![\p{{L}}\d]){ADDRESS}{PART}(?: {PART})*",
+    "name": rf"(?<![\p{{L}}\d]){ADDRESS}{PART}(?: {PART})*+",
 }
 ANY = "|".join(KINDS.values())
 #: A text without any of these has no entity.
@@ -37,6 +38,8 @@ HINT = rf"[@\d]|{ADDRESS}\p{{Lu}}"
 #: Parts of made-up names, one for each hexadecimal digit, and their endings for men and women.
 LATIN = "ba be bi bo da de di do la le li lo ma me mi mo".split()
 CYRILLIC = "ба бе би бо да де ди до ла ле ли ло ма ме ми мо".split()
+#: Draws of one format before it is widened.
+ATTEMPTS = 4
 ENDINGS = {("latin", False): "ren", ("latin", True): "rena", ("cyrillic", False): "ов", ("cyrillic", True): "ова"}
 
 
@@ -67,15 +70,16 @@ def _filled(value: Column, digest: Column) -> Column:
     return F.aggregate(F.split(value, ""), F.struct(F.lit(0).alias("i"), F.lit("").alias("out")), step, lambda state: state["out"])
 
 
-def _name(value: Column, digest: Column) -> Column:
+def _name(value: Column, digest: Column, wider: Column) -> Column:
     name = F.regexp_extract(value, r"\p{L}+$", 0)
     cyrillic = name.rlike(r"\p{IsCyrillic}")
     female = value.rlike(rf"^(?:{FEMALE})\b")
 
     def made(script: str, parts: list[str]) -> Column:
-        place = lambda k: F.conv(digest.substr(F.lit(k), F.lit(1)), 16, 10).cast("int") + 1
+        place = lambda k: F.conv(digest.substr(k, F.lit(1)), 16, 10).cast("int") + 1
         end = F.when(female, ENDINGS[script, True]).otherwise(ENDINGS[script, False])
-        return F.concat(*[F.element_at(F.array(*map(F.lit, parts)), place(k)) for k in range(1, 6)], end)
+        chosen = F.transform(F.sequence(F.lit(1), 5 + wider), lambda k: F.element_at(F.array(*map(F.lit, parts)), place(k)))
+        return F.concat(F.array_join(chosen, ""), end)
 
     new = F.initcap(F.when(cyrillic, made("cyrillic", CYRILLIC)).otherwise(made("latin", LATIN)))
     new = F.when((name == F.upper(name)) & (F.length(name) > 1), F.upper(new)).otherwise(new)
@@ -83,13 +87,21 @@ def _name(value: Column, digest: Column) -> Column:
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity; each attempt gives another one."""
+    """The replacement of an entity; each attempt gives another one.
+
+    A short value has few surrogates of its format. So every few attempts, one more letter, digit or part of a name
+    is added, and a free surrogate is found however many entities there are.
+    """
+    wider = F.least(F.floor(attempt / ATTEMPTS), F.lit(100)).cast("int")
     kind, digest = _kind(value), F.sha2(F.concat_ws("|", F.lit(key), canonical(value), attempt.cast("string")), 512)
     octets = [(F.conv(digest.substr(F.lit(k), F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string") for k in (1, 5, 9, 13)]
     kept = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)).otherwise(F.lit(""))
     domain = F.when(kind == "email", F.regexp_extract(value, r"\.[\w-]+$", 0)).otherwise(F.lit(""))
     middle = value.substr(F.length(kept) + 1, F.length(value) - F.length(kept) - F.length(domain))
-    return F.when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "name", _name(value, digest)).otherwise(F.concat(kept, _filled(middle, digest), domain))
+    return F.when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "name", _name(value, digest, wider)).otherwise(
+        F.concat(kept, F.when(kind == "email", _filled(F.repeat(F.lit("a"), wider), F.reverse(digest))).otherwise(""), _filled(middle, digest),
+                 F.when(kind != "email", _filled(F.repeat(F.lit("0"), wider), F.reverse(digest))).otherwise(""), domain)
+    )
 
 
 def _entities(text: Column) -> Column:
@@ -142,7 +154,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_entities``, how many there were.
 
     Null texts stay null and have none. A column ``n_entities`` is replaced. The key must stay
-    secret and the same for all data that refers to the same people.
+    secret and the same for all data that refers to the same people. Names in Latin and Cyrillic
+    keep their script; those in other scripts get Latin surrogates. Texts and values may have any length.
     """
     docs = docs.drop("n_entities")
     values = docs.select(F.explode(_parts(_entities(F.col("text")))).alias("value"))

@@ -32,6 +32,8 @@ SENSITIVE = re.compile(
     r"|(?<![^\W_])(?:auth[^\W_]*|bearer|credentials?|private|signing|signature|session|cookie|passphrase|pin|licen[cs]e[ _-]?key|access[ _-]?key|client[ _-]?id)(?![^\W_])"
 )
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Where a run of characters begins that is long enough for one.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_-]{16})")
 REACH = 60
 CONTEXT = 200
 #: Random strings that a candidate is compared with, and how many standard deviations below their mean it may be.
@@ -97,14 +99,17 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    last = 0
+    covered = bytearray(len(text)) if found else b""
+    for start, end, _ in found:
+        covered[start:end] = b"\1" * (end - start)
+    last = 0  # each part of the text is searched once, however many sensitive words stand near it
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(last, word.start() - REACH)):
-            if m.start() > word.end() + REACH:
-                break
-            last = m.end()
-            if not any(a < m.end() and m.start() < b for a, b, _ in found) and novelty.is_random(text, *m.span()):
+        reach = word.end() + REACH + 1
+        for run in RUN.finditer(text, max(last, word.start() - REACH), reach + 15):
+            m = CANDIDATE.match(text, run.start())
+            if m and covered.find(1, *m.span()) < 0 and novelty.is_random(text, *m.span()):
                 found.append((*m.span(), "novel"))
+        last = max(last, reach)
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
@@ -132,7 +137,7 @@ def secrets(docs: DataFrame) -> DataFrame:
     (characters, end exclusive), and ``base_sha256``, a digest of the spans found by pattern.
 
     Spans of different patterns may overlap; novel strings never overlap another. Null texts
-    count as empty. Other columns are not read.
+    count as empty. Other columns are not read. The time for a text grows with its length.
     """
     schema = "doc_id long, n_assign long, n_access long, n_hex long, n_novel long, base_sha256 string, spans string"
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(_scan, schema)

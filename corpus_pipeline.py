@@ -25,13 +25,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies, and one row of each ``doc_id``."""
+    """Keep one document of each group of near-copies. Rows are told apart by where they are
+    stored, so different texts under one ``doc_id`` both stay."""
     _, placed = with_place(docs)
-    own = F.coalesce(F.col("doc_id").cast("long"), -1 - F.pmod(F.xxhash64(*PLACE), F.lit(1 << 62)))
-    groups = near_copies.near_copies(placed.select(own.alias("doc_id"), "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    first = placed.select(own.alias("_id"), F.struct(*PLACE).alias("_at")).join(kept, "_id").groupBy("_id").agg(F.min("_at").alias("_at"))
-    return placed.join(first.select("_at.*"), PLACE, "left_semi").drop(*PLACE)
+    placed = placed.withColumn("_id", F.xxhash64(*PLACE))
+    groups = near_copies.near_copies(placed.select(F.col("_id").alias("doc_id"), "text"))
+    return placed.join(groups.where("kept").select(F.col("doc_id").alias("_id")), "_id", "left_semi").drop("_id", *PLACE)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,3 +46,10 @@ def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     assert pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_different_texts_under_one_id_both_stay(spark, tmp_path):
+    texts = [" ".join(random.Random(i).choices(["red", "green", "blue", "grey", "pink"], k=40)) for i in range(3)]
+    spark.createDataFrame([(1, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[2])], "doc_id long, text string").write.parquet(f"{tmp_path}/d")
+    kept = pipeline.one_of_each(spark, spark.read.parquet(f"{tmp_path}/d"), "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)

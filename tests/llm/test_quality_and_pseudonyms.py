@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import string
+
+import pytest
 
 from clickguard.llm.pseudonyms import canonical, pseudonymised, redrawn
 from clickguard.llm.quality import POLICIES, ablations, judged, ledger
@@ -80,3 +83,19 @@ def test_taken_surrogates_are_drawn_again(spark):
     assert len(set(new)) == len(rows)
     assert not {x.removeprefix("Call ") for x in new} & {r[0] for r in rows}
     assert values.select(canonical(F.col("value"))).distinct().count() == len(rows)
+
+
+@pytest.mark.parametrize("text", ["Mr " + "Ab " * 100_000, "Mr A" + "b" * 100_000, "x@y" + ".de" * 10_000])
+def test_values_of_any_length_are_replaced(spark, text):
+    # Made-up personal data for the test.
+    row = pseudonymised(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    assert row.n_entities == 1 and row.text != text
+
+
+def test_a_format_is_widened_when_its_surrogates_run_out(spark):
+    # Made-up addresses for the test: all that have one letter on each side.
+    texts = [f"{a}@{b}.de" for a in string.ascii_lowercase for b in string.ascii_lowercase]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    new = [row.text for row in pseudonymised(docs, "key").collect()]
+    assert len(set(new)) == len(texts) and not set(new) & set(texts)
+    assert pseudonymised(docs.where("false"), "key").count() == 0
