@@ -55,21 +55,35 @@ def canonical(value: Column) -> Column:
     return F.concat_ws(":", kind, plain.when(kind == "name", F.lower(F.regexp_extract(value, r"\p{L}+$", 0))).otherwise(F.lower(value)))
 
 
-def _filled(value: Column, digest: Column) -> Column:
-    """Digits and letters replaced by those of the digest; all else stays."""
-    digits = F.translate(digest, "abcdef", "728391")
-    letters = F.translate(digest, "0123456789abcdef", "klmnprstuvabcdef")
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, not again for each element of a list inside."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _drawn(char: Column, digest: Column, at: Column) -> Column:
+    """A character of the same kind as ``char``, by place ``at`` of the digest; other characters stay."""
+    digit = F.translate(digest, "abcdef", "728391").substr(at, F.lit(1))
+    letter = F.translate(digest, "0123456789abcdef", "klmnprstuvabcdef").substr(at, F.lit(1))
+    return F.when(char.rlike(r"\d"), digit).when(char.rlike("[a-z]"), letter).when(char.rlike("[A-Z]"), F.upper(letter)).otherwise(char)
+
+
+def _digits(value: Column, digest: Column) -> Column:
+    """A number with other digits. They depend on the digits before them alone, so that a number
+    written in two ways has one surrogate."""
 
     def step(state: Column, char: Column) -> Column:
-        at = F.pmod(state["i"], F.lit(128)) + 1
-        put = F.when(char.rlike(r"\d"), digits.substr(at, F.lit(1))).when(char.rlike("[a-z]"), letters.substr(at, F.lit(1)))
-        put = put.when(char.rlike("[A-Z]"), F.upper(letters.substr(at, F.lit(1)))).otherwise(char)
+        put = _drawn(char, digest, F.pmod(state["i"], F.lit(128)) + 1)
         moved = F.when(char.rlike("[0-9A-Za-z]"), state["i"] + 1).otherwise(state["i"])
         return F.struct(moved.alias("i"), F.concat(state["out"], put).alias("out"))
 
     return F.aggregate(F.split(value, ""), F.struct(F.lit(0).alias("i"), F.lit("").alias("out")), step, lambda state: state["out"])
 
 
+def _letters(value: Column, digest: Column) -> Column:
+    """An address with other letters and digits, in time that grows with its length."""
+    return F.array_join(F.transform(F.split(value, ""), lambda char, i: _drawn(char, digest, F.pmod(i, F.lit(128)) + 1)), "")
+
+
 def _name(value: Column, digest: Column, wider: Column) -> Column:
     name = F.regexp_extract(value, r"\p{L}+$", 0)
     cyrillic = name.rlike(r"\p{IsCyrillic}")
@@ -93,15 +107,18 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     is added, and a free surrogate is found however many entities there are.
     """
     wider = F.least(F.floor(attempt / ATTEMPTS), F.lit(100)).cast("int")
-    kind, digest = _kind(value), F.sha2(F.concat_ws("|", F.lit(key), canonical(value), attempt.cast("string")), 512)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), canonical(value), attempt.cast("string")), 512)
+    return _once(F.struct(_kind(value).alias("kind"), digest.alias("digest")), lambda known: _made(value, known["kind"], known["digest"], wider))
+
+
+def _made(value: Column, kind: Column, digest: Column, wider: Column) -> Column:
     octets = [(F.conv(digest.substr(F.lit(k), F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string") for k in (1, 5, 9, 13)]
     kept = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)).otherwise(F.lit(""))
-    domain = F.when(kind == "email", F.regexp_extract(value, r"\.[\w-]+$", 0)).otherwise(F.lit(""))
+    domain = F.when(kind == "email", F.regexp_extract(value, r"\.[\w-]++$", 0)).otherwise(F.lit(""))
     middle = value.substr(F.length(kept) + 1, F.length(value) - F.length(kept) - F.length(domain))
-    return F.when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "name", _name(value, digest, wider)).otherwise(
-        F.concat(kept, F.when(kind == "email", _filled(F.repeat(F.lit("a"), wider), F.reverse(digest))).otherwise(""), _filled(middle, digest),
-                 F.when(kind != "email", _filled(F.repeat(F.lit("0"), wider), F.reverse(digest))).otherwise(""), domain)
-    )
+    address = F.concat(_letters(F.concat(F.repeat(F.lit("a"), wider), middle), digest), domain)
+    number = F.concat(kept, _digits(F.concat(middle, F.repeat(F.lit("0"), wider)), digest))
+    return F.when(kind == "ip", F.concat_ws(".", *octets)).when(kind == "name", _name(value, digest, wider)).when(kind == "email", address).otherwise(number)
 
 
 def _entities(text: Column) -> Column:

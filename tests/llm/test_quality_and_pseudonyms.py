@@ -85,7 +85,7 @@ def test_taken_surrogates_are_drawn_again(spark):
     assert values.select(canonical(F.col("value"))).distinct().count() == len(rows)
 
 
-@pytest.mark.parametrize("text", ["Mr " + "Ab " * 100_000, "Mr A" + "b" * 100_000, "x@y" + ".de" * 10_000])
+@pytest.mark.parametrize("text", ["Mr " + "Ab " * 100_000, "Mr A" + "b" * 100_000, "x@y" + ".de" * 100_000])
 def test_values_of_any_length_are_replaced(spark, text):
     # Made-up personal data for the test.
     row = pseudonymised(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
