@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import DEFAULT, Limits, RuleSet
 from clickguard.operators.history import as_of
-from clickguard.operators.metrics import classify
 from clickguard.operators.metrics import window_metrics as metrics_of
-from clickguard.operators.windows import with_windows
 from clickguard.plans import archive
 from clickguard.schema import EVENT_KEY
 from clickguard.session import materialize, read_table

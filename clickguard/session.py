@@ -34,7 +34,8 @@ def work_root(spark: SparkSession) -> str:
 
     Named by ``spark.checkpoint.dir``, which on a cluster must be a shared file system.
     Without it, the checkpoint folder set on the SparkContext is used, or else a folder in
-    the warehouse, which all executors share as well.
+    the warehouse. By default that is a local folder, which is enough for one machine only:
+    on a cluster, set ``spark.checkpoint.dir``.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
