@@ -79,7 +79,9 @@ def shards_of(rows: DataFrame, key: list[Column | str], shards: int = 40, slack:
     ring = ring_nodes(shards, nodes, places)
     starts = [place for place, _ in ring]
     arcs = json.dumps([bisect_left(starts, place) % len(ring) for place in range(places)])
-    placed = rows.drop("shard", "slot").withColumn("_at", F.xxhash64(*key))
+    rows = rows.drop("shard", "slot")
+    ordering = [F.col(name).alias(own) for name, own in zip(order or (), ("_part", "_within"))]
+    placed = rows.select(F.struct("*").alias("_doc"), F.xxhash64(*key).alias("_at"), *ordering)
     placed = placed.withColumn("_place", F.pmod("_at", F.lit(places)).cast("int"))
     placed = placed.withColumn("_arc", F.element_at(F.from_json(F.lit(arcs), "array<int>"), F.col("_place") + 1))
     counts = [0] * len(ring)
@@ -89,5 +91,5 @@ def shards_of(rows: DataFrame, key: list[Column | str], shards: int = 40, slack:
     table = settings_table(spark, dealt, "arc: int, first: long, until: long, shard: int")
     ranked = numbered(placed, "_arc", "_place", ["_at"], "_rank")
     found = ranked.join(F.broadcast(table), (F.col("_arc") == F.col("arc")) & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("until")))
-    part, within = order or ("_place", "_at")
-    return numbered(found.drop("arc", "first", "until"), "shard", part, [within, "_at"], "slot").drop("_at", "_place", "_arc", "_rank")
+    part, within = ("_part", "_within") if order else ("_place", "_at")
+    return numbered(found, "shard", part, [within, "_at"], "slot").select("_doc.*", "shard", "slot")
