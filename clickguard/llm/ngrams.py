@@ -6,6 +6,8 @@ of that word; its own number is its place among all n-grams of its length. The m
 a shared folder as sorted arrays, cut into parts by ranges of hashes or contexts. Tasks map
 the files into memory and look n-grams up by binary search, so the model may be larger than
 their memory. Counting shuffles sorted runs of counts, already summed within each task.
+The sums of a context are stored only where many words follow it; others are added up from
+its n-grams, which lie together. Counts take a byte each, and large ones an entry more.
 
 Nothing stands before the start of a text, so its first words have shorter contexts.
 """
@@ -32,8 +34,10 @@ PART_BYTES = 64 << 20
 RUN_ENTRIES = 4_000_000
 RUNS = "part int, keys binary, counts binary"
 CHUNK = 1 << 20
-#: The arrays of the model's files.
-TYPES = {"words": np.uint64, "word_counts": np.uint64, "keys": np.uint64, "counts": np.uint32, "ends": np.int64, "seen": np.uint32, "totals": np.float64, "kinds": np.uint32}
+#: A context that more words than this follow has its sums stored.
+FEW = 8
+#: The arrays of the model's files. ``large`` holds places and values of the counts that don't fit a byte.
+TYPES = {"words": np.uint64, "word_counts": np.uint64, "keys": np.uint64, "counts": np.uint8, "large": np.int64, "ends": np.int64, "busy": np.int64, "totals": np.float64, "kinds": np.uint32}
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,23 +144,31 @@ def _steps(counts: np.ndarray) -> np.ndarray:
     return np.array([(counts == k).sum() for k in (1, 2, 3, 4)])
 
 
-def _sums(context: np.ndarray, counts: np.ndarray, size: int) -> dict[str, np.ndarray]:
-    """For each context, the sum of its counts, and how many are 1, 2 and more."""
-    kinds = [np.bincount(context[x], minlength=size) for x in (counts == 1, counts == 2, counts > 2)]
-    return {"totals": np.bincount(context, counts * 1.0, size), "kinds": np.stack(kinds, axis=1).astype(np.uint32)}
+def _packed(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts as bytes; where one is 255, its place and value are in a list."""
+    large = np.flatnonzero(counts >= 255)
+    return {"counts": np.minimum(counts, 255).astype(np.uint8), "large": np.stack((large, counts[large].astype(np.int64)))}
+
+
+def _sums(context: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """For each context that many words follow, its number, the sum of its counts, and how many
+    are 1, 2 and more. Contexts are sorted."""
+    first = np.flatnonzero(np.diff(context, prepend=-1))
+    size = np.diff(np.append(first, len(context)))
+    busy, group = context[first[size > FEW]], np.repeat(np.where(size > FEW, np.cumsum(size > FEW), 0), size)
+    kinds = [np.bincount(group[x], minlength=len(busy) + 1)[1:] for x in (counts == 1, counts == 2, counts > 2)]
+    return {"busy": busy, "totals": np.bincount(group, counts, len(busy) + 1)[1:], "kinds": np.stack(kinds, axis=1).astype(np.uint32)}
 
 
 def _write_grams(folder: str, model: Model, n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Write the n-grams of a part, and count how many of them end with each shorter one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = model.levels[n]
         for part, keys, counts in _merged(batches):
             ends = np.concatenate([model.ends(n, keys[k : k + CHUNK]) for k in range(0, len(keys), CHUNK)])
-            arrays = {"keys": keys, "counts": np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)}
+            arrays = {"keys": keys} | _packed(counts)
             if n == model.order:
-                context = (keys >> model.shift).astype(np.int64) - level.contexts[part]
-                arrays |= _sums(context, counts, int(level.contexts[part + 1] - level.contexts[part]))
+                arrays |= _sums((keys >> model.shift).astype(np.int64), counts)
             elif n > 2:
                 arrays["ends"] = ends
             name = _save(folder, arrays)
@@ -174,14 +186,13 @@ def _write_continued(folder: str, model: Model, n: int) -> Callable[[Iterator[pa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, numbers, counts in _merged(batches):
             base = model.base(n)
-            seen = np.zeros(int(base[part + 1] - base[part]), np.uint32)
+            seen = np.zeros(int(base[part + 1] - base[part]), np.int64)
             seen[numbers.astype(np.int64) - base[part]] = counts
-            arrays = {"seen": seen}
             if n > 1:
-                level = model.levels[n]
-                seen = np.where(seen > 0, seen, model.array(n, part, "counts"))
-                context = (model.array(n, part, "keys") >> model.shift).astype(np.int64) - level.contexts[part]
-                arrays = {"seen": seen} | _sums(context, seen, int(level.contexts[part + 1] - level.contexts[part]))
+                seen = np.where(seen > 0, seen, model.counts(n, part))
+            arrays = _packed(seen)
+            if n > 1:
+                arrays |= _sums((model.array(n, part, "keys") >> model.shift).astype(np.int64), seen)
             steps = ",".join(map(str, [int(counts.sum()), *_steps(seen)]))
             yield pa.RecordBatch.from_pylist([{"part": part, "name": _save(folder, arrays), "steps": steps}])
 
@@ -236,11 +247,45 @@ class Model:
     def array(self, n: int, part: int, kind: str) -> np.ndarray:
         if (n, part, kind) not in self.open:
             level = self.levels[n]
-            late = kind == "seen" or kind in ("totals", "kinds") and n < self.order
-            name = (level.seen if late else level.grams)[part]
+            late = kind in ("counts", "large", "busy", "totals", "kinds") and level.seen[part]
+            name = level.seen[part] if late else level.grams[part]
             self.open[n, part, kind] = _mapped(name, kind, TYPES[kind]) if name else np.zeros(0, TYPES[kind])
         return self.open[n, part, kind]
 
+    def counts(self, n: int, part: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The counts at some places of a part: for the longest n-grams how often they occur, for
+        others by how many different words they are preceded."""
+        found = self.array(n, part, "counts")[at].astype(np.int64)
+        places, values = self.array(n, part, "large").reshape(2, -1)
+        full = found == 255
+        if full.any():
+            found[full] = values[np.searchsorted(places, np.arange(len(found))[full] if isinstance(at, slice) else at[full])]
+        return found
+
+    def followed(self, n: int, part: int, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For sorted contexts, the sum of the counts of what follows, and how many are 1, 2 and more."""
+        own, back = np.unique(context, return_inverse=True)
+        total, kinds = np.zeros(len(own)), np.zeros((len(own), 3))
+        busy, keys = self.array(n, part, "busy"), self.array(n, part, "keys")
+        place = np.searchsorted(busy, own)
+        stored = place < len(busy)
+        stored[stored] = busy[place[stored]] == own[stored]
+        total[stored] = self.array(n, part, "totals")[place[stored]]
+        kinds[stored] = self.array(n, part, "kinds").reshape(-1, 3)[place[stored]]
+        few = np.flatnonzero(~stored)
+        start = np.searchsorted(keys, own[few].astype(np.uint64) << self.shift)
+        for k in range(FEW):
+            inside = start + k < len(keys)
+            few, start = few[inside], start[inside]
+            inside = (keys[start + k] >> self.shift).astype(np.int64) == own[few]
+            few, start = few[inside], start[inside]
+            if not len(few):
+                break
+            count = self.counts(n, part, start + k)
+            total[few] += count
+            kinds[few, np.minimum(count, 3) - 1] += 1
+        return total[back], kinds[back]
+
     def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and count of each of the sorted hashes; -1 and 0 for unknown words."""
         number, count = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
@@ -258,7 +303,7 @@ class Model:
         seen, order = np.zeros(len(numbers)), np.argsort(numbers, kind="stable")
         order = order[np.searchsorted(numbers[order], 0) :]
         for part, where in _spread(numbers[order], self.base(1)[1:-1]):
-            seen[order[where]] = self.array(1, part, "seen")[numbers[order[where]] - self.base(1)[part]]
+            seen[order[where]] = self.counts(1, part, numbers[order[where]] - self.base(1)[part])
         taken = self.levels[1].discounts[np.minimum(seen, 3).astype(int)]
         return (seen - taken) / max(1, self.pair_types) + self.left_over / (self.vocabulary + 1)
 
@@ -279,9 +324,9 @@ class Model:
             number[own] = np.where(same, place + level.base[part], -1)
             if chance is None:
                 continue
-            count = np.where(same, self.array(n, part, "counts" if n == self.order else "seen")[place], 0).astype(float)
-            row = context[own] - level.contexts[part]
-            total, free = self.array(n, part, "totals")[row], self.array(n, part, "kinds").reshape(-1, 3)[row] @ level.discounts[1:]
+            count = np.where(same, self.counts(n, part, place), 0)
+            total, kinds = self.followed(n, part, context[own])
+            free = kinds @ level.discounts[1:]
             share = (count - level.discounts[np.minimum(count, 3).astype(int)] + free * lower[own]) / np.maximum(total, 1)
             chance[own] = np.where(total > 0, share, lower[own])
         return number, chance
