@@ -2,7 +2,8 @@
 
 import re
 
-from clickguard.plans import archive, raw
+from clickguard.config import DEFAULT
+from clickguard.plans import archive, raw, reviews
 
 
 def _plan(df) -> str:
@@ -52,3 +53,8 @@ def test_detector_labels_parse_each_record_once(spark, small_dir):
         plan = _plan(labels)
         assert plan.count("from_json(") == 1
         assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_the_sweep_shuffles_no_event_once_for_each_window(spark, small_dir):
+    plan = _plan(reviews.sweep(archive.archive_events(spark, small_dir), [DEFAULT]))
+    assert plan.count("Exchange hashpartitioning") <= 3 and "SortMergeJoin" not in plan
