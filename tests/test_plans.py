@@ -58,3 +58,9 @@ def test_detector_labels_parse_each_record_once(spark, small_dir):
 def test_the_sweep_shuffles_no_event_once_for_each_window(spark, small_dir):
     plan = _plan(reviews.sweep(archive.archive_events(spark, small_dir), [DEFAULT]))
     assert plan.count("Exchange hashpartitioning") <= 3 and "SortMergeJoin" not in plan
+
+
+def test_fitting_limits_judges_windows_where_their_ip_is(spark, small_dir):
+    events = archive.archive_events(spark, small_dir)
+    plan = _plan(reviews.swept_ips(events, [DEFAULT]).where("bot_windows > 0"))
+    assert plan.count("Exchange hashpartitioning") == 2
