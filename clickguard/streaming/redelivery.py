@@ -16,7 +16,7 @@ from clickguard.config import DEFAULT, RuleSet
 from clickguard.operators.parse import parse_records, valid_events
 from clickguard.schema import PARSED_EVENT
 from clickguard.streaming.jobs import RulesSink, run_available, running_verdicts
-from clickguard.streaming.store import committed_attempts, write_batch
+from clickguard.streaming.store import SMALL_GROUPS, committed_attempts, write_batch
 
 
 def first_deliveries(events: DataFrame, rules: RuleSet = DEFAULT) -> DataFrame:
@@ -41,7 +41,7 @@ class OneFile:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id not in committed_attempts(batch.sparkSession, self.folder, after=batch_id - 1):
-            write_batch(batch.repartition(1), self.folder, batch_id)
+            write_batch(batch.repartition(1), self.folder, batch_id, SMALL_GROUPS)
 
 
 def run_rules_once(spark: SparkSession, source: DataFrame, out_dir: str, rules: RuleSet = DEFAULT) -> RulesSink:
