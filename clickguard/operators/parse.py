@@ -47,6 +47,11 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     )
 
 
+def parse_to_store(records: DataFrame) -> DataFrame:
+    """``parse_records`` for a result that is stored and read for both sides: only rejected records keep their ``value``."""
+    return parse_records(records).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def valid_events(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The accepted side of ``parse_records``: one typed event per valid record."""
     return parsed.where(F.col("reason").isNull()).select(*EVENT_COLUMNS, *(keep or []))

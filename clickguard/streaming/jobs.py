@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from clickguard.config import DEFAULT, BandSpec, RuleSet
 from clickguard.operators.blocklist import merge_entries, within_entries
 from clickguard.operators.metrics import classify, streaming_window_metrics
-from clickguard.operators.parse import EVENT_COLUMNS, parse_records, rejected_records, valid_events
+from clickguard.operators.parse import EVENT_COLUMNS, parse_records, parse_to_store, rejected_records, valid_events
 from clickguard.operators.windows import band_filter, with_windows
 from clickguard.schema import EVENT_KEY, PARSED_EVENT, REJECT
 from clickguard.session import fresh_dir
@@ -181,7 +181,7 @@ class CountingSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_records(batch).persist()
+        parsed = parse_to_store(batch).persist()
         try:
             write_batch(rejected_records(parsed), self.path("quarantine"), batch_id)
             rows = self.group_rows(valid_events(parsed))

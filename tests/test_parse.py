@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickguard.functions.text import clean_payload
-from clickguard.operators.parse import parse_events, parse_records, strict_events
+from clickguard.operators.parse import parse_events, parse_records, parse_to_store, strict_events
 from clickguard.plans import raw
 from tests import bruteforce
 
@@ -114,3 +114,11 @@ def test_numbers_as_text(spark, written, text):
     line = f'{{"unix_time": 1, "category_id": 1, "ip": {written}, "type": {written}}}'
     records = spark.createDataFrame([(1, line)], "record_id long, value string").withColumn("broker_time", F.current_timestamp())
     assert [(r.ip, r.event_type) for r in parse_events(records).collect()] == [(text, text)]
+
+
+def test_stored_batches_keep_only_the_text_of_rejects(spark):
+    """Made-up lines: one event and one that is cut off."""
+    good = '{"unix_time": 1704067200, "category_id": 1, "ip": "a", "type": "view"}'
+    records = spark.createDataFrame([(1, good), (2, good[:20])], "record_id long, value string").withColumn("broker_time", F.current_timestamp())
+    got = {r["record_id"]: r["value"] for r in parse_to_store(records).collect()}
+    assert got == {1: None, 2: good[:20]}
