@@ -18,6 +18,7 @@ columns, never from the processing clock, so replays give the same tables.
 
 from __future__ import annotations
 
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,21 +36,44 @@ from clickguard.streaming.sources import record_stream
 from clickguard.streaming.store import read_batches, write_batch
 
 
-def start(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append", every: str | None = None):
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+#: State partitions for each core, and the fewest that a stream is cut down to.
+PER_CORE, FEWEST = 2, 16
+
+
+@contextmanager
+def few_state_partitions(spark: SparkSession):
+    """Streams with state that start in here keep it in a few partitions for each core.
+
+    Every micro-batch writes files for each state partition, even for those without new rows. With
+    Spark's 200 partitions this takes longer than the aggregation. A lower setting stays as it is,
+    and a resumed stream keeps the number from its checkpoint.
+    """
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(min(int(usual), max(FEWEST, PER_CORE * spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
+def start(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append", every: str | None = None, stateful: bool = False):
     """Start a stream into ``sink`` (a foreachBatch callable) with a checkpoint.
 
     ``every`` (for example ``"2 seconds"``) runs micro-batches on a processing-time
     trigger until stopped; without it the stream processes what is available and
-    stops. Either way it resumes from ``checkpoint``.
+    stops. Either way it resumes from ``checkpoint``. ``stateful`` streams get ``few_state_partitions``.
     """
     writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    with few_state_partitions(stream.sparkSession) if stateful else nullcontext():
+        query = writer.start()
+    return query
 
 
-def run_available(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
+def run_available(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append", stateful: bool = False) -> None:
     """Process everything available now, then stop; resumes from ``checkpoint``."""
-    start(stream, sink, checkpoint, output_mode).awaitTermination()
+    start(stream, sink, checkpoint, output_mode, stateful=stateful).awaitTermination()
 
 
 def fan_out(*sinks):
@@ -364,7 +388,7 @@ def run_rules(
     distinct member keys unless ``full_members`` asks for every member event."""
     events = valid_events(parse_records(source))
     sink = RulesSink(out_dir, rules)
-    run_available(running_verdicts(events, rules, full_members), sink, f"{out_dir}/_checkpoint", "update")
+    run_available(running_verdicts(events, rules, full_members), sink, f"{out_dir}/_checkpoint", "update", stateful=True)
     return sink
 
 

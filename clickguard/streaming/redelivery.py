@@ -51,8 +51,8 @@ def run_rules_once(spark: SparkSession, source: DataFrame, out_dir: str, rules:
     Both streams resume from ``out_dir`` after a stop.
     """
     events = first_deliveries(valid_events(parse_records(source)), rules)
-    run_available(events, OneFile(f"{out_dir}/first"), f"{out_dir}/_first")
+    run_available(events, OneFile(f"{out_dir}/first"), f"{out_dir}/_first", stateful=True)
     stream = spark.readStream.schema(PARSED_EVENT).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1")
     sink = RulesSink(out_dir, rules)
-    run_available(running_verdicts(stream.parquet(f"{out_dir}/first"), rules, full_members=False), sink, f"{out_dir}/_checkpoint", "update")
+    run_available(running_verdicts(stream.parquet(f"{out_dir}/first"), rules, full_members=False), sink, f"{out_dir}/_checkpoint", "update", stateful=True)
     return sink

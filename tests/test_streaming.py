@@ -338,3 +338,20 @@ def test_a_table_stored_as_a_folder_is_streamed(spark, odd_dir, scratch):
     records.repartition(3).write.parquet(os.path.join(scratch, "ad_records.parquet"))
     streamed = S.ingest_raw_records(spark, scratch)
     assert streamed.count() == S.ingest_raw_records(spark, odd_dir).count() > 0
+
+
+def test_streams_keep_their_state_in_few_partitions(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    _feed_files(feed, [[("10.0.0.1", 100)]])
+    usual = spark.conf.get(S.SHUFFLE_PARTITIONS)
+    spark.conf.set(S.SHUFFLE_PARTITIONS, "100")
+    try:
+        S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"))
+        assert spark.conf.get(S.SHUFFLE_PARTITIONS) == "100"
+    finally:
+        spark.conf.set(S.SHUFFLE_PARTITIONS, usual)
+    most = max(S.FEWEST, S.PER_CORE * spark.sparkContext.defaultParallelism)
+    for out in ("rules",):
+        parts = [name for name in os.listdir(os.path.join(scratch, out, "_checkpoint/state/0")) if name.isdigit()]
+        assert 0 < len(parts) <= most < 100
