@@ -20,6 +20,7 @@ from clickguard.operators.parse import parse_records, valid_events
 from clickguard.operators.windows import with_windows
 from clickguard.schema import RAW_RECORD
 from clickguard.session import fresh_dir
+from clickguard.streaming.jobs import few_state_partitions
 from clickguard.streaming.sources import record_stream
 from clickguard.streaming.store import read_batches, write_batch
 
@@ -76,7 +77,8 @@ def run_late_drops(spark: SparkSession, source: DataFrame, out_dir: str, rules:
     spark.conf.set(KEPT_REPORTS, str(1 << 20))
     try:
         writer = counts.writeStream.foreachBatch(sink.write_counts).outputMode("update")
-        query = writer.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
+        with few_state_partitions(spark):
+            query = writer.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

@@ -348,10 +348,11 @@ def test_streams_keep_their_state_in_few_partitions(spark, scratch):
     spark.conf.set(S.SHUFFLE_PARTITIONS, "100")
     try:
         S.run_rules(spark, _source(spark, feed), os.path.join(scratch, "rules"))
+        run_late_drops(spark, _source(spark, feed), os.path.join(scratch, "late"))
         assert spark.conf.get(S.SHUFFLE_PARTITIONS) == "100"
     finally:
         spark.conf.set(S.SHUFFLE_PARTITIONS, usual)
     most = max(S.FEWEST, S.PER_CORE * spark.sparkContext.defaultParallelism)
-    for out in ("rules",):
+    for out in ("rules", "late"):
         parts = [name for name in os.listdir(os.path.join(scratch, out, "_checkpoint/state/0")) if name.isdigit()]
         assert 0 < len(parts) <= most < 100
