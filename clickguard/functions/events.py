@@ -50,39 +50,49 @@ def wire_struct(cleaned: Column) -> Column:
     return F.from_json(cleaned, _WIRE_SCHEMA, _JSON_OPTIONS)
 
 
-def written_numbers(cleaned: Column, wire: Column) -> Column:
+def wire_kinds(wire: Column) -> Column:
+    """The JSON type of each field of a ``wire_struct``, as a struct of names.
+
+    Kept as a column of its own, so that each type is looked up once however often it is compared.
+    """
+    return F.struct(*[F.coalesce(F.schema_of_variant(wire[name]), F.lit(_ABSENT)).alias(name) for name in WIRE_FIELDS])
+
+
+def written_numbers(cleaned: Column, kinds: Column) -> Column:
     """``_ip_written`` and ``_type_written``: both fields as text, in which a number keeps its digits.
 
     Only records with a number in one of them are read again for this, once; others give nulls.
     """
-    numeric = [_is_number(F.schema_of_variant(wire[name])) for name in ("ip", "type")]
+    numeric = [_is_number(kinds[name]) for name in ("ip", "type")]
     return F.json_tuple(F.when(reduce(or_, numeric), cleaned), "ip", "type").alias("_ip_written", "_type_written")
 
 
-def wire_values(cleaned: Column, wire: Column) -> Column:
-    """What the checks need of a ``clean_payload`` text and its ``wire_struct``, as one struct.
+def wire_values(cleaned: Column, wire: Column, kinds: Column) -> Column:
+    """What the checks need of a ``clean_payload`` text, its ``wire_struct`` and its ``wire_kinds``, as one struct.
 
-    Each field's JSON type and value is read once here; ``event_fields`` works on the results.
+    Each field's value is read once here; ``event_fields`` works on the results.
     The columns of ``written_numbers`` must be beside them.
     """
     ut, cat, ip, typ = (wire[name] for name in WIRE_FIELDS)
+    whole = F.try_variant_get(ut, "$", "bigint")
+    cut = F.try_variant_get(ut, "$", "decimal(38,18)").try_cast("bigint")
     return F.struct(
         (cleaned.isNull() | (cleaned == "")).alias("_empty"),
         (wire.isNull() | wire[_CORRUPT].isNotNull()).alias("_corrupt"),
-        *[F.coalesce(F.schema_of_variant(wire[name]), F.lit(_ABSENT)).alias(f"_{name}_kind") for name in WIRE_FIELDS],
-        F.try_variant_get(ut, "$", "decimal(38,18)").alias("_seconds"),
+        *[kinds[name].alias(f"_{name}_kind") for name in WIRE_FIELDS],
+        F.when(kinds["unix_time"].isin(*_INTEGRAL), whole).otherwise(cut).alias("_seconds"),
         F.try_variant_get(cat, "$", "bigint").alias("_category"),
-        _text(ip, F.col("_ip_written"), cleaned, "ip").alias("_ip"),
-        _text(typ, F.col("_type_written"), cleaned, "type").alias("_type"),
+        _text(ip, kinds["ip"], F.col("_ip_written"), cleaned, "ip").alias("_ip"),
+        _text(typ, kinds["type"], F.col("_type_written"), cleaned, "type").alias("_type"),
     )
 
 
-def _text(value: Column, written: Column, cleaned: Column, name: str) -> Column:
+def _text(value: Column, kind: Column, written: Column, cleaned: Column, name: str) -> Column:
     """The text of a JSON string or number: an integer as written, any other number as its double value."""
     minus_zero = (written == "0") & cleaned.rlike(rf'"{name}"\s*:\s*-0\s*[,}}]')  # the parser drops this sign
     integer = F.when(minus_zero, "-0").otherwise(written)
     number = F.when(written.rlike(r"^-?[0-9]+\z"), integer).otherwise(written.cast("double").cast("string"))
-    return F.when(_is_number(F.schema_of_variant(value)), number).otherwise(F.try_variant_get(value, "$", "string"))
+    return F.when(_is_number(kind), number).otherwise(F.try_variant_get(value, "$", "string"))
 
 
 def _is_number(kind: Column) -> Column:
@@ -93,7 +103,7 @@ def event_fields() -> dict[str, Column]:
     """Typed event columns and the reject reason, over the fields of ``wire_values``."""
     ut_kind, cat_kind, ip_kind, typ_kind = kinds = [F.col(f"_{name}_kind") for name in WIRE_FIELDS]
     seconds, category = F.col("_seconds"), F.col("_category")
-    in_years = (seconds > F.lit(-1)) & (seconds < F.lit(_END_OF_YEAR_9999))
+    in_years = (seconds >= F.lit(0)) & (seconds < F.lit(_END_OF_YEAR_9999))
     category_ok = cat_kind.isin(*_INTEGRAL) & category.between(_INT_MIN, _INT_MAX)
 
     def unlike(kind: Column, wanted: Column) -> Column:
@@ -115,7 +125,7 @@ def event_fields() -> dict[str, Column]:
     )
     return {
         "reason": reason,
-        "event_time": F.timestamp_seconds(F.when(in_years, seconds.cast("bigint"))),
+        "event_time": F.timestamp_seconds(F.when(in_years, seconds)),
         "category_id": F.when(category_ok, category.cast("int")),
         "ip": F.col("_ip"),
         "event_type": F.col("_type"),

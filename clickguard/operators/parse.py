@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.functions.events import event_fields, wire_struct, wire_values, written_numbers
+from clickguard.functions.events import event_fields, wire_kinds, wire_struct, wire_values, written_numbers
 from clickguard.functions.text import clean_payload
 
 EVENT_COLUMNS = ["record_id", "event_time", "category_id", "ip", "event_type", "arrival_time"]
@@ -34,10 +34,11 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     staged = records.select(
         "record_id", "value", "broker_time", *keep, clean_payload(F.col("value")).alias("_json")
     ).withColumn("_wire", wire_struct(F.col("_json")))
-    staged = staged.select("*", written_numbers(F.col("_json"), F.col("_wire")))
+    staged = staged.withColumn("_kinds", wire_kinds(F.col("_wire")))
+    staged = staged.select("*", written_numbers(F.col("_json"), F.col("_kinds")))
     # The one-row inline keeps the parse in its own plan node: a later filter on
     # reason cannot be pushed below it and re-evaluate the JSON parse per use.
-    read = staged.select("record_id", "value", "broker_time", *keep, F.inline(F.array(wire_values(F.col("_json"), F.col("_wire")))))
+    read = staged.select("record_id", "value", "broker_time", *keep, F.inline(F.array(wire_values(F.col("_json"), F.col("_wire"), F.col("_kinds")))))
     return read.select(
         "record_id",
         *[column.alias(name) for name, column in event_fields().items()],

@@ -3,6 +3,7 @@
 import re
 
 from clickguard.config import DEFAULT
+from clickguard.functions.events import WIRE_FIELDS
 from clickguard.plans import archive, raw, reviews
 
 
@@ -40,6 +41,11 @@ def test_parse_runs_in_the_jvm_once_per_record(spark, small_dir):
     assert "Generate" in plan
 
 
+def test_parse_looks_up_each_json_type_once(spark, small_dir):
+    plan = _plan(raw.parse_events(spark, small_dir))
+    assert plan.count("schemaOfVariant") == len(WIRE_FIELDS)
+
+
 def test_labels_read_their_events_once(spark, small_dir):
     plan = _plan(archive.labelled_events(spark, small_dir))
     assert "collect_list" not in plan
